@@ -72,10 +72,13 @@ def author_answers(work_responses: DataFrame, summary_responses: DataFrame) -> D
 
     Names captured by only one service get 'no_response'.
     """
-    works = known_work_extraction(work_responses).select(
-        "name", "known_work", F.col("status").alias("_work_status"))
-    summaries = author_summary_extraction(summary_responses).select(
-        "name", "summary", F.col("status").alias("_summary_status"))
+    return combine_answers(known_work_extraction(work_responses), author_summary_extraction(summary_responses))
+
+
+def combine_answers(works: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Join per-name extractions of the two services into one answer and status per name."""
+    works = works.select("name", "known_work", F.col("status").alias("_work_status"))
+    summaries = summaries.select("name", "summary", F.col("status").alias("_summary_status"))
     joined = works.join(summaries, "name", "full_outer")
     status = F.when(F.col("_work_status").isNull() | F.col("_summary_status").isNull(), NO_RESPONSE) \
               .when((F.col("_work_status") != OK) | (F.col("_summary_status") != OK), BAD_RESPONSE) \

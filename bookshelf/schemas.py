@@ -92,3 +92,36 @@ SCORES = StructType([
     StructField("score_sum", DoubleType()),
 ])
 
+
+
+def batch_field() -> StructField:
+    """Partition column naming the micro-batch that wrote a row."""
+    return StructField("batch_id", LongType())
+
+# Kind of each request table, as the unified request log and the reports name it.
+REQUEST_KINDS = {
+    "book": "book_requests",
+    "review": "review_requests",
+    "patch": "patch_requests",
+    "delete": "delete_requests",
+    "author": "author_lookups",
+}
+
+# Per-book latest value of each text column after folding patches: a struct, so
+# "set to null" differs from "never set".
+LATEST_COLUMNS = StructType([StructField("book_id", LongType(), False)] + [
+    StructField(f"_{c}", StructType([StructField("v", StringType())])) for c in BOOK_TEXT_COLUMNS])
+
+ANSWER_COLUMNS = {
+    "work": StructType([StructField("name", StringType()), StructField("fetched_at", TimestampType()),
+                        StructField("known_work", StringType()), StructField("status", StringType())]),
+    "summary": StructType([StructField("name", StringType()), StructField("fetched_at", TimestampType()),
+                           StructField("summary", StringType()), StructField("status", StringType())]),
+}
+
+HOURLY_COUNTS = StructType([
+    StructField("window_start", TimestampType()),
+    StructField("kind", StringType()),
+    StructField("status", StringType()),
+    StructField("requests", LongType()),
+])
