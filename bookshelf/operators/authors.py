@@ -153,3 +153,26 @@ def known_works_not_in_catalogue(books: DataFrame, work_responses: DataFrame) ->
         "author", normal_form(F.col("title")).alias("_norm")).distinct()
     unmatched = works.join(authors, "author", "inner").join(titles, ["author", "_norm"], "left_anti")
     return unmatched.select("author", "known_work", "catalogue_books")
+
+
+# Reference SQL (DuckDB dialect) for the reports that need no answer decoding.
+
+TOP_REQUESTED_AUTHORS_SQL = """
+WITH counts AS (
+  SELECT name, count(DISTINCT seq) AS requests FROM author_lookups WHERE name IS NOT NULL GROUP BY name
+)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, name) AS INTEGER) AS rank, name, requests
+FROM counts ORDER BY rank LIMIT 10
+"""
+
+AUTHORS_TO_FETCH_SQL = """
+WITH candidates AS (
+  SELECT name FROM author_lookups WHERE name IS NOT NULL
+  UNION SELECT author FROM books WHERE author IS NOT NULL
+)
+SELECT c.name,
+       c.name NOT IN (SELECT name FROM work_responses) AS need_work,
+       c.name NOT IN (SELECT name FROM summary_responses) AS need_summary
+FROM candidates c
+WHERE c.name NOT IN (SELECT name FROM work_responses) OR c.name NOT IN (SELECT name FROM summary_responses)
+"""

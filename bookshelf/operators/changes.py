@@ -77,3 +77,11 @@ def book_delete_job(books: DataFrame, delete_requests: DataFrame) -> DataFrame:
     """Stored books that no removal request names; reviews are not touched."""
     named = distinct_requests(delete_requests).select("book_id")
     return books.select(*BOOK_COLUMNS).join(named, "book_id", "left_anti")
+
+
+# Reference SQL (DuckDB dialect) for the removal job.
+
+BOOK_DELETE_JOB_SQL = """
+SELECT book_id, title, author, summary, genre FROM books
+WHERE book_id NOT IN (SELECT book_id FROM delete_requests)
+"""

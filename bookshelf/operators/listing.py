@@ -154,3 +154,119 @@ def reviews_of_removed_books(books: DataFrame, reviews: DataFrame, delete_reques
                     .agg(F.count(F.lit(1)).alias("review_count"))
     return removed.join(counts, "book_id", "left").select(
         "book_id", "title", F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating what the
+# listings above return. Tests run these over the same tables and compare.
+
+BOOKS_WITH_SCORES_SQL = """
+SELECT b.book_id, b.title, b.author, b.summary, b.genre, s.average_score
+FROM books b
+LEFT JOIN (SELECT book_id, avg(review_score) AS average_score
+           FROM reviews WHERE book_id IS NOT NULL GROUP BY book_id) s USING (book_id)
+"""
+
+BOOK_BY_ID_SQL = """
+SELECT b.book_id, b.title, b.author, b.summary, b.genre,
+       (SELECT avg(review_score) FROM reviews r WHERE r.book_id = b.book_id) AS average_score
+FROM books b WHERE b.book_id = 7
+"""
+
+REVIEWS_WITH_TITLES_SQL = """
+SELECT r.book_id, b.title AS book_title, r.review_text
+FROM reviews r LEFT JOIN books b ON r.book_id = b.book_id
+"""
+
+REVIEWS_FOR_BOOK_SQL = """
+SELECT r.book_id, b.title AS book_title, r.review_text
+FROM reviews r LEFT JOIN books b ON r.book_id = b.book_id
+WHERE r.book_id = 7
+"""
+
+TOP_BOOKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY s.average_score DESC NULLS LAST, b.book_id) AS INTEGER) AS rank,
+       b.book_id, b.title AS book_title, s.average_score
+FROM books b
+JOIN (SELECT book_id, avg(review_score) AS average_score FROM reviews GROUP BY book_id) s USING (book_id)
+ORDER BY rank LIMIT 5
+"""
+
+TOP_BOOKS_MIN_REVIEWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY s.average_score DESC, b.book_id) AS INTEGER) AS rank,
+       b.book_id, b.title AS book_title, s.scored_reviews, s.average_score
+FROM books b
+JOIN (SELECT book_id, count(review_score) AS scored_reviews, avg(review_score) AS average_score
+      FROM reviews GROUP BY book_id HAVING count(review_score) >= 20) s USING (book_id)
+ORDER BY rank LIMIT 5
+"""
+
+TOP_BOOKS_BY_GENRE_SQL = """
+WITH scored AS (
+  SELECT lower(regexp_replace(b.genre, '^\\s+|\\s+$', '', 'g')) AS genre, b.book_id, b.title, s.average_score
+  FROM books b
+  JOIN (SELECT book_id, avg(review_score) AS average_score FROM reviews GROUP BY book_id) s USING (book_id)
+), ranked AS (
+  SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY average_score DESC NULLS LAST, book_id)
+                     AS INTEGER) AS rank, book_id, title AS book_title, average_score
+  FROM scored WHERE genre IS NOT NULL AND genre <> ''
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+UNREVIEWED_BOOKS_SQL = """
+SELECT b.book_id, b.title, CAST(count(r.book_id) AS BIGINT) AS review_count
+FROM books b LEFT JOIN reviews r ON r.book_id = b.book_id
+GROUP BY b.book_id, b.title
+HAVING count(r.review_score) = 0
+"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT r.book_id, count(*) AS review_count, count(r.review_score) AS scored_count,
+       avg(r.review_score) AS average_score
+FROM reviews r
+WHERE r.book_id IS NULL OR r.book_id NOT IN (SELECT book_id FROM books)
+GROUP BY r.book_id
+"""
+
+REVIEW_STATS_PER_BOOK_SQL = """
+SELECT r.book_id, count(*) AS review_count, count(r.review_score) AS scored_count,
+       avg(r.review_score) AS average_score, min(r.review_score) AS min_score, max(r.review_score) AS max_score,
+       coalesce(bool_or(b.book_id IS NOT NULL), false) AS in_catalogue
+FROM reviews r LEFT JOIN books b ON r.book_id = b.book_id
+GROUP BY r.book_id
+"""
+
+AUTHOR_SCORE_SUMMARY_SQL = """
+SELECT b.author,
+       count(DISTINCT b.book_id) AS book_count,
+       count(r.book_id) AS review_count,
+       avg(r.review_score) AS average_score
+FROM books b LEFT JOIN reviews r ON r.book_id = b.book_id
+WHERE b.author IS NOT NULL
+GROUP BY b.author
+"""
+
+GENRE_SCORE_SUMMARY_SQL = """
+WITH g AS (
+  SELECT book_id, nullif(lower(regexp_replace(genre, '^\\s+|\\s+$', '', 'g')), '') AS genre FROM books
+)
+SELECT g.genre, count(DISTINCT g.book_id) AS book_count,
+       count(DISTINCT r.book_id) AS reviewed_book_count,
+       count(r.book_id) AS review_count,
+       avg(r.review_score) AS average_score
+FROM g LEFT JOIN reviews r ON r.book_id = g.book_id
+GROUP BY g.genre
+"""
+
+SCORE_HISTOGRAM_BY_GENRE_SQL = """
+SELECT nullif(lower(regexp_replace(b.genre, '^\\s+|\\s+$', '', 'g')), '') AS genre,
+       CAST(floor(r.review_score) AS BIGINT) AS bucket, count(*) AS reviews
+FROM reviews r JOIN books b ON r.book_id = b.book_id
+WHERE r.review_score IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REVIEWS_OF_REMOVED_BOOKS_SQL = """
+SELECT b.book_id, b.title, (SELECT count(*) FROM reviews r WHERE r.book_id = b.book_id) AS review_count
+FROM books b WHERE b.book_id IN (SELECT book_id FROM delete_requests)
+"""

@@ -143,3 +143,24 @@ def duplicate_book_clusters(books: DataFrame, max_rounds: int = 64, checkpoint_e
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("book_id", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+# Reference SQL (DuckDB dialect) for the reports that need no Unicode normal form.
+
+REPEATED_REVIEWS_SQL = """
+SELECT book_id, review_text, review_score, count(*) AS copies
+FROM reviews GROUP BY book_id, review_text, review_score HAVING count(*) >= 2
+"""
+
+OUT_OF_RANGE_SCORES_SQL = """
+SELECT book_id,
+       count(*) FILTER (WHERE review_score IS NOT NULL AND (isnan(review_score) OR review_score < 1
+                                                            OR review_score > 5)) AS bad_reviews,
+       count(*) AS total_reviews,
+       min(review_score) FILTER (WHERE isnan(review_score) OR review_score < 1 OR review_score > 5)
+         AS min_bad_score,
+       max(review_score) FILTER (WHERE isnan(review_score) OR review_score < 1 OR review_score > 5)
+         AS max_bad_score
+FROM reviews GROUP BY book_id
+HAVING bad_reviews > 0
+"""

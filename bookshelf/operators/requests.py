@@ -301,3 +301,31 @@ def scores_as_of(reviews: DataFrame, review_requests: DataFrame, at: datetime) -
         F.count("review_score").alias("scored_count"),
         F.avg("review_score").alias("average_score"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the request reports that need no body decoding.
+
+DELETE_REQUEST_STATUS_SQL = """
+SELECT DISTINCT d.seq, d.book_id,
+       CASE WHEN d.book_id IN (SELECT book_id FROM books) THEN 'ok' ELSE 'not_found' END AS status
+FROM delete_requests d
+"""
+
+REQUEST_AUDIT_ARCHIVE_SQL = """
+SELECT DISTINCT 'book' AS kind, seq, received_at, CAST(NULL AS BIGINT) AS book_id, body FROM book_requests
+UNION ALL
+SELECT DISTINCT 'review', seq, received_at, CAST(NULL AS BIGINT), body FROM review_requests
+UNION ALL
+SELECT DISTINCT 'patch', seq, received_at, book_id, body FROM patch_requests
+"""
+
+REDELIVERED_REQUESTS_SQL = """
+WITH log AS (
+  SELECT seq, 'book' AS kind, received_at FROM book_requests
+  UNION ALL SELECT seq, 'review', received_at FROM review_requests
+  UNION ALL SELECT seq, 'patch', received_at FROM patch_requests
+  UNION ALL SELECT seq, 'delete', received_at FROM delete_requests
+  UNION ALL SELECT seq, 'author', received_at FROM author_lookups
+)
+SELECT seq, kind, received_at, count(*) AS copies FROM log GROUP BY seq, kind, received_at HAVING count(*) >= 2
+"""
