@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bookshelf import schemas
+from bookshelf.session import path_exists
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,11 +42,11 @@ class Tables:
         return scan_table(self.spark, self.path(name), schemas.TABLES[name])
 
 
-def _input_paths(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hadoop_path)).rstrip("/")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> str:
@@ -54,12 +55,14 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
     The default refuses to replace an existing folder, and any mode refuses a
     target that the plan itself reads from.
     """
-    target = path.rstrip("/")
-    for source in _input_paths(df):
-        if source.rstrip("/").startswith(target + "/") or source.rstrip("/") == target:
-            raise ValueError(f"refusing to write {target}: the plan reads from it")
-    df.write.mode(mode).format(fmt).save(target)
-    return target
+    spark = df.sparkSession
+    target = _qualified(spark, path)
+    for source in df.inputFiles():
+        source = _qualified(spark, source)
+        if source == target or source.startswith(target + "/"):
+            raise ValueError(f"refusing to write {path}: the plan reads from it")
+    df.write.mode(mode).format(fmt).save(path)
+    return path
 
 
 def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -75,10 +78,7 @@ def archive_requests(spark: SparkSession, requests: DataFrame, path: str) -> Non
     already holds are removed by an anti join before the append.
     """
     fresh = requests.dropDuplicates(["seq"])
-    try:
+    if path_exists(spark, path):
         existing = spark.read.schema(requests.schema).parquet(path).select("seq")
-    except Exception:
-        existing = None
-    if existing is not None:
         fresh = fresh.join(existing, "seq", "left_anti")
     fresh.write.mode("append").parquet(path)
