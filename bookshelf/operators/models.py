@@ -1,17 +1,23 @@
 """Text models trained and applied with Spark ML: review scores and book genres.
 
-Both use hashed term frequencies weighted by inverse document frequency, so the
-feature space has a fixed size whatever the vocabulary, and training is a
-distributed optimiser over the training rows. Held-out rows are chosen by a
-rule on ``book_id`` so the split is the same on every run.
+Both hash their terms into a fixed-size feature space, so memory does not grow
+with the vocabulary, and both train with distributed optimisers over the
+training rows. Held-out rows are chosen by a rule on ``book_id`` so the split
+is the same on every run.
+
+Scores are predicted as a class: each score is rounded to the nearest half
+point, a multinomial logistic regression gives a probability per class, and
+the prediction is the median of that distribution, which is what minimises the
+absolute error. Genres come from a multinomial naive Bayes model over words and
+word pairs of the title and summary.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +30,33 @@ GENRES = ("Fantasy", "Science Fiction", "Mystery", "Romance", "Horror", "Histori
 
 HOLD_OUT_MODULUS = 10
 # Hashed feature space sizes: large enough for the review and summary vocabularies,
-# small enough that the optimiser state of a 14-class model stays a few megabytes.
-SCORE_FEATURES = 1 << 16
-GENRE_FEATURES = 1 << 15
+# small enough that the optimiser state of a multi-class model stays a few megabytes.
+SCORE_FEATURES = 1 << 15
+GENRE_FEATURES = 1 << 16
 LOW_SCORE, HIGH_SCORE = 1.0, 5.0
+# Score classes are half points from LOW_SCORE to HIGH_SCORE: 1.0, 1.5, ..., 5.0.
+STEPS_PER_POINT = 2
+WORD_PATTERN = r"[^\p{L}\p{N}']+"
 
 
-def _text_features(input_col: str, prefix: str, features: int):
-    return [
-        RegexTokenizer(inputCol=input_col, outputCol=f"{prefix}_tokens", pattern=r"[^\p{L}\p{N}']+",
-                       toLowercase=True, minTokenLength=1),
-        HashingTF(inputCol=f"{prefix}_tokens", outputCol=f"{prefix}_tf", numFeatures=features),
-        IDF(inputCol=f"{prefix}_tf", outputCol=f"{prefix}_features", minDocFreq=2),
-    ]
+def _tokens(input_col: str, output_col: str) -> RegexTokenizer:
+    return RegexTokenizer(inputCol=input_col, outputCol=output_col, pattern=WORD_PATTERN, toLowercase=True)
 
 
 def _held_out(book_id):
     return book_id.isNotNull() & (F.pmod(book_id, F.lit(HOLD_OUT_MODULUS)) == 0)
 
 
-def review_score_model(reviews: DataFrame, reg_param: float = 0.05) -> DataFrame:
-    """Predicted score, clipped to 1..5, for every distinct text of the held-out reviews.
+def _median_class(probability: str):
+    """Index of the first class whose cumulative probability reaches one half."""
+    probs = vector_to_array(F.col(probability))
+    cumulative = F.transform(probs, lambda _, i: F.aggregate(F.slice(probs, 1, i + 1), F.lit(0.0),
+                                                             lambda acc, p: acc + p))
+    return F.array_position(F.transform(cumulative, lambda c: c >= 0.5), True) - 1
+
+
+def review_score_model(reviews: DataFrame, reg_param: float = 0.001, max_iter: int = 30) -> DataFrame:
+    """Predicted score, within 1..5, for every distinct text of the held-out reviews.
 
     Training rows are the labelled reviews (text present, score within 1..5) whose
     book id is not held out; the text is the only feature.
@@ -52,18 +64,23 @@ def review_score_model(reviews: DataFrame, reg_param: float = 0.05) -> DataFrame
     score = F.col("review_score")
     labelled = reviews.where(F.col("review_text").isNotNull() & score.isNotNull()
                              & (score >= LOW_SCORE) & (score <= HIGH_SCORE))
-    train = labelled.where(~_held_out(F.col("book_id"))).select("review_text", score.alias("label"))
+    label = F.round((score - F.lit(LOW_SCORE)) * STEPS_PER_POINT).cast("double")
+    train = labelled.where(~_held_out(F.col("book_id"))).select("review_text", label.alias("label"))
     test = labelled.where(_held_out(F.col("book_id"))).select("review_text").distinct()
-    model = Pipeline(stages=_text_features("review_text", "t", SCORE_FEATURES) + [
-        LinearRegression(featuresCol="t_features", labelCol="label", regParam=reg_param,
-                         elasticNetParam=0.0, maxIter=50),
+    model = Pipeline(stages=[
+        _tokens("review_text", "tokens"),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=SCORE_FEATURES, binary=True),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
+                           family="multinomial"),
     ]).fit(train)
     predicted = model.transform(test)
-    clipped = F.least(F.lit(HIGH_SCORE), F.greatest(F.lit(LOW_SCORE), F.col("prediction")))
+    value = F.lit(LOW_SCORE) + _median_class("probability") / F.lit(float(STEPS_PER_POINT))
+    clipped = F.least(F.lit(HIGH_SCORE), F.greatest(F.lit(LOW_SCORE), value))
     return predicted.select("review_text", clipped.alias("predicted_score"))
 
 
-def genre_classifier(books: DataFrame, reg_param: float = 0.01) -> DataFrame:
+def genre_classifier(books: DataFrame, smoothing: float = 0.5) -> DataFrame:
     """Predicted genre for held-out books and books with no genre, from title and summary."""
     names = books.sparkSession.createDataFrame([(g.lower(), g) for g in GENRES], "_key string, label_name string")
     keyed = books.select("book_id", genre_key(F.col("genre")).alias("_key"),
@@ -72,11 +89,14 @@ def genre_classifier(books: DataFrame, reg_param: float = 0.01) -> DataFrame:
     labelled = keyed.join(F.broadcast(names), "_key", "left")
     train = labelled.where(F.col("label_name").isNotNull() & ~_held_out(F.col("book_id")))
     targets = labelled.where(_held_out(F.col("book_id")) | F.col("_key").isNull())
-    indexer = StringIndexer(inputCol="label_name", outputCol="label", stringOrderType="alphabetAsc",
-                            handleInvalid="keep")
-    model = Pipeline(stages=[indexer] + _text_features("text", "x", GENRE_FEATURES) + [
-        LogisticRegression(featuresCol="x_features", labelCol="label", regParam=reg_param,
-                           maxIter=100, family="multinomial"),
+    model = Pipeline(stages=[
+        StringIndexer(inputCol="label_name", outputCol="label", stringOrderType="alphabetAsc",
+                      handleInvalid="keep"),
+        _tokens("text", "words"),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=GENRE_FEATURES, binary=True),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]).fit(train)
     labels = model.stages[0].labels
     mapping = F.array(*[F.lit(name) for name in labels])
