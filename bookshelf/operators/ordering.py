@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookshelf.session import checkpoint_root
+
 _PID_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -19,14 +21,19 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_number",
     """Add ``name``: consecutive numbers from ``start`` in ``order_cols`` order.
 
     The order key must be unique so that the numbering is deterministic. The
+    range-partitioned, tagged rows are checkpointed once: the counts and the
+    numbers then read the same partitions, whereas two evaluations could sample
+    different range bounds from a shuffle whose row order is not fixed. The
     offsets table holds one row per partition, so broadcasting it is bounded by
     the partition count, not by the data.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (df.repartitionByRange(*order_cols)
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_pos", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_pid", F.shiftright("_pos", _PID_SHIFT)) \
-                   .withColumn("_local", F.col("_pos") - F.shiftleft(F.col("_pid"), _PID_SHIFT))
+                   .withColumn("_local", F.col("_pos") - F.shiftleft(F.col("_pid"), _PID_SHIFT)) \
+                   .checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

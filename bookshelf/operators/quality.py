@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bookshelf.functions.text import is_blank, normal_form
 from bookshelf.operators.requests import OK, decoded_book_requests
 from bookshelf.schemas import BOOK_TEXT_COLUMNS
+from bookshelf.session import checkpoint_root
 
 # Summaries shorter than this never link two books.
 LONG_SUMMARY = 100
@@ -118,6 +119,7 @@ def duplicate_book_clusters(books: DataFrame, max_rounds: int = 64, checkpoint_e
     group and by book; the loop ends when no label changes. The lineage is cut
     with ``checkpoint()`` every few rounds.
     """
+    checkpoint_root(books.sparkSession)
     by_title = normalized_titles(books).select(
         "book_id", F.lit("t").alias("_kind"), F.col("norm_title").alias("_k1"), F.col("norm_author").alias("_k2"))
     summaries = books.select("book_id", normal_form(F.col("summary")).alias("_k1")) \

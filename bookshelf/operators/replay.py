@@ -48,11 +48,15 @@ class ChangeLog:
         self.patches = decoded_patch_requests(patch_requests)
         self.deletes = distinct_requests(delete_requests).select("seq", "received_at", "book_id")
         self._first_new_id = largest_book_id(books) + 1
+        self._inserted = None
 
     def inserted(self) -> DataFrame:
-        """Accepted adds with their new ids."""
-        accepted = self.adds.where(F.col("status") == OK)
-        return number_rows(accepted, ["received_at", "seq"], name="book_id", start=self._first_new_id)
+        """Accepted adds with their new ids, numbered once per change log."""
+        if self._inserted is None:
+            accepted = self.adds.where(F.col("status") == OK)
+            self._inserted = number_rows(accepted, ["received_at", "seq"], name="book_id",
+                                         start=self._first_new_id)
+        return self._inserted
 
     def creations(self) -> DataFrame:
         """Every book that ever exists: book_id, creation key, creation time, initial values."""
