@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookshelf.functions.text import is_blank, normal_form
+from bookshelf.functions.text import is_blank, normal_form, normal_form_of
+from bookshelf.operators.listing import review_scores
 from bookshelf.operators.requests import OK, decoded_book_requests
 from bookshelf.schemas import BOOK_TEXT_COLUMNS
 from bookshelf.session import checkpoint_root
@@ -72,9 +73,6 @@ def author_name_variants(author_lookups: DataFrame, books: DataFrame) -> DataFra
 
 def books_by_author(books: DataFrame, reviews: DataFrame, name: str | None) -> DataFrame:
     """Books whose author matches ``name`` after normalisation, with mean scores."""
-    from bookshelf.functions.text import normal_form_of
-    from bookshelf.operators.listing import review_scores
-
     target = normal_form_of(name) if name is not None else None
     if not target:
         matched = books.limit(0)

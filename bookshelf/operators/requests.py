@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookshelf.functions.jsonbody import object_fields
-from bookshelf.functions.text import utc_day
+from bookshelf.functions.text import genre_key, utc_day
+from bookshelf.operators.ordering import top_k
 from bookshelf.schemas import BOOK_TEXT_COLUMNS
 
 OK = "ok"
@@ -247,8 +248,6 @@ def trending_books(review_requests: DataFrame, k: int = 20, at: datetime | None
 
     ``at`` defaults to the latest receipt time in the log (a one-value aggregate).
     """
-    from bookshelf.operators.ordering import top_k
-
     accepted = accepted_reviews(review_requests).where(F.col("book_id").isNotNull())
     if at is None:
         at = review_requests.agg(F.max("received_at")).first()[0]
@@ -274,8 +273,6 @@ def book_score_rolling_week(review_requests: DataFrame) -> DataFrame:
     Reviews are first folded to one row per (book, day), so the rolling window
     runs over at most one row per calendar day of each book.
     """
-    from pyspark.sql import Window
-
     accepted = accepted_reviews(review_requests).where(F.col("book_id").isNotNull())
     daily = accepted.groupBy("book_id", utc_day(F.col("received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count("review_score").alias("scored"),
@@ -329,3 +326,23 @@ WITH log AS (
 )
 SELECT seq, kind, received_at, count(*) AS copies FROM log GROUP BY seq, kind, received_at HAVING count(*) >= 2
 """
+
+
+def monthly_genre_activity(review_requests: DataFrame, books: DataFrame) -> DataFrame:
+    """Per UTC month of receipt and catalogue genre: accepted review requests and their mean score.
+
+    Genre is the reviewed book's genre in the stored catalogue, trimmed and
+    lower-cased (blank is the null genre); requests naming no stored book count
+    under a null genre with ``catalogued`` false. Reviews are folded per
+    (month, book) before the join, so a heavily reviewed book costs one row.
+    """
+    accepted = accepted_reviews(review_requests)
+    month = F.trunc(utc_day(F.col("received_at")), "month").alias("month")
+    per_book = accepted.groupBy(month, "book_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("review_score").alias("_scored"),
+        F.sum("review_score").alias("_total"))
+    genres = books.select("book_id", genre_key(F.col("genre")).alias("genre"), F.lit(True).alias("_known"))
+    joined = per_book.join(genres, "book_id", "left")
+    return joined.groupBy("month", "genre", F.col("_known").isNotNull().alias("catalogued")).agg(
+        F.sum("_n").alias("accepted_reviews"),
+        F.try_divide(F.sum("_total"), F.sum("_scored")).alias("average_score"))

@@ -384,3 +384,8 @@ def author_enrichment_stream(spark, base) -> DataFrame:
 
 def catalogue_log_stream(spark, base) -> DataFrame:
     return streaming.catalogue_log(_stream_run(spark, base, "catalogue-log"))
+
+
+def monthly_genre_activity(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return requests.monthly_genre_activity(t["review_requests"], t["books"])

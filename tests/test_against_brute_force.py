@@ -157,3 +157,19 @@ def test_author_extractions_and_info(spark, folder):
     streamed = {r.name: (r.known_work, r.summary, r.status)
                 for r in queries.author_enrichment_stream(spark, folder).collect()}
     assert streamed == want
+
+
+def test_monthly_genre_activity(spark, folder):
+    genre = {b["book_id"]: ((b["genre"] or "").strip().lower() or None) for b in brute.rows(folder, "books")}
+    groups = {}
+    for r in brute.distinct(brute.rows(folder, "review_requests")):
+        status, values = brute.review_status(r["body"])
+        if status != "ok":
+            continue
+        book_id, _, score = values
+        month = r["received_at"].date().replace(day=1)
+        key = (month, genre.get(book_id), book_id in genre)
+        n, scored, total = groups.get(key, (0, 0, 0.0))
+        groups[key] = (n + 1, scored + (score is not None), total + (score or 0.0))
+    want = [(m, g, c, n, total / scored if scored else None) for (m, g, c), (n, scored, total) in groups.items()]
+    assert as_bag(queries.monthly_genre_activity(spark, folder).collect()) == as_bag(want)
