@@ -5,18 +5,18 @@ with the vocabulary, and both train with distributed optimisers over the
 training rows. Held-out rows are chosen by a rule on ``book_id`` so the split
 is the same on every run.
 
+Both are multinomial naive Bayes models, trained in one pass over the rows.
 Scores are predicted as a class: each score is rounded to the nearest half
-point, a multinomial logistic regression gives a probability per class, and
-the prediction is the median of that distribution, which is what minimises the
-absolute error. Genres come from a multinomial naive Bayes model over words and
-word pairs of the title and summary.
+point, the model gives a probability per class, and the prediction is the
+median of that distribution, which is what minimises the absolute error.
+Genres come from the words and word pairs of the title and summary.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ GENRES = ("Fantasy", "Science Fiction", "Mystery", "Romance", "Horror", "Histori
 
 HOLD_OUT_MODULUS = 10
 # Hashed feature space sizes: large enough for the review and summary vocabularies,
-# small enough that the optimiser state of a multi-class model stays a few megabytes.
+# small enough that a model of per-class term weights stays a few megabytes.
 SCORE_FEATURES = 1 << 15
 GENRE_FEATURES = 1 << 16
 LOW_SCORE, HIGH_SCORE = 1.0, 5.0
@@ -55,7 +55,7 @@ def _median_class(probability: str):
     return F.array_position(F.transform(cumulative, lambda c: c >= 0.5), True) - 1
 
 
-def review_score_model(reviews: DataFrame, reg_param: float = 0.001, max_iter: int = 30) -> DataFrame:
+def review_score_model(reviews: DataFrame, smoothing: float = 0.5) -> DataFrame:
     """Predicted score, within 1..5, for every distinct text of the held-out reviews.
 
     Training rows are the labelled reviews (text present, score within 1..5) whose
@@ -69,10 +69,8 @@ def review_score_model(reviews: DataFrame, reg_param: float = 0.001, max_iter: i
     test = labelled.where(_held_out(F.col("book_id"))).select("review_text").distinct()
     model = Pipeline(stages=[
         _tokens("review_text", "tokens"),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=SCORE_FEATURES, binary=True),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
-                           family="multinomial"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=SCORE_FEATURES, binary=True),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]).fit(train)
     predicted = model.transform(test)
     value = F.lit(LOW_SCORE) + _median_class("probability") / F.lit(float(STEPS_PER_POINT))

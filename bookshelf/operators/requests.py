@@ -8,7 +8,7 @@ over the decoded facts: the first rule that applies wins.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -247,21 +247,22 @@ def trending_books(review_requests: DataFrame, k: int = 20, at: datetime | None
     """The k book ids whose accepted reviews rose most in the week before ``at``.
 
     ``at`` defaults to the latest receipt time in the log (a one-value aggregate).
+    Window bounds are compared as microseconds since the epoch, so the result
+    does not depend on any time zone.
     """
     accepted = accepted_reviews(review_requests).where(F.col("book_id").isNotNull())
     if at is None:
-        at = review_requests.agg(F.max("received_at")).first()[0]
-        if at is None:
-            return top_k(accepted.select("book_id", F.lit(0).cast("bigint").alias("recent"),
-                                         F.lit(0).cast("bigint").alias("prior")).limit(0),
-                         [F.asc("book_id")], k).select("rank", "book_id", "recent", "prior")
-    t = F.lit(at)
-    week = F.lit(at - timedelta(days=7))
-    fortnight = F.lit(at - timedelta(days=14))
-    window = accepted.where((F.col("received_at") > fortnight) & (F.col("received_at") <= t))
+        end = review_requests.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    else:
+        end = review_requests.sparkSession.range(1).select(F.unix_micros(F.lit(at))).first()[0]
+    if end is None:
+        end = 0
+    week = 7 * 86_400_000_000
+    micros = F.unix_micros("received_at")
+    window = accepted.where((micros > F.lit(end - 2 * week)) & (micros <= F.lit(end)))
     counts = window.groupBy("book_id").agg(
-        F.count(F.when(F.col("received_at") > week, 1)).alias("recent"),
-        F.count(F.when(F.col("received_at") <= week, 1)).alias("prior"),
+        F.count(F.when(micros > F.lit(end - week), 1)).alias("recent"),
+        F.count(F.when(micros <= F.lit(end - week), 1)).alias("prior"),
     ).where(F.col("recent") >= 1)
     order = [F.desc(F.col("recent") - F.col("prior")), F.desc("recent"), F.asc("book_id")]
     return top_k(counts, order, k).select("rank", "book_id", "recent", "prior")

@@ -173,3 +173,25 @@ def test_monthly_genre_activity(spark, folder):
         groups[key] = (n + 1, scored + (score is not None), total + (score or 0.0))
     want = [(m, g, c, n, total / scored if scored else None) for (m, g, c), (n, scored, total) in groups.items()]
     assert as_bag(queries.monthly_genre_activity(spark, folder).collect()) == as_bag(want)
+
+
+def test_trending_books(spark, folder):
+    from datetime import timedelta
+
+    rows = brute.rows(folder, "review_requests")
+    end = max(r["received_at"] for r in rows)
+    counts = {}
+    for r in brute.distinct(rows):
+        status, values = brute.review_status(r["body"])
+        if status != "ok" or values[0] is None:
+            continue
+        age = end - r["received_at"]
+        if timedelta(0) <= age < timedelta(days=7):
+            counts.setdefault(values[0], [0, 0])[0] += 1
+        elif timedelta(days=7) <= age < timedelta(days=14):
+            counts.setdefault(values[0], [0, 0])[1] += 1
+    ranked = sorted(((b, recent, prior) for b, (recent, prior) in counts.items() if recent >= 1),
+                    key=lambda x: (-(x[1] - x[2]), -x[1], x[0]))[:20]
+    want = [(i + 1, *row) for i, row in enumerate(ranked)]
+    got = [tuple(r) for r in queries.trending_books(spark, folder).orderBy("rank").collect()]
+    assert got == want
