@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bookshelf import schemas
 from bookshelf.functions.answers import author_summary, known_work
@@ -107,7 +108,7 @@ def request_log_dedup(run: StreamRun) -> DataFrame:
     return run.spark.read.schema(schemas.REQUEST_LOG).parquet(run.path("request_log"))
 
 
-ADDED_REVIEWS = schemas.StructType([schemas.StructField("seq", schemas.LongType())] + list(schemas.REVIEWS.fields))
+ADDED_REVIEWS = StructType([StructField("seq", LongType())] + list(schemas.REVIEWS.fields))
 
 
 def review_ingest(run: StreamRun) -> DataFrame:
@@ -222,7 +223,7 @@ def catalogue_log(run: StreamRun) -> DataFrame:
     run.finish()
     if not path_exists(run.spark, snapshots):
         return books.select(*schemas.BOOKS.fieldNames())
-    versions = run.spark.read.schema(schemas.StructType(list(schemas.BOOKS.fields) + [schemas.batch_field()])) \
+    versions = run.spark.read.schema(StructType(list(schemas.BOOKS.fields) + [schemas.batch_field()])) \
                         .parquet(snapshots)
     newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
     return versions.where(F.col(BATCH_COLUMN) == newest).select(*schemas.BOOKS.fieldNames())
