@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bookshelf import schemas
 from bookshelf.operators import authors, changes, listing, replay, requests
-from bookshelf.session import path_exists
+from bookshelf.session import output_folder
 from bookshelf.sources import Tables, archive_requests
 
 
@@ -32,23 +32,8 @@ class Run:
         self.out = out.rstrip("/")
         self.outputs: dict[str, str] = {}
 
-    def _target(self, name: str) -> tuple[str, bool]:
-        """The folder for step ``name`` and whether it is complete.
-
-        A folder left without a ``_SUCCESS`` marker by a stopped run is never
-        reused or removed; the step then writes to the next attempt folder.
-        """
-        attempt = 0
-        while True:
-            path = f"{self.out}/{name}" if attempt == 0 else f"{self.out}/{name}.attempt-{attempt}"
-            if not path_exists(self.spark, path):
-                return path, False
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                return path, True
-            attempt += 1
-
     def step(self, name: str, build: Callable[[], DataFrame], fmt: str = "parquet") -> str:
-        path, done = self._target(name)
+        path, done = output_folder(self.spark, f"{self.out}/{name}")
         if not done:
             writer = build().write.mode("errorifexists")
             if fmt == "json":

@@ -66,3 +66,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def output_folder(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The folder a resumable step writes to, and whether that step already finished.
+
+    A folder left without a ``_SUCCESS`` marker by a stopped run is neither
+    reused nor removed; the step then takes the next free ``.attempt-N`` folder.
+    """
+    attempt = 0
+    while True:
+        candidate = path if attempt == 0 else f"{path}.attempt-{attempt}"
+        if not path_exists(spark, candidate):
+            return candidate, False
+        if is_complete(spark, candidate):
+            return candidate, True
+        attempt += 1

@@ -5,8 +5,9 @@ keeps its state in Spark's state store (deduplication by ``seq``, running
 aggregates keyed by book, name or hour) and writes to folders under ``out``,
 with one checkpoint folder per streaming query. Stopping a job and starting it
 again with the same ``out`` resumes from the last committed micro-batch: file
-sinks commit through their metadata log and ``foreachBatch`` writers rewrite
-the folder of the batch being replayed, so no request is applied twice or lost.
+sinks commit through their metadata log, and ``foreachBatch`` writers skip a
+replayed batch's completed folder or append its same rows again, which readers
+drop by key, so no request is applied twice or lost and nothing is deleted.
 
 Nothing is dropped for lateness. A request logged weeks after it was received
 still counts under its receipt time, so the deduplication and hourly-count
@@ -32,7 +33,7 @@ from bookshelf.operators.replay import ChangeLog
 from bookshelf.operators.requests import (
     OK, accepted_reviews, decoded_review_requests, request_statuses, validated_patches,
 )
-from bookshelf.session import path_exists
+from bookshelf.session import output_folder, path_exists
 from bookshelf.sources import Tables
 from bookshelf.streaming.sources import (
     BATCH_COLUMN, UpsertLog, append_batch, read_batches, stream_request_table,
@@ -124,7 +125,7 @@ def review_ingest(run: StreamRun) -> DataFrame:
 
     run.start(decoded.writeStream.foreachBatch(each_batch), "reviews")
     run.finish()
-    added = read_batches(run.spark, run.path("reviews_added"), ADDED_REVIEWS)
+    added = read_batches(run.spark, run.path("reviews_added"), ADDED_REVIEWS, ["seq"])
     return run.table("reviews").select(*schemas.REVIEWS.fieldNames()) \
               .unionByName(added.select(*schemas.REVIEWS.fieldNames()))
 
@@ -138,9 +139,9 @@ def _score_sums(df: DataFrame) -> DataFrame:
 
 def live_scores(run: StreamRun) -> DataFrame:
     """Per-book review counts and mean scores over stored reviews and streamed accepted requests."""
-    stored_path = run.path("stored_scores")
-    if not path_exists(run.spark, f"{stored_path}/_SUCCESS"):
-        _score_sums(run.table("reviews")).write.mode("overwrite").parquet(stored_path)
+    stored_path, done = output_folder(run.spark, run.path("stored_scores"))
+    if not done:
+        _score_sums(run.table("reviews")).write.mode("errorifexists").parquet(stored_path)
     streamed = _score_sums(accepted_reviews(run.stream("review_requests")))
     log = UpsertLog(run.path("stream_scores"), ["book_id"])
     run.start(streamed.writeStream.outputMode("update").foreachBatch(log.write_batch), "scores")
@@ -216,8 +217,7 @@ def catalogue_log(run: StreamRun) -> DataFrame:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, log_path, batch_id)
-        replay_catalogue(run.spark, books, log_path).write.mode("overwrite") \
-            .parquet(f"{snapshots}/{BATCH_COLUMN}={batch_id}")
+        append_batch(replay_catalogue(run.spark, books, log_path), snapshots, batch_id)
 
     run.start(log.writeStream.foreachBatch(each_batch), "catalogue")
     run.finish()
@@ -226,12 +226,13 @@ def catalogue_log(run: StreamRun) -> DataFrame:
     versions = run.spark.read.schema(StructType(list(schemas.BOOKS.fields) + [schemas.batch_field()])) \
                         .parquet(snapshots)
     newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    return versions.where(F.col(BATCH_COLUMN) == newest).select(*schemas.BOOKS.fieldNames())
+    return versions.where(F.col(BATCH_COLUMN) == newest).select(*schemas.BOOKS.fieldNames()) \
+                   .dropDuplicates(["book_id"])
 
 
 def replay_catalogue(spark: SparkSession, books: DataFrame, log_path: str) -> DataFrame:
     """Replay the unified change log stored at ``log_path`` over ``books``."""
-    log = read_batches(spark, log_path, schemas.REQUEST_LOG)
+    log = read_batches(spark, log_path, schemas.REQUEST_LOG, ["seq"])
     adds = log.where(F.col("kind") == "book").select("seq", "received_at", "body")
     patches = log.where(F.col("kind") == "patch").select("seq", "received_at", "book_id", "body")
     deletes = log.where(F.col("kind") == "delete").select("seq", "received_at", "book_id")

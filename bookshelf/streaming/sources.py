@@ -4,8 +4,9 @@ A request table is a folder (or a single file) of Parquet files that grows as
 new files land. ``stream_table`` reads it with its declared schema, oldest file
 first. ``UpsertLog`` keeps a keyed table current without rewriting it: each
 micro-batch writes its changed rows to a folder named after the batch id, and
-readers take the row of the latest batch per key. Rewriting a batch's folder is
-idempotent, so a batch replayed after a failure leaves the same state.
+readers take the row of the latest batch per key. A batch replayed after a
+failure skips a folder that was completed and otherwise appends to it, never
+deleting anything; its rows are the same, so readers drop the repeats.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookshelf import schemas
-from bookshelf.session import path_exists
+from bookshelf.session import is_complete, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -49,7 +50,7 @@ class UpsertLog:
         self.keys = keys
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        append_batch(rows, self.path, batch_id)
 
     def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
         full = StructType(list(schema.fields) + [schemas.batch_field()])
@@ -66,13 +67,20 @@ class UpsertLog:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its own folder; a replay rewrites the same folder."""
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch's rows under its own folder.
 
+    A replayed batch whose folder is complete writes nothing; one whose earlier
+    attempt stopped part way appends the same rows again, and readers drop
+    the repeats by key.
+    """
+    target = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    if not is_complete(rows.sparkSession, target):
+        rows.write.mode("append").parquet(target)
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every row appended by ``append_batch`` under ``path``, without the batch column."""
+
+def read_batches(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> DataFrame:
+    """Every row appended by ``append_batch`` under ``path``, one per ``key``, without the batch column."""
     full = StructType(list(schema.fields) + [schemas.batch_field()])
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames()).dropDuplicates(key)
