@@ -1,8 +1,8 @@
 """Byte-level BPE ids of whole texts, encoded word by word with a cache.
 
-A byte-level BPE vocabulary never merges across the border between a visible
-character and the white space after it, so the ids of a text are the ids of its
-words (each with the white space before it) put end to end. A corpus repeats its
+A byte-level BPE vocabulary never merges across the end of a run of letters, or across
+the border between a visible character and the white space after it. So the ids of a text are
+the ids of its words, each with what stands before it, put end to end. A corpus repeats its
 words, so each worker encodes a word once and looks it up afterwards.
 """
 
@@ -18,11 +18,13 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_WORD = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+# A word ends with its last letter; what follows it is the next word's, or one of its own before white space.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ"
+_WORD = re.compile(rf"[\t-\r ]*(?:[^\t-\r {_LETTERS}]*[{_LETTERS}]+|[^\t-\r {_LETTERS}]+)|[\t-\r ]+")
 _ASCII_SPACE = frozenset("\t\n\x0b\x0c\r ")
-# White space beyond ASCII (and the separators that only some libraries count as such)
-# can join the ASCII space after it, so texts that hold any are encoded in one piece.
-_OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
+# Texts with other letters, or with white space beyond ASCII, can have ids that cross these borders
+# and are encoded in one piece.
+_OTHER = re.compile("[\x1c-\x1f\x85\xa0\xaa\xb5\xbaɐ-‏ -  -￿\U00010000-\U0010ffff]")
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -37,7 +39,7 @@ class WordEncoder:
     costs time but changes no ids.
     """
 
-    def __init__(self, path: str, max_cached: int = 700_000):
+    def __init__(self, path: str, max_cached: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._max_cached = max_cached
         self._cache: dict[str, bytes] = {}
@@ -67,7 +69,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts as bytes (null: none), for some texts at a time."""
-        words = [[] if not t or _OTHER_SPACE.search(t) or self._has_added.search(t) else _WORD.findall(t)
+        words = [[] if not t or _OTHER.search(t) or self._has_added.search(t) else _WORD.findall(t)
                  for t in texts]
         if len(self._cache) > self._max_cached:
             self._cache.clear()
