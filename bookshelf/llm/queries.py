@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookshelf.llm import chunking, mixing, nearest, packing, privacy, quality, simhash, token_files, urls
+from bookshelf.llm import chunking, katz, mixing, nearest, packing, privacy, quality, simhash, token_files, urls
 from bookshelf.llm.neighbours import map_with_next
 from bookshelf.llm.tokens import tokenizer_file
 from bookshelf.session import new_work_dir
@@ -137,3 +137,8 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 
     return spans.select(F.col("kept").alias("doc_id"), *map(count, privacy.PATTERNS), F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("all").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents with a backoff model trained on four of five folds."""
+    return katz.score_texts(_table(spark, base, "documents"), _fold(F.col("doc_id"), 5) == 1)
