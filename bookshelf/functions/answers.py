@@ -37,7 +37,7 @@ def known_work_of(body):
     if "docs" not in top:
         return None, OK
     docs = top["docs"]
-    if docs is None or isinstance(docs, bool) or not isinstance(docs, (list, dict, str)):
+    if not isinstance(docs, (list, dict, str)):
         return None, BAD
     if len(docs) == 0:
         return None, OK

@@ -23,6 +23,12 @@ def largest_book_id(books: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
+def with_new_ids(accepted: DataFrame, start: int) -> DataFrame:
+    """Accepted add-a-book requests with their ``book_id``; only the order key is sorted and stored."""
+    ids = number_rows(accepted.select("received_at", "seq"), ["received_at", "seq"], name="book_id", start=start)
+    return accepted.join(ids, ["received_at", "seq"])
+
+
 def assigned_book_ids(books: DataFrame, book_requests: DataFrame) -> DataFrame:
     """Accepted add-a-book requests with the id each receives.
 
@@ -30,7 +36,7 @@ def assigned_book_ids(books: DataFrame, book_requests: DataFrame) -> DataFrame:
     receipt time and then seq.
     """
     accepted = decoded_book_requests(book_requests).where(F.col("status") == OK)
-    return number_rows(accepted, ["received_at", "seq"], name="book_id", start=largest_book_id(books) + 1)
+    return with_new_ids(accepted, largest_book_id(books) + 1)
 
 
 def book_insert_job(books: DataFrame, book_requests: DataFrame) -> DataFrame:

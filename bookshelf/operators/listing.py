@@ -150,7 +150,7 @@ def reviews_of_removed_books(books: DataFrame, reviews: DataFrame, delete_reques
     """Stored books named by a removal request, with the reviews they leave behind."""
     named = delete_requests.select("book_id").distinct()
     removed = books.select("book_id", "title").join(named, "book_id", "left_semi")
-    counts = reviews.where(F.col("book_id").isNotNull()).groupBy("book_id") \
+    counts = reviews.join(removed.select("book_id"), "book_id", "left_semi").groupBy("book_id") \
                     .agg(F.count(F.lit(1)).alias("review_count"))
     return removed.join(counts, "book_id", "left").select(
         "book_id", "title", F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"))

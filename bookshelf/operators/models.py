@@ -64,8 +64,14 @@ def review_score_model(reviews: DataFrame, smoothing: float = 0.5) -> DataFrame:
     score = F.col("review_score")
     labelled = reviews.where(F.col("review_text").isNotNull() & score.isNotNull()
                              & (score >= LOW_SCORE) & (score <= HIGH_SCORE))
-    label = F.round((score - F.lit(LOW_SCORE)) * STEPS_PER_POINT).cast("double")
-    train = labelled.where(~_held_out(F.col("book_id"))).select("review_text", label.alias("label"))
+    step = F.round((score - F.lit(LOW_SCORE)) * STEPS_PER_POINT).cast("double")
+    train = labelled.where(~_held_out(F.col("book_id"))).select("review_text", step.alias("step"))
+    # The model numbers its classes without gaps, so a half point that no review has takes no number.
+    steps = sorted(r.step for r in train.select("step").distinct().collect())
+    if not steps:
+        return labelled.limit(0).select("review_text", F.lit(LOW_SCORE).alias("predicted_score"))
+    classes = F.array(*[F.lit(s) for s in steps])
+    train = train.withColumn("label", (F.array_position(classes, F.col("step")) - 1).cast("double"))
     test = labelled.where(_held_out(F.col("book_id"))).select("review_text").distinct()
     model = Pipeline(stages=[
         _tokens("review_text", "tokens"),
@@ -73,7 +79,8 @@ def review_score_model(reviews: DataFrame, smoothing: float = 0.5) -> DataFrame:
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]).fit(train)
     predicted = model.transform(test)
-    value = F.lit(LOW_SCORE) + _median_class("probability") / F.lit(float(STEPS_PER_POINT))
+    value = F.lit(LOW_SCORE) + F.element_at(
+        classes, (_median_class("probability") + 1).cast("int")) / F.lit(float(STEPS_PER_POINT))
     clipped = F.least(F.lit(HIGH_SCORE), F.greatest(F.lit(LOW_SCORE), value))
     return predicted.select("review_text", clipped.alias("predicted_score"))
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookshelf.functions.text import is_blank, normal_form, normal_form_of
+from bookshelf.operators.components import connected_components
 from bookshelf.operators.listing import review_scores
 from bookshelf.operators.requests import OK, decoded_book_requests
 from bookshelf.schemas import BOOK_TEXT_COLUMNS
-from bookshelf.session import checkpoint_root
 
 # Summaries shorter than this never link two books.
 LONG_SUMMARY = 100
@@ -45,9 +45,9 @@ def duplicate_add_requests(books: DataFrame, book_requests: DataFrame) -> DataFr
         "seq", "received_at", normal_form(F.col("title")).alias("norm_title"),
         normal_form(F.col("author")).alias("norm_author"))
     accepted = accepted.where(_non_empty(F.col("norm_title")) & _non_empty(F.col("norm_author")))
-    stored = normalized_titles(books)
-    return accepted.join(stored, ["norm_title", "norm_author"], "inner").groupBy("seq", "received_at") \
+    stored = normalized_titles(books).groupBy("norm_title", "norm_author") \
         .agg(F.array_sort(F.collect_list("book_id")).alias("matching_book_ids"))
+    return accepted.join(stored, ["norm_title", "norm_author"]).select("seq", "received_at", "matching_book_ids")
 
 
 def genre_variants(books: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def books_by_author(books: DataFrame, reviews: DataFrame, name: str | None) -> D
         matched = books.limit(0)
     else:
         matched = books.where(normal_form(F.col("author")) == F.lit(target))
-    scores = review_scores(reviews.where(F.col("book_id").isNotNull())).select("book_id", "average_score")
+    scores = review_scores(reviews.join(matched.select("book_id"), "book_id", "left_semi")) \
+        .select("book_id", "average_score")
     return matched.select("book_id", "title", "author", "genre").join(scores, "book_id", "left")
 
 
@@ -107,42 +108,23 @@ def out_of_range_scores(reviews: DataFrame, low: float = 1.0, high: float = 5.0)
     ).where(F.col("bad_reviews") > 0)
 
 
-def duplicate_book_clusters(books: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def duplicate_book_clusters(books: DataFrame) -> DataFrame:
     """Connected components of books linked by equal title and author or equal long summary.
 
-    Instead of emitting every pair inside a group, each group of two or more
-    books is one node joined to its members (a star). Labels start as book ids
-    and each round every group takes the smallest label of its members and every
-    book the smallest label of its groups. A round is two aggregates keyed by
-    group and by book; the loop ends when no label changes. The lineage is cut
-    with ``checkpoint()`` every few rounds.
+    Instead of every pair inside a group, each member of a group is linked to its
+    first book only; that connects the same books.
     """
-    checkpoint_root(books.sparkSession)
     by_title = normalized_titles(books).select(
         "book_id", F.lit("t").alias("_kind"), F.col("norm_title").alias("_k1"), F.col("norm_author").alias("_k2"))
     summaries = books.select("book_id", normal_form(F.col("summary")).alias("_k1")) \
         .where(F.length("_k1") >= LONG_SUMMARY)
     by_summary = summaries.select("book_id", F.lit("s").alias("_kind"), "_k1", F.lit("").alias("_k2"))
     memberships = by_title.unionByName(by_summary)
-    group_ids = memberships.groupBy("_kind", "_k1", "_k2").agg(
-        F.min("book_id").alias("group_id"), F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
-    edges = memberships.join(group_ids, ["_kind", "_k1", "_k2"]).select("book_id", "group_id").checkpoint()
-
-    labels = edges.groupBy("book_id").agg(F.min("group_id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        group_label = edges.join(labels, "book_id").groupBy("group_id").agg(F.min("label").alias("_gl"))
-        new_labels = edges.join(group_label, "group_id").groupBy("book_id").agg(F.min("_gl").alias("label"))
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.cache()
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "book_id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("book_id", F.col("label").alias("cluster_id"), "cluster_size")
+    first = memberships.groupBy("_kind", "_k1", "_k2").agg(F.min("book_id").alias("first"))
+    labels = connected_components(memberships.join(first, ["_kind", "_k1", "_k2"]), "book_id", "first")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("book_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 # Reference SQL (DuckDB dialect) for the reports that need no Unicode normal form.

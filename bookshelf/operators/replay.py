@@ -24,9 +24,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookshelf.operators.changes import apply_column_values, largest_book_id, latest_column_values
+from bookshelf.operators.changes import (
+    apply_column_values, largest_book_id, latest_column_values, with_new_ids,
+)
 from bookshelf.operators.listing import BOOK_COLUMNS
-from bookshelf.operators.ordering import number_rows
 from bookshelf.operators.requests import (
     OK, decoded_book_requests, decoded_patch_requests, distinct_requests, patch_status,
 )
@@ -54,8 +55,7 @@ class ChangeLog:
         """Accepted adds with their new ids, numbered once per change log."""
         if self._inserted is None:
             accepted = self.adds.where(F.col("status") == OK)
-            self._inserted = number_rows(accepted, ["received_at", "seq"], name="book_id",
-                                         start=self._first_new_id)
+            self._inserted = with_new_ids(accepted, self._first_new_id)
         return self._inserted
 
     def creations(self) -> DataFrame:

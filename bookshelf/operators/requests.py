@@ -79,7 +79,8 @@ def normalized_books(book_requests: DataFrame) -> DataFrame:
 def decoded_review_requests(review_requests: DataFrame) -> DataFrame:
     """Distinct add-a-review requests with status and typed values."""
     d = F.col("_d")
-    decoded = distinct_requests(review_requests).withColumn("_d", object_fields(F.col("body"), REVIEW_FIELDS))
+    decoded = distinct_requests(review_requests).withColumn("_d", object_fields(
+        F.col("body"), REVIEW_FIELDS, numbers=("book_id", "review_score")))
 
     def nonnull(name):
         return _present(d, name) & (d[f"{name}_kind"] != "null")
@@ -250,7 +251,6 @@ def trending_books(review_requests: DataFrame, k: int = 20, at: datetime | None
     Window bounds are compared as microseconds since the epoch, so the result
     does not depend on any time zone.
     """
-    accepted = accepted_reviews(review_requests).where(F.col("book_id").isNotNull())
     if at is None:
         end = review_requests.agg(F.max(F.unix_micros("received_at"))).first()[0]
     else:
@@ -259,7 +259,10 @@ def trending_books(review_requests: DataFrame, k: int = 20, at: datetime | None
         end = 0
     week = 7 * 86_400_000_000
     micros = F.unix_micros("received_at")
-    window = accepted.where((micros > F.lit(end - 2 * week)) & (micros <= F.lit(end)))
+    # Compared as timestamps and before anything else, so that the scan skips the rest of the log.
+    recent = (F.col("received_at") > F.timestamp_micros(F.lit(end - 2 * week))) \
+        & (F.col("received_at") <= F.timestamp_micros(F.lit(end)))
+    window = accepted_reviews(review_requests.where(recent)).where(F.col("book_id").isNotNull())
     counts = window.groupBy("book_id").agg(
         F.count(F.when(micros > F.lit(end - week), 1)).alias("recent"),
         F.count(F.when(micros <= F.lit(end - week), 1)).alias("prior"),
@@ -291,7 +294,7 @@ def book_score_rolling_week(review_requests: DataFrame) -> DataFrame:
 def scores_as_of(reviews: DataFrame, review_requests: DataFrame, at: datetime) -> DataFrame:
     """Per non-null book id: counts and mean over stored reviews plus requests received by ``at``."""
     stored = reviews.select("book_id", "review_score")
-    logged = accepted_reviews(review_requests).where(F.col("received_at") <= F.lit(at)) \
+    logged = accepted_reviews(review_requests.where(F.col("received_at") <= F.lit(at))) \
         .select("book_id", "review_score")
     combined = stored.unionByName(logged).where(F.col("book_id").isNotNull())
     return combined.groupBy("book_id").agg(

@@ -12,7 +12,7 @@ request twice however often it runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bookshelf import schemas
 from bookshelf.operators import authors, changes, listing, replay, requests
 from bookshelf.session import output_folder
-from bookshelf.sources import Tables, archive_requests
+from bookshelf.sources import Tables, archive_requests, read_payloads
 
 
 class Run:
@@ -52,6 +52,7 @@ class Run:
         return path
 
 
+OUTCOMES = "kind string, seq bigint, received_at timestamp, book_id bigint, outcome string"
 QUARANTINE_COLUMNS = ["kind", "seq", "received_at", "book_id", "status", "body"]
 
 
@@ -59,23 +60,34 @@ def _rejects(statuses: DataFrame) -> DataFrame:
     return statuses.where(F.col("status") != requests.OK).select(*QUARANTINE_COLUMNS)
 
 
+def _refused(outcomes: DataFrame, raw: DataFrame) -> DataFrame:
+    """Requests that a replay refused, each with its reason and its body."""
+    bodies = raw.select("kind", "seq", "body").dropDuplicates(["kind", "seq"])
+    return outcomes.where(F.col("outcome") != requests.OK).withColumnRenamed("outcome", "status") \
+        .join(bodies, ["kind", "seq"], "left").select(*QUARANTINE_COLUMNS)
+
+
 def _raw(kind: str, df: DataFrame) -> DataFrame:
     book_id = F.col("book_id") if "book_id" in df.columns else F.lit(None).cast("bigint")
     return df.select(F.lit(kind).alias("kind"), "seq", "received_at", book_id.alias("book_id"), "body")
 
 
-def insert_books(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """Archive add-a-book bodies, quarantine rejects, write the catalogue with the new books."""
+def insert_books(spark: SparkSession, base: str, out: str, payloads: str | None = None) -> dict[str, str]:
+    """Archive add-a-book bodies, quarantine rejects, write the catalogue with the new books.
+
+    The requests come from the catalogue folder, or from JSON Lines under ``payloads``.
+    """
     run = Run(spark, base, out)
     t = run.tables
-    run.archive(_raw("book", t["book_requests"]))
-    run.step("quarantine", lambda: _rejects(requests.decoded_book_requests(t["book_requests"]).select(
+    sent = read_payloads(spark, payloads, schemas.BOOK_REQUESTS) if payloads else t["book_requests"]
+    run.archive(_raw("book", sent))
+    run.step("quarantine", lambda: _rejects(requests.decoded_book_requests(sent).select(
         F.lit("book").alias("kind"), "seq", "received_at", F.lit(None).cast("bigint").alias("book_id"),
         "status", "body")))
-    run.step("assigned_ids", lambda: changes.assigned_book_ids(t["books"], t["book_requests"])
+    run.step("assigned_ids", lambda: changes.assigned_book_ids(t["books"], sent)
              .select("seq", "received_at", "book_id"))
     ids = run.read("assigned_ids", "seq bigint, received_at timestamp, book_id bigint")
-    added = requests.normalized_books(t["book_requests"]).join(ids, ["seq", "received_at"])
+    added = requests.normalized_books(sent).join(ids, ["seq", "received_at"])
     run.step("books", lambda: t["books"].select(*listing.BOOK_COLUMNS).unionByName(
         added.select(*listing.BOOK_COLUMNS)))
     return run.outputs
@@ -128,11 +140,18 @@ def delete_books(spark: SparkSession, base: str, out: str) -> dict[str, str]:
 
 
 def replay_catalogue(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """Replay the change log: write each request's outcome and the final catalogue."""
+    """Replay the change log: write each request's outcome and the final catalogue.
+
+    Raw bodies are archived, and requests that the replay refuses are quarantined.
+    """
     run = Run(spark, base, out)
     t = run.tables
+    raw = _raw("book", t["book_requests"]).unionByName(_raw("patch", t["patch_requests"]))
+    run.archive(raw)
     log = replay.ChangeLog(t["books"], t["book_requests"], t["patch_requests"], t["delete_requests"])
     run.step("outcomes", log.outcomes)
+    outcomes = run.read("outcomes", OUTCOMES)
+    run.step("quarantine", lambda: _refused(outcomes, raw))
     run.step("books", log.final_books)
     return run.outputs
 
@@ -140,29 +159,38 @@ def replay_catalogue(spark: SparkSession, base: str, out: str) -> dict[str, str]
 def daily_run(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """The daily run: replay the change log, add accepted reviews, publish the listing.
 
-    Writes the new catalogue, the new reviews, the quarantine of every rejected
-    request and the catalogue listing with scores as JSON lines.
+    Writes the new catalogue, the new reviews, the quarantine of every request that
+    was refused at its turn and the catalogue listing with scores as JSON lines.
     """
     run = Run(spark, base, out)
     t = run.tables
-    run.archive(requests.request_audit_archive(t["book_requests"], t["review_requests"], t["patch_requests"]))
-    run.step("quarantine", lambda: requests.rejected_requests(
-        t["book_requests"], t["review_requests"], t["patch_requests"], t["delete_requests"], t["books"]))
+    raw = requests.request_audit_archive(t["book_requests"], t["review_requests"], t["patch_requests"])
+    run.archive(raw)
     log = replay.ChangeLog(t["books"], t["book_requests"], t["patch_requests"], t["delete_requests"])
+    run.step("outcomes", log.outcomes)
+    outcomes = run.read("outcomes", OUTCOMES)
+    decoded = requests.decoded_review_requests(t["review_requests"])
+    run.step("quarantine", lambda: _refused(outcomes, raw).unionByName(_rejects(decoded.select(
+        F.lit("review").alias("kind"), "seq", "received_at", F.lit(None).cast("bigint").alias("book_id"),
+        "status", "body"))))
     run.step("books", log.final_books)
-    run.step("reviews", lambda: changes.review_insert_job(t["reviews"], t["review_requests"]))
+    run.step("reviews_added", lambda: decoded.where(F.col("status") == requests.OK)
+             .select("seq", *schemas.REVIEWS.fieldNames()))
     books = run.read("books", schemas.BOOKS)
-    reviews = run.read("reviews", schemas.REVIEWS)
+    reviews = reviews_table(spark, base, run.outputs)
     run.step("listing", lambda: listing.books_with_scores(books, reviews), fmt="json")
     return run.outputs
 
 
-def publish_listings(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """Write the catalogue listing and the review listing as JSON lines that keep null fields."""
+def publish_listings(spark: SparkSession, base: str, out: str,
+                     listings: Sequence[str] = ("books", "reviews")) -> dict[str, str]:
+    """Write the listings of books and of reviews as JSON lines that keep null fields."""
     run = Run(spark, base, out)
     t = run.tables
-    run.step("books_listing", lambda: listing.books_with_scores(t["books"], t["reviews"]), fmt="json")
-    run.step("reviews_listing", lambda: listing.reviews_with_titles(t["reviews"], t["books"]), fmt="json")
+    if "books" in listings:
+        run.step("books_listing", lambda: listing.books_with_scores(t["books"], t["reviews"]), fmt="json")
+    if "reviews" in listings:
+        run.step("reviews_listing", lambda: listing.reviews_with_titles(t["reviews"], t["books"]), fmt="json")
     return run.outputs
 
 

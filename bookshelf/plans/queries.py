@@ -13,20 +13,34 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookshelf import streaming
+from bookshelf import schemas, streaming
 from bookshelf.operators import authors, changes, estimates, listing, models, quality, replay, requests
+from bookshelf.plans import jobs
 from bookshelf.session import new_work_dir
-from bookshelf.sources import Tables
+from bookshelf.sources import Tables, archive_requests
 
 # Default instant for the "as of" reports: the start of 2025, UTC.
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 DEFAULT_BOOK_ID = 7
 
+# Listings and answers are published as JSON lines.
+LISTING = "book_id bigint, title string, author string, summary string, genre string, average_score double"
+REVIEW_LISTING = "book_id bigint, book_title string, review_text string"
+AUTHOR_ANSWERS = "name string, known_work string, summary string, status string"
+JSON_OUTPUTS = (LISTING, REVIEW_LISTING, AUTHOR_ANSWERS)
+
 
 def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def _written(spark: SparkSession, base: str, job, output: str, schema, **options) -> DataFrame:
+    """Run a maintenance job in a new work folder and read one of the tables that it wrote."""
+    path = job(spark, base, new_work_dir(spark, job.__name__), **options)[output]
+    reader = spark.read.schema(schema)
+    return reader.json(path) if schema in JSON_OUTPUTS else reader.parquet(path)
+
+
 def _log(t: Tables):
     return t["books"], t["book_requests"], t["patch_requests"], t["delete_requests"]
 
@@ -34,8 +48,8 @@ def _log(t: Tables):
 # Catalogue listings and review statistics.
 
 def books_with_scores(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return listing.books_with_scores(t["books"], t["reviews"])
+    """Write the catalogue listing as JSON lines and return it."""
+    return _written(spark, base, jobs.publish_listings, "books_listing", LISTING, listings=["books"])
 
 
 def book_by_id(spark, base, book_id: int = DEFAULT_BOOK_ID) -> DataFrame:
@@ -44,8 +58,8 @@ def book_by_id(spark, base, book_id: int = DEFAULT_BOOK_ID) -> DataFrame:
 
 
 def reviews_with_titles(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return listing.reviews_with_titles(t["reviews"], t["books"])
+    """Write the review listing as JSON lines and return it."""
+    return _written(spark, base, jobs.publish_listings, "reviews_listing", REVIEW_LISTING, listings=["reviews"])
 
 
 def reviews_for_book(spark, base, book_id: int = DEFAULT_BOOK_ID) -> DataFrame:
@@ -140,8 +154,11 @@ def rejected_requests(spark, base) -> DataFrame:
 
 
 def request_audit_archive(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return requests.request_audit_archive(t["book_requests"], t["review_requests"], t["patch_requests"])
+    """Archive every raw request body once and return the archive."""
+    t, path = _t(spark, base), new_work_dir(spark, "audit-archive")
+    raw = requests.request_audit_archive(t["book_requests"], t["review_requests"], t["patch_requests"])
+    archive_requests(spark, raw, path)
+    return spark.read.schema(raw.schema).parquet(path)
 
 
 def redelivered_requests(spark, base) -> DataFrame:
@@ -182,29 +199,31 @@ def assigned_book_ids(spark, base) -> DataFrame:
 
 
 def book_insert_job(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return changes.book_insert_job(t["books"], t["book_requests"])
+    """Archive and judge add-a-book requests, write the new catalogue and return it."""
+    return _written(spark, base, jobs.insert_books, "books", schemas.BOOKS)
 
 
 def review_insert_job(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return changes.review_insert_job(t["reviews"], t["review_requests"])
+    """Archive and judge add-a-review requests, write those accepted and return all reviews."""
+    outputs = jobs.insert_reviews(spark, base, new_work_dir(spark, "insert-reviews"))
+    return jobs.reviews_table(spark, base, outputs)
 
 
 def book_patch_job(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return changes.book_patch_job(t["books"], t["patch_requests"])
+    """Archive and judge change-a-book requests, write the changed catalogue and return it."""
+    return _written(spark, base, jobs.patch_books, "books", schemas.BOOKS)
 
 
 def book_delete_job(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return changes.book_delete_job(t["books"], t["delete_requests"])
+    """Judge removal requests, write the catalogue without the removed books and return it."""
+    return _written(spark, base, jobs.delete_books, "books", schemas.BOOKS)
 
 
 # Replay of the interleaved change log.
 
 def catalogue_log_replay(spark, base) -> DataFrame:
-    return replay.catalogue_log_replay(*_log(_t(spark, base)))
+    """Replay the change log, write its outcomes and the catalogue, and return the catalogue."""
+    return _written(spark, base, jobs.replay_catalogue, "books", schemas.BOOKS)
 
 
 def replay_request_outcomes(spark, base) -> DataFrame:
@@ -225,10 +244,8 @@ def books_change_feed(spark, base) -> DataFrame:
 
 
 def scores_after_replay(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    final_books = replay.catalogue_log_replay(*_log(t))
-    final_reviews = changes.review_insert_job(t["reviews"], t["review_requests"])
-    return listing.books_with_scores(final_books, final_reviews)
+    """Make the daily run and return the catalogue listing that it publishes."""
+    return _written(spark, base, jobs.daily_run, "listing", LISTING)
 
 
 # Author enrichment.
@@ -246,8 +263,8 @@ def author_summary_extraction(spark, base) -> DataFrame:
 
 
 def author_info(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return authors.author_info(t["author_lookups"], t["work_responses"], t["summary_responses"])
+    """Write author answers as JSON lines and return them."""
+    return _written(spark, base, jobs.answer_authors, "answers", AUTHOR_ANSWERS)
 
 
 def authors_to_fetch(spark, base) -> DataFrame:

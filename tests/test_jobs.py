@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import brute
 import pytest
 
 from bookshelf.plans import jobs, queries
@@ -51,14 +52,44 @@ def test_stopped_step_is_redone_in_a_new_folder(spark, sf001, work_dir):
     assert as_bag(got.collect()) == as_bag(queries.book_patch_job(spark, sf001).collect())
 
 
-def test_daily_run_matches_listing_after_replay(spark, sf001, work_dir):
+def test_daily_run_matches_a_walk_through_the_log(spark, sf001, work_dir):
     outputs = jobs.daily_run(spark, sf001, f"{work_dir}/daily")
+    books, outcomes, _ = brute.replay(sf001)
+    scores = {}
+    stored = [(r["book_id"], r["review_score"]) for r in brute.rows(sf001, "reviews")]
+    judged = [brute.review_status(r["body"]) for r in brute.distinct(brute.rows(sf001, "review_requests"))]
+    for book_id, score in stored + [(v[0], v[2]) for status, v in judged if status == "ok"]:
+        if score is not None:
+            scores.setdefault(book_id, []).append(score)
     listing = spark.read.schema(
         "book_id bigint, title string, author string, summary string, genre string, average_score double"
-    ).json(outputs["listing"])
-    assert as_bag(listing.collect()) == as_bag(queries.scores_after_replay(spark, sf001).collect())
-    rejected = spark.read.parquet(outputs["quarantine"])
-    assert rejected.count() == queries.rejected_requests(spark, sf001).count()
+    ).json(outputs["listing"]).collect()
+    assert {r.book_id for r in listing} == set(books)
+    for row in listing:
+        own = scores.get(row.book_id)
+        assert row.average_score == (pytest.approx(sum(own) / len(own)) if own else None)
+    refused = sum(o[2] != "ok" for o in outcomes.values()) + sum(status != "ok" for status, _ in judged)
+    assert spark.read.parquet(outputs["quarantine"]).count() == refused
+
+
+def test_payloads_keep_their_bodies(spark, sf001, work_dir):
+    # Made-up bodies with odd spacing, escapes and broken text.
+    bodies = ['{ "title" : "A\\u00e9",\t"author":"B" }', "{'title': 1}", "", None, '{"title":"x","author":null} ']
+    with open(f"{work_dir}/sent.json", "w", encoding="utf-8") as f:
+        for i, body in enumerate(bodies):
+            f.write(json.dumps({"seq": 9_000_000 + i, "received_at": f"2025-01-0{i + 1}T00:00:00Z", "body": body}) + "\n")
+    outputs = jobs.insert_books(spark, sf001, f"{work_dir}/out", payloads=f"{work_dir}/sent.json")
+    archived = {r.seq - 9_000_000: r.body for r in spark.read.parquet(outputs["archive"]).collect()}
+    assert archived == dict(enumerate(bodies))
+    assert spark.read.parquet(outputs["quarantine"]).count() == 3
+
+
+def test_removal_and_review_runs_can_be_repeated(spark, sf001, work_dir):
+    for job in (jobs.delete_books, jobs.insert_reviews, jobs.replay_catalogue):
+        first = job(spark, sf001, f"{work_dir}/{job.__name__}")
+        counts = {name: spark.read.parquet(path).count() for name, path in first.items()}
+        assert job(spark, sf001, f"{work_dir}/{job.__name__}") == first
+        assert {name: spark.read.parquet(path).count() for name, path in first.items()} == counts
 
 
 def test_listing_json_keeps_nulls(spark, sf001, work_dir):
