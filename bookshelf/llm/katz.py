@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,17 @@ from bookshelf.session import new_work_dir
 GOOD_TURING = 5  # higher counts are not discounted
 END, START = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"\n")  # no word holds white space
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-_KEY_BYTES = 6
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """An array compressed by the place of its bytes; most numbers here are small."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
 def _store(df: DataFrame, label: str) -> DataFrame:
@@ -45,7 +56,7 @@ def _blocks(docs: DataFrame, held_out: Column, block_chars: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([
             pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([ids], pa.list_(pa.int64())),
             pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64())),
-            pa.array([np.concatenate(tokens).astype("<i4").tobytes()]), pa.array([hashes.astype("<u8").tobytes()])],
+            pa.array([_pack(np.concatenate(tokens).astype("<i4"))]), pa.array([hashes.astype("<u8").tobytes()])],
             names=["block", "ids", "held", "lengths", "tokens", "words"])
 
     def read(batches):
@@ -75,7 +86,7 @@ class _Block:
         self.ids, self.lengths = row["ids"], np.array(row["lengths"])
         self.held = np.array(row["held"], bool)
         self.words = np.append(np.frombuffer(row["words"], "<u8"), np.uint64(START))
-        self.tokens = np.frombuffer(row["tokens"], "<i4").astype(np.int64)
+        self.tokens = _unpack(row["tokens"], "<i4").astype(np.int64)
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.before = np.roll(self.tokens, 1)
         self.before[np.cumsum(self.lengths) - self.lengths] = len(self.words) - 1
@@ -98,13 +109,16 @@ class _Block:
 REQUEST = "bucket long, block long, keys binary, values binary"
 
 
-def _requests(block: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Requests for the sums of ``values`` (a row for each key) over all blocks, one for each bucket."""
-    bucket = keys % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).tolist()
-    short = (keys // np.uint64(buckets)).astype("<u8").view(np.uint8).reshape(-1, 8)[order, :_KEY_BYTES]
-    rows = [(b, block, short[i:j].tobytes(), values[order[i:j]].tobytes())
+def _requests(block: int, keys: np.ndarray, values: np.ndarray, bucket_bits: int) -> Iterator[pa.RecordBatch]:
+    """Requests for the sums of ``values`` (a row for each key) over all blocks, one for each bucket.
+
+    The first bits of a key are its bucket, and the next 48 are sent in ascending order.
+    """
+    order = np.argsort(keys, kind="stable")
+    buckets = (keys[order] >> np.uint64(64 - bucket_bits)).astype(np.int64)
+    cuts = np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).tolist()
+    short = (keys[order] << np.uint64(bucket_bits)) >> np.uint64(16)
+    rows = [(b, block, _pack(short[i:j]), _pack(values[order[i:j]].ravel()))
             for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -118,21 +132,21 @@ def _answers(requests: DataFrame, kind: str, columns: int, label: str) -> DataFr
     with each sum from 1 to ``GOOD_TURING`` + 1, of keys with any, and the total.
     """
     def add(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, _KEY_BYTES) for k in group.column("keys")]
-        sizes = [len(p) for p in parts]
-        keys = np.zeros((sum(sizes), 8), np.uint8)
-        keys[:, :_KEY_BYTES] = np.concatenate(parts)
-        values = np.concatenate([np.frombuffer(v.as_py(), kind).reshape(-1, columns) for v in group.column("values")])
-        _, at, which = np.unique(keys.view("<u8")[:, 0], return_index=True, return_inverse=True)
+        parts = [_unpack(k.as_py(), "<u8") for k in group.column("keys")]
+        sizes, keys = [len(p) for p in parts], np.concatenate(parts)
+        values = np.concatenate([_unpack(v.as_py(), kind).reshape(-1, columns) for v in group.column("values")])
+        _, at, which = np.unique(keys, return_index=True, return_inverse=True)
         sums = np.column_stack([np.bincount(which, values[:, c]) for c in range(columns)])
         first = np.zeros(len(keys), np.uint8)
         first[at] = 1
         own = sums[:, 0]
         counts = [float((own == r).sum()) for r in range(1, GOOD_TURING + 2)] + [float((own > 0).sum()), own.sum()]
         cuts, back = np.cumsum(sizes)[:-1], sums.astype(kind)[which]
+        if columns > 1:  # the last column says whose answer is wanted
+            back[values[:, -1] == 0] = 0
         return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
-                         "sums": [s.tobytes() for s in np.split(back, cuts)],
-                         "first": [f.tobytes() for f in np.split(first, cuts)],
+                         "sums": [_pack(s.ravel()) for s in np.split(back, cuts)],
+                         "first": [_pack(f) for f in np.split(first, cuts)],
                          "counts": pa.array([counts] + [None] * (len(sizes) - 1), pa.list_(pa.float64()))})
 
     return _store(requests.groupBy("bucket").applyInArrow(
@@ -144,13 +158,17 @@ def _by_block(answers: DataFrame, name: str) -> DataFrame:
     return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "sums", "first"))).alias(name))
 
 
-def _read(answers: list[dict], keys: np.ndarray, buckets: int, kind: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sums and first marks for ``keys``, in their own order."""
-    order = np.argsort(keys % np.uint64(buckets), kind="stable")
-    sums, first = np.empty((len(keys), columns)), np.empty(len(keys), bool)
-    sums[order] = np.frombuffer(b"".join(a["sums"] for a in answers), kind).reshape(-1, columns)
-    first[order] = np.frombuffer(b"".join(a["first"] for a in answers), bool)
-    return sums, first
+def _read(answers: list[dict], kind: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sums and first marks of a block's keys, in ascending order of the keys."""
+    return (np.concatenate([_unpack(a["sums"], kind) for a in answers]).reshape(-1, columns).astype(np.float64),
+            np.concatenate([_unpack(a["first"], "u1") for a in answers]).astype(bool))
+
+
+def _in_order_of(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``values``, which stand in ascending order of ``keys``, in the order of ``keys`` itself."""
+    out = np.empty_like(values)
+    out[np.argsort(keys, kind="stable")] = values
+    return out
 
 
 def _counts_of_counts(answers: DataFrame) -> list[float]:
@@ -190,13 +208,13 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
     """
     blocks = _blocks(docs, held_out, block_chars)
     total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
-    buckets = total // bucket_tokens + 1
+    bucket_bits = max(1, (total // bucket_tokens).bit_length())
 
     def ask_words(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 block = _Block(row)
-                yield from _requests(row["block"], block.words, block.word_counts().astype("<i8")[:, None], buckets)
+                yield from _requests(row["block"], block.words, block.word_counts().astype("<i8")[:, None], bucket_bits)
 
     def ask_pairs(batches):
         for batch in batches:
@@ -204,7 +222,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
                 block = _Block(row)
                 before, word, which = block.pairs()
                 yield from _requests(row["block"], block.pair_keys(before, word),
-                                     np.bincount(which, block.trained).astype("<i4")[:, None], buckets)
+                                     np.bincount(which, block.trained).astype("<i4")[:, None], bucket_bits)
 
     words = _answers(blocks.mapInArrow(ask_words, REQUEST), "<i8", 1, "word-counts")
     pairs = _answers(blocks.mapInArrow(ask_pairs, REQUEST), "<i4", 1, "pair-counts")
@@ -215,13 +233,15 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
         """Sums for each text as far as this block knows them, and what each context still needs."""
         row = group.to_pylist()[0]
         block = _Block(row)
-        count = _read(row["w"], block.words, buckets, "<i8", 1)[0][:, 0]
+        count = _in_order_of(block.words, _read(row["w"], "<i8", 1)[0][:, 0])
         own = _discounted(count, word_left) / (trained + 1)
         unseen = row["unseen"]
         own = np.where(count > 0, own, unseen)
         before, word, which = block.pairs()
-        sums, first = _read(row["p"], block.pair_keys(before, word), buckets, "<i4", 1)
-        seen, kept = sums[:, 0] > 0, _discounted(sums[:, 0], pair_left)
+        sums, first = _read(row["p"], "<i4", 1)
+        keys = block.pair_keys(before, word)
+        sums, first = _in_order_of(keys, sums[:, 0]), _in_order_of(keys, first)
+        seen, kept = sums > 0, _discounted(sums, pair_left)
         context = count.copy()
         context[-1] = count[0]  # as many texts begin as end
         with np.errstate(divide="ignore"):
@@ -229,17 +249,20 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
         n = len(block.lengths)
         base = np.log10((count + 0.5) / (trained + 0.5 * (distinct + 1)))
         mine = (first & seen).astype(np.float64)
-        needs = np.column_stack([np.bincount(before, mine * kept, len(count)),
-                                 np.bincount(before, mine * own[word], len(count))])
         backed = np.flatnonzero(~seen[which])
+        wanted, asked = np.unique(block.before[backed], return_inverse=True)
+        needs = np.column_stack([np.bincount(before, mine * kept, len(count)),
+                                 np.bincount(before, mine * own[word], len(count)),
+                                 np.isin(np.arange(len(count)), wanted)])
+        place = _in_order_of(block.words, np.arange(len(count)))
         return pa.table({
             "block": [row["block"]], "ids": pa.array([block.ids], pa.list_(pa.int64())), "held": [block.held.tolist()],
             "lengths": [block.lengths.tolist()], "known": [np.bincount(block.doc, count[block.tokens] > 0, n).tolist()],
             "base": [np.bincount(block.doc, base[block.tokens], n).tolist()],
             "score": [np.bincount(block.doc, direct[which], n).tolist()],
-            "texts": [block.doc[backed].astype("<i4").tobytes()],
-            "contexts": [block.before[backed].astype("<i4").tobytes()], "words": [block.words.tobytes()],
-            "seen": [context.astype("<f8").tobytes()], "needs": [needs.astype("<f8").tobytes()]})
+            "texts": [_pack(block.doc[backed].astype("<i4"))], "asked": [_pack(asked.astype("<i4"))],
+            "places": [_pack(place[wanted])], "seen": [_pack(context[wanted])],
+            "words": [block.words.tobytes()], "needs": [_pack(needs.ravel())]})
 
     # The probability that the word discounts leave for a word never seen.
     seen_mass = trained - sum(r * n * (1 - word_left[r]) for r, n in enumerate(word_counts, 1))
@@ -248,31 +271,29 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
         blocks.join(_by_block(words, "w"), "block").join(_by_block(pairs, "p"), "block")
         .withColumn("unseen", F.lit(float(unseen_word))).groupBy("block").applyInArrow(
             look_up, "block long, ids array<long>, held array<boolean>, lengths array<long>, known array<double>, "
-                     "base array<double>, score array<double>, texts binary, contexts binary, words binary, "
-                     "seen binary, needs binary"), "looked-up")
+                     "base array<double>, score array<double>, texts binary, asked binary, places binary, "
+                     "seen binary, words binary, needs binary"), "looked-up")
 
     def ask_contexts(batches):
         for batch in batches:
             for number, keys, needs in zip(*(c.to_pylist() for c in batch.columns)):
-                yield from _requests(number, np.frombuffer(keys, "<u8"),
-                                     np.frombuffer(needs, "<f8").reshape(-1, 2), buckets)
+                yield from _requests(number, np.frombuffer(keys, "<u8"), _unpack(needs, "<f8").reshape(-1, 3), bucket_bits)
 
-    contexts = _answers(looked_up.select("block", "words", "needs").mapInArrow(ask_contexts, REQUEST), "<f8", 2,
+    contexts = _answers(looked_up.select("block", "words", "needs").mapInArrow(ask_contexts, REQUEST), "<f8", 3,
                         "backoff-weights")
 
     def finish(group: pa.Table) -> pa.Table:
         row = group.to_pylist()[0]
-        sums = _read(row["c"], np.frombuffer(row["words"], "<u8"), buckets, "<f8", 2)[0]
-        seen = np.frombuffer(row["seen"], "<f8")
-        weight = np.log10((1 - sums[:, 0] / (seen + 1)) / (1 - sums[:, 1]))
-        texts, before = np.frombuffer(row["texts"], "<i4"), np.frombuffer(row["contexts"], "<i4")
+        sums = _read(row["c"], "<f8", 3)[0][_unpack(row["places"], "<i8")]
+        weight = np.log10((1 - sums[:, 0] / (_unpack(row["seen"], "<f8") + 1)) / (1 - sums[:, 1]))
+        texts, asked = _unpack(row["texts"], "<i4"), _unpack(row["asked"], "<i4")
         n = len(row["ids"])
         return pa.table({
             "doc_id": pa.array(row["ids"], pa.int64()), "held_out": row["held"], "n_tokens": row["lengths"],
             "n_known": pa.array(np.array(row["known"]).astype(np.int64)),
             "train_tokens": pa.array(np.full(n, int(trained))), "base_score": row["base"],
-            "score": np.array(row["score"]) + np.bincount(texts, weight[before], n)})
+            "score": np.array(row["score"]) + np.bincount(texts, weight[asked], n)})
 
-    return looked_up.drop("needs").join(_by_block(contexts, "c"), "block").groupBy("block").applyInArrow(
+    return looked_up.drop("words", "needs").join(_by_block(contexts, "c"), "block").groupBy("block").applyInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                 "score double")
