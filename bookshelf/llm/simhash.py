@@ -154,19 +154,20 @@ def fingerprint_links(prints: DataFrame, max_bits: int, shard_rows: int = 2_048)
 
 
 def duplicate_groups(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``prints`` (doc_id, fingerprint and any others) with ``component_id``.
+    """``prints`` (doc_id, fingerprint and any others) with ``group`` and ``component_id``.
 
-    That is the smallest doc_id among all documents reachable over fingerprints at most
-    ``max_bits`` bits apart, and null if none of them has one. ``prints`` is read several times, so
+    A group is all documents reachable over fingerprints at most ``max_bits`` bits apart, named by
+    one of these. ``component_id`` is its smallest doc_id, null if none of its documents has one;
+    groups can share it if documents share an id. ``prints`` is read several times, so
     it should be a stored table. Repeated rows keep their place; an empty table stays empty.
     """
     lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_lowest"))
     groups = connected_components(fingerprint_links(lowest.select("fingerprint"), max_bits)) \
         .withColumnRenamed("node", "fingerprint")
     roots = lowest.join(groups, "fingerprint", "left") \
-        .withColumn("_root", F.coalesce("component", "fingerprint"))
-    smallest = roots.groupBy("_root").agg(F.min("_lowest").alias("component_id"))
-    return prints.join(roots.join(smallest, "_root").select("fingerprint", "component_id"), "fingerprint")
+        .withColumn("group", F.coalesce("component", "fingerprint"))
+    smallest = roots.groupBy("group").agg(F.min("_lowest").alias("component_id"))
+    return prints.join(roots.join(smallest, "group").select("fingerprint", "group", "component_id"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, path: str, shingle_words: int, max_bits: int) -> DataFrame:
@@ -181,6 +182,6 @@ def drop_near_duplicates(docs: DataFrame, path: str, shingle_words: int, max_bit
                 fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
     grouped = duplicate_groups(stored.select("doc_id", "row", "fingerprint"), max_bits)
-    kept = grouped.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(
+    kept = grouped.groupBy("group").agg(
         F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
     return stored.join(kept.select("row"), "row", "left_semi").select("doc.*")
