@@ -146,3 +146,16 @@ def join_sequences(placed: DataFrame) -> DataFrame:
     return placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("_parts")).select(
         "sequence_id", "length", F.col("_parts.doc_id").alias("doc_ids"),
         F.aggregate("_parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))
+
+
+def pack_documents(docs: DataFrame, path: str, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+    """Cut every whole text of ``docs`` and pack it; one row per sequence, as ``join_sequences`` gives.
+
+    The pieces are stored in ``path``, a new shared folder. The packing is found from their lengths
+    alone, and their ids move only to be joined to it and put together.
+    """
+    cut_documents(docs, tokenizer, end_id, capacity).withColumn("row", F.monotonically_increasing_id()) \
+        .write.option("compression", "zstd").parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
+    places = pack_pieces(pieces.select("row", "length"), capacity, ["row"]).drop("length")
+    return join_sequences(pieces.select("row", "doc_id", "length", "ids").join(places, "row"))

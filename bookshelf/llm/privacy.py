@@ -92,7 +92,8 @@ def find_identifiers(docs: DataFrame, keep: Column, near: int = 40) -> DataFrame
                     F.least(m["start"], F.lit(near))).alias("before"),
         F.substring(F.col("text"), m["end"] + 1, F.lit(near)).alias("after")))
     path = new_work_dir(docs.sparkSession, "identifiers")
-    found.select(F.monotonically_increasing_id().alias("row"), "kept", spans.alias("spans")).write.parquet(path)
+    found.select(F.monotonically_increasing_id().alias("row"), "kept", spans.alias("spans")) \
+        .write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

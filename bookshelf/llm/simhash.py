@@ -179,7 +179,8 @@ def drop_near_duplicates(docs: DataFrame, path: str, shingle_words: int, max_bit
     """
     docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("doc_id"),
                 F.monotonically_increasing_id().alias("row"),
-                fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).write.parquet(path)
+                fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")) \
+        .write.option("compression", "zstd").parquet(path)
     stored = docs.sparkSession.read.parquet(path)
     grouped = duplicate_groups(stored.select("doc_id", "row", "fingerprint"), max_bits)
     kept = grouped.groupBy("group").agg(

@@ -37,11 +37,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token sequences of at most 2048 ids: sequence_id, length, doc_ids and ids."""
-    path = new_work_dir(spark, "pieces")
-    packing.cut_documents(docs, tokenizer_file(), end_id=0, capacity=2048) \
-        .withColumn("checksum", F.crc32("ids")).write.parquet(path)
-    placed = packing.pack_pieces(spark.read.parquet(path), 2048, ["doc_id", "piece", "checksum"])
-    return packing.join_sequences(placed)
+    return packing.pack_documents(docs, new_work_dir(spark, "pieces"), tokenizer_file(), end_id=0, capacity=2048)
 
 
 STAGES = [

@@ -52,7 +52,7 @@ def test_sequences_are_full_and_lose_nothing(spark, odd_docs, no_docs, tokenizer
             parts.sort()
             assert [o for o, _ in parts] == np.cumsum([0] + [n for _, n in parts])[:-1].tolist()
             assert sum(n for _, n in parts) <= 64
-        joined = packing.join_sequences(packing.pack_pieces(pieces, 64, ["doc_id", "piece", "ids"])).collect()
+        joined = packing.pack_documents(docs, str(tmp_path / f"{name}-packed"), tokenizer, 0, 64).collect()
         assert sum(len(r.ids) for r in joined) == 4 * sum(r.length for r in placed)
 
 
