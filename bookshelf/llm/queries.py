@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from bookshelf.session import new_work_dir
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    # Local Python workers find this package where the driver found it; a cluster has it installed.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
