@@ -78,31 +78,38 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-3
     return w
 
 
+def _draw(rows: DataFrame, n: int) -> DataFrame:
+    """The distinct rows with the ``n`` lowest values of ``_hash``; of all others only the hash is moved."""
+    last = rows.select("_hash").distinct().orderBy("_hash").limit(n).agg(F.max("_hash")).first()[0]
+    return rows.where(F.col("_hash") <= F.lit(last)).distinct()
+
+
 def fit_classifier(labelled: DataFrame, passages: int = 3_000, passage_chars: int = 2_000,
                    dictionary_bytes: int = 112_640, fitted_texts: int = 20_000,
                    level: int = 3) -> CompressionClassifier:
     """Fit on ``labelled`` (text, label 0 or 1); rows with a null in either are left out.
 
-    Equal texts count once. Half of them, by a hash, give the dictionaries: at most
-    ``passages`` passages of ``passage_chars`` characters for each label, drawn by hash from
-    anywhere in the texts. At most ``fitted_texts`` whole texts of the other half fit the
+    Equal texts and equal passages count once. Half of the texts, by a hash, give the
+    dictionaries: at most ``passages`` passages of ``passage_chars`` characters for each label,
+    drawn by hash from anywhere in the texts. At most ``fitted_texts`` whole texts of the other half fit the
     curve. These bounds limit the sample for fitting alone; every text can be scored. A label
     without enough text for a dictionary gets a plain one made of that text, and without any
     labelled rows every score is 0.5.
     """
-    texts = labelled.select("text", F.col("label").cast("int").alias("label")).dropna().distinct() \
+    texts = labelled.select("text", F.col("label").cast("int").alias("label")).dropna() \
         .withColumn("_hash", F.xxhash64("text"))
     dictionaries = []
     for label in (1, 0):
         pieces = texts.where((F.col("label") == label) & (F.col("_hash") % 2 == 0)) \
-            .select(F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{passage_chars}}}"), F.lit(0))).alias("p"))
-        sample = [r.p.encode() for r in pieces.orderBy(F.xxhash64("p"), "p").limit(passages).collect()]
+            .select(F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{passage_chars}}}"), F.lit(0))).alias("p")) \
+            .withColumn("_hash", F.xxhash64("p"))
+        sample = [r.p.encode() for r in _draw(pieces, passages).orderBy("_hash", "p").collect()]
         try:
             dictionaries.append(zstandard.train_dictionary(dictionary_bytes, sample).as_bytes())
         except zstandard.ZstdError:  # too little text
             dictionaries.append(b"".join(sample)[:dictionary_bytes])
     good, bad = dictionaries
-    rows = _with_features(texts.where(F.col("_hash") % 2 != 0).orderBy("_hash").limit(fitted_texts), good, bad, level)
+    rows = _with_features(_draw(texts.where(F.col("_hash") % 2 != 0), fitted_texts), good, bad, level)
     rows = np.array(rows.collect(), float).reshape(-1, 1 + len(_FEATURES))
     if not len(rows):
         return CompressionClassifier(good, bad, (0.0,) * 4, (1.0,) * 4, (0.0,) * 5, level)
