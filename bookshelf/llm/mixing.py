@@ -10,10 +10,13 @@ source's budget is used up.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookshelf.session import new_work_dir
+
 BLOCKS = 1_024  # of each source
 
 
@@ -53,19 +56,30 @@ def find_exponent(sources: DataFrame, target_entropy: float, max_repeats: float,
     return high
 
 
-def mix_sources(docs: DataFrame, tokens: Column, target_entropy: float, max_repeats: float, seed: int = 0) -> DataFrame:
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared work folder and read again, so that Spark knows its size."""
+    path = new_work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entropy: float, max_repeats: float,
+                seed: int = 0) -> DataFrame:
     """``doc`` (a row of ``docs``), ``epoch`` and ``block``, its block's place in that epoch.
 
     The budget is the smallest that reads every document at least once, so no source loses any,
     and a source's tokens relative to others follow its weight. Documents without a source, or
-    with an empty one, form one source. Repeated rows count as separate documents. ``tokens`` must
-    be positive. An empty table stays empty.
+    with an empty one, form one source. Repeated rows count as separate documents. ``count`` gives
+    the tokens of a text and must be positive. An empty table stays empty.
+
+    Texts are counted once, into a stored table with a row per block. Spark sends the plan made
+    from it to the documents while it is small, so they needn't be shuffled.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(row.alias("doc"), F.coalesce("source", F.lit("")).alias("source"), tokens.alias("tokens"),
+    rows = docs.select(row.alias("doc"), F.coalesce("source", F.lit("")).alias("source"),
                        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("hash")) \
         .withColumn("part", F.pmod("hash", F.lit(BLOCKS)))
-    parts = rows.groupBy("source", "part").agg(F.sum("tokens").alias("tokens"))
+    parts = _stored(rows.groupBy("source", "part").agg(F.sum(count(F.col("doc.text"))).alias("tokens")), "block-sizes")
     sources = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     exponent = find_exponent(sources, target_entropy, max_repeats)
     largest = sources.agg(F.max("tokens")).first()[0] or 1
@@ -76,15 +90,16 @@ def mix_sources(docs: DataFrame, tokens: Column, target_entropy: float, max_repe
     plan = sources.withColumnRenamed("tokens", "all").select(
         "source", whole.cast("int").alias("whole"), (F.greatest(epochs - whole, F.lit(0)) * F.col("all")).alias("rest"))
     order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "whole", "part"), "part")
-    plan = parts.join(plan, "source").withColumn(
-        "left", F.col("rest") - F.sum("tokens").over(order) + F.col("tokens")) \
-        .select("source", "part", "whole", "left", F.col("tokens").alias("size"))
+    plan = _stored(parts.join(plan, "source").withColumn(
+        "left", F.col("rest") - F.sum("tokens").over(order) + F.col("tokens"))
+        .select("source", "part", "whole", "left", F.col("tokens").alias("size")), "block-plan")
 
     dealt = rows.join(plan, ["source", "part"])
     # Only the block in which the budget ends is read document by document.
     ends_here = (F.col("left") > 0) & (F.col("left") < F.col("size"))
     inside = Window.partitionBy("source", "part").orderBy("hash", "tokens").rowsBetween(Window.unboundedPreceding, 0)
-    last = dealt.where(ends_here).withColumn("more", F.sum("tokens").over(inside) <= F.col("left"))
+    last = dealt.where(ends_here).withColumn("tokens", count(F.col("doc.text"))) \
+        .withColumn("more", F.sum("tokens").over(inside) <= F.col("left")).drop("tokens")
     others = dealt.where(~ends_here).withColumn("more", F.col("left") > 0)
     times = F.col("whole") + F.col("more").cast("int")
     return others.unionByName(last).select("doc", "source", "part", F.explode(

@@ -122,7 +122,7 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """The order in which a flatter mix of sources reads all documents, small sources more than once."""
     docs = _table(spark, base, "documents")
-    mixed = mixing.mix_sources(docs, mixing.count_words(F.col("text")), target_entropy=0.95, max_repeats=4.0)
+    mixed = mixing.mix_sources(docs, mixing.count_words, target_entropy=0.95, max_repeats=4.0)
     return mixed.select("doc.doc_id", "doc.source", "epoch", "block")
 
 

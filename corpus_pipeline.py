@@ -31,7 +31,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 def balance_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Read small sources up to twice, for a flatter mix; every document stays."""
-    return mixing.mix_sources(docs, mixing.count_words(F.col("text")), target_entropy=0.95, max_repeats=2.0) \
+    return mixing.mix_sources(docs, mixing.count_words, target_entropy=0.95, max_repeats=2.0) \
         .select("doc.*")
 
 

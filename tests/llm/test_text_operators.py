@@ -81,14 +81,14 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs, tmp_path):
 def test_small_sources_are_repeated_and_nothing_is_lost(spark, odd_docs, no_docs):
     rows = [(i, "one two three", "large" if i % 10 else "small") for i in range(2_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mixed = mixing.mix_sources(docs, mixing.count_words(F.col("text")), 1.0, 2.5)
+    mixed = mixing.mix_sources(docs, mixing.count_words, 1.0, 2.5)
     counts = {r.source: (r.n, r.ids) for r in mixed.groupBy("doc.source").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("doc.doc_id").alias("ids")).collect()}
     assert counts["large"] == (1800, 1800)
     assert counts["small"][1] == 200 and counts["small"][0] == pytest.approx(500, abs=3)
-    odd = mixing.mix_sources(odd_docs, mixing.count_words(F.col("text")), 0.9, 3.0).select("doc.*")
+    odd = mixing.mix_sources(odd_docs, mixing.count_words, 0.9, 3.0).select("doc.*")
     assert odd.columns == odd_docs.columns and odd.select("row").distinct().count() == odd_docs.count()
-    assert mixing.mix_sources(no_docs, mixing.count_words(F.col("text")), 0.9, 3.0).count() == 0
+    assert mixing.mix_sources(no_docs, mixing.count_words, 0.9, 3.0).count() == 0
 
 
 def test_personal_data_and_the_names_beside_it_are_hidden(spark, odd_docs, no_docs):
