@@ -14,20 +14,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookshelf.llm.tokens import ID_BYTES, word_encoder
+from bookshelf.llm.tokens import word_encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_bytes: int = 4) -> DataFrame:
     """Token pieces of every whole text: doc_id, piece (from 0), start, length and ids.
 
     A document's ids end with ``end_id``; a null text counts as empty. Only documents longer
     than ``capacity`` are cut, into pieces of that length after a first one with the rest.
-    ``ids`` is binary: little-endian unsigned 32-bit values. Repeated rows and null ids are
-    kept as they come; other columns are ignored.
+    ``ids`` is binary: little-endian unsigned values of ``id_bytes`` bytes, 4 or 2; an id that
+    doesn't fit is an error. Repeated rows and null ids are kept as they come; other columns are
+    ignored.
     """
     end = np.array([end_id], "<u4").tobytes()
+
+    def narrow(ids: bytes) -> bytes:
+        values = np.frombuffer(ids, "<u4")
+        if values.max() >= 1 << 8 * id_bytes:
+            raise ValueError(f"token id {values.max()} needs more than {id_bytes} bytes")
+        return values.astype(f"<u{id_bytes}").tobytes()
+
     names = ["doc_id", "piece", "start", "length", "ids"]
 
     def cut(batches):
@@ -36,11 +44,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
             texts = (t.as_py() for t in batch.column(1))
             rows, held = [], 0
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_stream(texts)):
-                ids += end
-                n = len(ids) // ID_BYTES
+                ids = ids + end if id_bytes == 4 else narrow(ids + end)
+                n = len(ids) // id_bytes
                 starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                    rows.append((doc_id, piece, a, b - a, ids[a * ID_BYTES:b * ID_BYTES]))
+                    rows.append((doc_id, piece, a, b - a, ids[a * id_bytes:b * id_bytes]))
                 held += n
                 if held >= 1_000_000:
                     yield _batch(rows)
@@ -148,13 +156,15 @@ def join_sequences(placed: DataFrame) -> DataFrame:
         F.aggregate("_parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, path: str, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def pack_documents(docs: DataFrame, path: str, tokenizer: str, end_id: int, capacity: int,
+                   id_bytes: int = 4) -> DataFrame:
     """Cut every whole text of ``docs`` and pack it; one row per sequence, as ``join_sequences`` gives.
 
     The pieces are stored in ``path``, a new shared folder. The packing is found from their lengths
-    alone, and their ids move only to be joined to it and put together.
+    alone, and their ids move only to be joined to it and put together. With ``id_bytes`` 2, for
+    vocabularies of up to 65,536 entries, half as much is moved and written.
     """
-    cut_documents(docs, tokenizer, end_id, capacity).withColumn("row", F.monotonically_increasing_id()) \
+    cut_documents(docs, tokenizer, end_id, capacity, id_bytes).withColumn("row", F.monotonically_increasing_id()) \
         .write.option("compression", "zstd").parquet(path)
     pieces = docs.sparkSession.read.parquet(path)
     places = pack_pieces(pieces.select("row", "length"), capacity, ["row"]).drop("length")

@@ -36,8 +36,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token sequences of at most 2048 ids: sequence_id, length, doc_ids and ids."""
-    return packing.pack_documents(docs, new_work_dir(spark, "pieces"), tokenizer_file(), end_id=0, capacity=2048)
+    """Token sequences of at most 2048 ids: sequence_id, length, doc_ids and ids (16-bit values)."""
+    return packing.pack_documents(docs, new_work_dir(spark, "pieces"), tokenizer_file(), end_id=0, capacity=2048,
+                                  id_bytes=2)
 
 
 STAGES = [

@@ -54,6 +54,9 @@ def test_sequences_are_full_and_lose_nothing(spark, odd_docs, no_docs, tokenizer
             assert sum(n for _, n in parts) <= 64
         joined = packing.pack_documents(docs, str(tmp_path / f"{name}-packed"), tokenizer, 0, 64).collect()
         assert sum(len(r.ids) for r in joined) == 4 * sum(r.length for r in placed)
+        short = packing.pack_documents(docs, str(tmp_path / f"{name}-short"), tokenizer, 0, 64, id_bytes=2).collect()
+        assert sorted(np.frombuffer(r.ids, "<u2").tolist() for r in short) \
+            == sorted(np.frombuffer(r.ids, "<u4").tolist() for r in joined)
 
 
 def test_two_pieces_replace_the_smallest_if_they_fit_better():
