@@ -59,4 +59,4 @@ def utc_hour(ts: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """Null, empty or only white space."""
-    return col.isNull() | (F.regexp_replace(col, r"(?U)\s", "") == "")
+    return col.isNull() | ~col.rlike(r"(?U)\S")

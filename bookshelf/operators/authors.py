@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bookshelf.functions.answers import author_summary, known_work
 from bookshelf.functions.text import normal_form, utc_day
+from bookshelf.operators.listing import review_scores
 from bookshelf.operators.ordering import top_k
 from bookshelf.operators.requests import distinct_requests
 
@@ -124,6 +125,31 @@ def books_with_author_info(books: DataFrame, work_responses: DataFrame, summary_
                            F.col("summary").alias("author_summary"), "status")
 
 
+def author_pages(books: DataFrame, reviews: DataFrame, work_responses: DataFrame,
+                 summary_responses: DataFrame) -> DataFrame:
+    """One page per author: known work, summary, and the author's books with their mean scores.
+
+    Spellings with the same normal form are one author. The page is headed by the most common
+    spelling, and answered by the most common one that has an answer; ties go by code point.
+    """
+    spellings = books.where(F.col("author").isNotNull()).groupBy("author").agg(F.count(F.lit(1)).alias("_n"))
+    answered = answer_for(spellings, author_answers(work_responses, summary_responses), name_col="author") \
+        .withColumn("norm_author", normal_form(F.col("author"))).where(F.col("norm_author") != "")
+    place = F.struct(-F.col("_n"), F.col("author"))
+    heads = answered.groupBy("norm_author").agg(
+        F.min_by("author", place).alias("author"),
+        F.min_by(F.struct("known_work", "summary"), F.when(F.col("status") == OK, place)).alias("_answer"))
+
+    scored = books.select("book_id", "title", "genre", normal_form(F.col("author")).alias("norm_author")) \
+        .where(F.col("norm_author") != "").join(review_scores(reviews), "book_id", "left")
+    shelves = scored.groupBy("norm_author").agg(
+        F.array_sort(F.collect_list(F.struct("book_id", "title", "genre", "average_score"))).alias("books"),
+        F.coalesce(F.sum("review_count"), F.lit(0)).alias("review_count"),
+        F.try_divide(F.sum("score_sum"), F.sum("scored_count")).alias("average_score"))
+    return heads.join(shelves, "norm_author").select(
+        "norm_author", "author", "_answer.known_work", "_answer.summary", "books", "review_count", "average_score")
+
+
 def author_lookup_outcomes_daily(author_lookups: DataFrame, work_responses: DataFrame,
                                  summary_responses: DataFrame) -> DataFrame:
     """Per UTC day and answer status: the number of distinct lookups."""

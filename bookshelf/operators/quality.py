@@ -6,7 +6,7 @@ collapsed, trimmed), computed once per row before any grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookshelf.functions.text import is_blank, normal_form, normal_form_of
@@ -39,6 +39,43 @@ def duplicate_books(books: DataFrame) -> DataFrame:
     ).where(F.col("book_count") >= 2)
 
 
+def merged_book_ids(books: DataFrame) -> DataFrame:
+    """(book_id, merged_into) for every book that repeats the title and author of a lower id."""
+    normed = normalized_titles(books)
+    first = normed.groupBy("norm_title", "norm_author").agg(
+        F.min("book_id").alias("merged_into"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return normed.join(first, ["norm_title", "norm_author"]).where(F.col("book_id") != F.col("merged_into")) \
+        .select("book_id", "merged_into")
+
+
+def _moved(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with ``kept``, the id that stands for their ``book_id`` after the merge."""
+    return rows.join(merged, "book_id", "left").withColumn("kept", F.coalesce("merged_into", "book_id"))
+
+
+def merge_books(books: DataFrame, merged: DataFrame) -> DataFrame:
+    """One row per group of repeated books, with ``merged_count``, the books in it.
+
+    The lowest id stays with its own values; a blank summary or genre is filled from the next
+    book of the group that has one.
+    """
+    def own(column: str) -> Column:
+        return F.min_by(column, "book_id")
+
+    def filled(column: str) -> Column:
+        value = F.when(~is_blank(F.col(column)), F.col(column))
+        return F.coalesce(F.min_by(value, F.when(value.isNotNull(), F.col("book_id"))), own(column)).alias(column)
+
+    return _moved(books, merged).groupBy("kept").agg(
+        own("title").alias("title"), own("author").alias("author"), filled("summary"), filled("genre"),
+        F.count(F.lit(1)).alias("merged_count")).withColumnRenamed("kept", "book_id")
+
+
+def move_reviews(reviews: DataFrame, merged: DataFrame) -> DataFrame:
+    """All reviews, those of merged books under the id that stays."""
+    return _moved(reviews, merged).select(F.col("kept").alias("book_id"), "review_text", "review_score")
+
+
 def duplicate_add_requests(books: DataFrame, book_requests: DataFrame) -> DataFrame:
     """Accepted add requests whose normal title and author match a stored book."""
     accepted = decoded_book_requests(book_requests).where(F.col("status") == OK).select(
@@ -71,13 +108,27 @@ def author_name_variants(author_lookups: DataFrame, books: DataFrame) -> DataFra
         .agg(F.array_sort(F.collect_set("author")).alias("catalogue_authors"))
 
 
+def first_author(books: DataFrame) -> str | None:
+    """The author of the lowest-numbered book that names one."""
+    return books.where(~is_blank(F.col("author"))).agg(F.min_by("author", "book_id")).first()[0]
+
+
+def _books_of(books: DataFrame, name: str | None) -> DataFrame:
+    """Books whose author has the same non-empty normal form as ``name``."""
+    target = normal_form_of(name)
+    return books.where(normal_form(F.col("author")) == F.lit(target)) if target else books.limit(0)
+
+
+def review_listing_by_author(reviews: DataFrame, books: DataFrame, name: str | None) -> DataFrame:
+    """Every stored review of an author's books, however the name is spelled; repeats stay."""
+    matched = _books_of(books, name).select("book_id", F.col("title").alias("book_title"), "author")
+    return reviews.select("book_id", "review_text").join(matched, "book_id") \
+        .select("book_id", "book_title", "author", "review_text")
+
+
 def books_by_author(books: DataFrame, reviews: DataFrame, name: str | None) -> DataFrame:
     """Books whose author matches ``name`` after normalisation, with mean scores."""
-    target = normal_form_of(name) if name is not None else None
-    if not target:
-        matched = books.limit(0)
-    else:
-        matched = books.where(normal_form(F.col("author")) == F.lit(target))
+    matched = _books_of(books, name)
     scores = review_scores(reviews.join(matched.select("book_id"), "book_id", "left_semi")) \
         .select("book_id", "average_score")
     return matched.select("book_id", "title", "author", "genre").join(scores, "book_id", "left")

@@ -13,14 +13,15 @@ request twice however often it runs.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookshelf import schemas
-from bookshelf.operators import authors, changes, listing, replay, requests
-from bookshelf.session import output_folder
-from bookshelf.sources import Tables, archive_requests, read_payloads
+from bookshelf.operators import authors, changes, listing, quality, replay, requests, search
+from bookshelf.session import output_folder, path_exists
+from bookshelf.sources import Tables, archive_requests, read_payloads, read_request_lines
 
 
 class Run:
@@ -194,6 +195,63 @@ def publish_listings(spark: SparkSession, base: str, out: str,
     return run.outputs
 
 
+def merge_duplicate_books(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+    """Merge books entered twice: write who went into whom, the new books and the moved reviews.
+
+    ``merged_books`` tells for each book that stays how many it stands for and how it is reviewed.
+    """
+    run = Run(spark, base, out)
+    t = run.tables
+    run.step("merged_into", lambda: quality.merged_book_ids(t["books"]))
+    merged = run.read("merged_into", "book_id bigint, merged_into bigint")
+    run.step("reviews", lambda: quality.move_reviews(t["reviews"], merged))
+    scores = listing.review_scores(run.read("reviews", schemas.REVIEWS)) \
+        .select("book_id", "review_count", "average_score")
+    run.step("merged_books", lambda: quality.merge_books(t["books"], merged).join(scores, "book_id", "left")
+             .fillna(0, ["review_count"]))
+    run.step("books", lambda: run.read("merged_books", schemas.BOOKS))
+    return run.outputs
+
+
+def import_requests(spark: SparkSession, files: str, out: str) -> dict[str, str]:
+    """Append delivered request files to one raw table; set unreadable lines aside as they came.
+
+    ``files`` holds a folder of JSON Lines for each kind of request that has a body. Requests that
+    the raw table holds already are not added again, so files may be delivered twice.
+    """
+    raw, unreadable = [], []
+    for kind in ("book", "review", "patch"):
+        table = schemas.REQUEST_KINDS[kind]
+        read, lines = read_request_lines(spark, f"{files.rstrip('/')}/{table}", schemas.TABLES[table])
+        raw.append(_raw(kind, read))
+        unreadable.append(lines.select(F.lit(table).alias("source"), "line"))
+    out = out.rstrip("/")
+    outputs = {"requests": f"{out}/requests", "unreadable": f"{out}/unreadable"}
+    archive_requests(spark, reduce(DataFrame.unionByName, raw), outputs["requests"])
+    lines = reduce(DataFrame.unionByName, unreadable).distinct()
+    if path_exists(spark, outputs["unreadable"]):
+        lines = lines.join(spark.read.schema(lines.schema).parquet(outputs["unreadable"]), ["source", "line"], "left_anti")
+    lines.write.mode("append").parquet(outputs["unreadable"])
+    return outputs
+
+
+def index_catalogue(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+    """Write the word index of the whole catalogue, from which any search is answered."""
+    run = Run(spark, base, out)
+    run.step("lengths", lambda: search.book_lengths(run.tables["books"]))
+    run.step("words", lambda: search.word_index(run.tables["books"]))
+    return run.outputs
+
+
+def publish_author_pages(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+    """Write one page per catalogue author as JSON lines that keep null fields."""
+    run = Run(spark, base, out)
+    t = run.tables
+    run.step("pages", lambda: authors.author_pages(t["books"], t["reviews"], t["work_responses"],
+                                                   t["summary_responses"]), fmt="json")
+    return run.outputs
+
+
 def answer_authors(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Write author answers as JSON lines, plus the fetch list of names still lacking a capture."""
     run = Run(spark, base, out)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookshelf import schemas, streaming
-from bookshelf.operators import authors, changes, estimates, listing, models, quality, replay, requests
+from bookshelf.operators import authors, changes, estimates, listing, models, quality, replay, requests, search
 from bookshelf.plans import jobs
 from bookshelf.session import new_work_dir
 from bookshelf.sources import Tables, archive_requests
@@ -27,7 +27,12 @@ DEFAULT_BOOK_ID = 7
 LISTING = "book_id bigint, title string, author string, summary string, genre string, average_score double"
 REVIEW_LISTING = "book_id bigint, book_title string, review_text string"
 AUTHOR_ANSWERS = "name string, known_work string, summary string, status string"
-JSON_OUTPUTS = (LISTING, REVIEW_LISTING, AUTHOR_ANSWERS)
+AUTHOR_PAGES = ("norm_author string, author string, known_work string, summary string, books array<struct<"
+                "book_id:bigint,title:string,genre:string,average_score:double>>, review_count bigint, "
+                "average_score double")
+JSON_OUTPUTS = (LISTING, REVIEW_LISTING, AUTHOR_ANSWERS, AUTHOR_PAGES)
+MERGED_BOOKS = ("book_id bigint, title string, author string, summary string, genre string, merged_count bigint, "
+                "review_count bigint, average_score double")
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -330,13 +335,34 @@ def genre_variants(spark, base) -> DataFrame:
 def books_by_author(spark, base, name: str | None = None) -> DataFrame:
     """Books by ``name``; without a name, by the author of the lowest-numbered book that has one."""
     t = _t(spark, base)
-    if name is None:
-        row = t["books"].where(F.col("author").isNotNull() & (F.trim("author") != "")) \
-                        .orderBy("book_id").select("author").first()
-        name = row[0] if row else None
+    name = quality.first_author(t["books"]) if name is None else name
     return quality.books_by_author(t["books"], t["reviews"], name)
 
 
+def review_listing_by_author(spark, base, name: str | None = None) -> DataFrame:
+    """All reviews of the books by ``name``; without a name, as ``books_by_author`` chooses it."""
+    t = _t(spark, base)
+    name = quality.first_author(t["books"]) if name is None else name
+    return quality.review_listing_by_author(t["reviews"], t["books"], name)
+
+
+def duplicate_book_merge_job(spark, base) -> DataFrame:
+    """Merge books entered twice, move their reviews, and return the books that stay."""
+    return _written(spark, base, jobs.merge_duplicate_books, "merged_books", MERGED_BOOKS)
+
+
+def catalogue_search(spark, base, query: str = "dragon kingdom", k: int = 10) -> DataFrame:
+    """Index the words of the catalogue and return the k books that match ``query`` best."""
+    index = jobs.index_catalogue(spark, base, new_work_dir(spark, "word-index"))
+    return search.search(spark, spark.read.schema(search.WORD_INDEX).parquet(index["words"]),
+                         spark.read.schema(search.BOOK_LENGTHS).parquet(index["lengths"]), query, k)
+
+
+def author_pages(spark, base) -> DataFrame:
+    """Write one page per catalogue author as JSON lines and return them."""
+    return _written(spark, base, jobs.publish_author_pages, "pages", AUTHOR_PAGES)
+
+
 # Estimates, samples and models.
 
 def approx_distinct_authors(spark, base) -> DataFrame:

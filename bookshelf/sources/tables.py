@@ -8,7 +8,8 @@ that overwrote one of its own inputs would destroy the data it is reading.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bookshelf import schemas
 from bookshelf.session import path_exists
@@ -24,6 +25,19 @@ def read_payloads(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
+# Microseconds and the zone are written out, so that no time is cut or shifted on the way.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_request_lines(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Requests delivered as JSON Lines, and the lines (``line``) that can't be read, as they came."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable", "timestampFormat": TIME_FORMAT}
+    declared = StructType([*schema.fields, StructField("_unreadable", StringType())])
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.from_json("value", declared, options).alias("r"))
+    readable = F.col("r._unreadable").isNull() & F.col("r.seq").isNotNull() & F.col("r.received_at").isNotNull()
+    return lines.where(readable).select("r.*").drop("_unreadable"), lines.where(~readable).select("line")
+
+
 class Tables:
     """Lazy access to the named tables of one catalogue folder.
 
