@@ -78,6 +78,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-3
     return w
 
 
+def store_labelled_texts(docs: DataFrame, labels: DataFrame, path: str, documents: int = 40_000) -> None:
+    """Store text and label of at most ``documents`` labelled documents, drawn by a hash of their id.
+
+    ``labels`` has doc_id and label; rows with a null are left out. The bound keeps the labels small
+    enough to be sent to the documents, of which no text is shuffled however many there are.
+    """
+    chosen = labels.select("doc_id", "label").dropna().distinct() \
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(documents)
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").write.parquet(path)
+
+
 def _draw(rows: DataFrame, n: int) -> DataFrame:
     """The distinct rows with the ``n`` lowest values of ``_hash``; of all others only the hash is moved."""
     last = rows.select("_hash").distinct().orderBy("_hash").limit(n).agg(F.max("_hash")).first()[0]

@@ -43,10 +43,11 @@ def _fold(doc_id: Column, folds: int) -> Column:
 
 
 def quality_model(spark: SparkSession, base: str) -> quality.CompressionClassifier:
-    """The quality classifier, fitted to the labelled documents outside the held-out fold."""
+    """The quality classifier, fitted to a sample of the labelled documents outside the held-out fold."""
     labels = _table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
-    docs = _table(spark, base, "documents").select("doc_id", "text")
-    return quality.fit_classifier(docs.where(_fold(F.col("doc_id"), 4) != 2).join(labels, "doc_id"))
+    path = new_work_dir(spark, "labelled-texts")
+    quality.store_labelled_texts(_table(spark, base, "documents"), labels.where(_fold(F.col("doc_id"), 4) != 2), path)
+    return quality.fit_classifier(spark.read.parquet(path))
 
 
 def text_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -30,6 +30,16 @@ def test_quality_is_learned_and_held_out_texts_are_judged(spark, odd_docs, no_do
     assert quality.drop_low_quality(no_docs, empty, 0.5).count() == 0
 
 
+def test_labelled_texts_are_a_bounded_sample(spark, odd_docs, tmp_path):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)] + [(1, 1), (None, 1), (2, None)], "doc_id long, label int")
+    every = odd_docs.where("doc_id < 4").select("text", (F.col("doc_id") % 2).cast("int"))
+    for name, documents in (("all", 10), ("some", 1)):
+        quality.store_labelled_texts(odd_docs, labels, str(tmp_path / name), documents)
+    stored = spark.read.parquet(str(tmp_path / "all"))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, every.toDF("text", "label").collect()))
+    assert spark.read.parquet(str(tmp_path / "some")).count() <= stored.count()
+
+
 def test_fingerprints_find_shared_halves():
     rng = np.random.default_rng(2)
     a, b = ("".join(rng.choice(list("abcdefgh "), 20_000)) for _ in range(2))
