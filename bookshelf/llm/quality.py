@@ -53,15 +53,17 @@ def text_features(text: str | None, good: bytes, bad: bytes, level: int) -> tupl
 
 
 def _with_features(texts: DataFrame, good: bytes, bad: bytes, level: int) -> DataFrame:
-    """``texts`` (text, label) as label and features."""
+    """``texts`` (text, label, _hash) as label and features; equal texts count once for each label."""
     def measure(batches):
         for batch in batches:
             rows = [text_features(t.as_py(), good, bad, level) for t in batch.column(0)]
             columns = [pa.array(c, pa.float64()) for c in zip(*rows)] or [pa.array([], pa.float64())] * 4
-            yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["label", *_FEATURES])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns], names=["_hash", "label", *_FEATURES])
 
-    return texts.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
-        measure, "label int, " + ", ".join(f"{c} double" for c in _FEATURES))
+    # Copies are told by their hash after they are measured, so that no text is shuffled.
+    return texts.select("text", "_hash", "label").mapInArrow(
+        measure, "_hash long, label int, " + ", ".join(f"{c} double" for c in _FEATURES)) \
+        .distinct().select("label", *_FEATURES)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-3) -> np.ndarray:
@@ -90,9 +92,9 @@ def store_labelled_texts(docs: DataFrame, labels: DataFrame, path: str, document
 
 
 def _draw(rows: DataFrame, n: int) -> DataFrame:
-    """The distinct rows with the ``n`` lowest values of ``_hash``; of all others only the hash is moved."""
+    """The rows with the ``n`` lowest distinct values of ``_hash``; only hashes are moved to find them."""
     last = rows.select("_hash").distinct().orderBy("_hash").limit(n).agg(F.max("_hash")).first()[0]
-    return rows.where(F.col("_hash") <= F.lit(last)).distinct()
+    return rows.where(F.col("_hash") <= F.lit(last))
 
 
 def fit_classifier(labelled: DataFrame, passages: int = 3_000, passage_chars: int = 2_000,
@@ -114,7 +116,7 @@ def fit_classifier(labelled: DataFrame, passages: int = 3_000, passage_chars: in
         pieces = texts.where((F.col("label") == label) & (F.col("_hash") % 2 == 0)) \
             .select(F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{passage_chars}}}"), F.lit(0))).alias("p")) \
             .withColumn("_hash", F.xxhash64("p"))
-        sample = [r.p.encode() for r in _draw(pieces, passages).orderBy("_hash", "p").collect()]
+        sample = [r.p.encode() for r in _draw(pieces, passages).distinct().orderBy("_hash", "p").collect()]
         try:
             dictionaries.append(zstandard.train_dictionary(dictionary_bytes, sample).as_bytes())
         except zstandard.ZstdError:  # too little text
