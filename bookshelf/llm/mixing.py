@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookshelf.session import new_work_dir
+from bookshelf.llm.stored import stored
 
 BLOCKS = 1_024  # of each source
 
@@ -56,13 +56,6 @@ def find_exponent(sources: DataFrame, target_entropy: float, max_repeats: float,
     return high
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written to the shared work folder and read again, so that Spark knows its size."""
-    path = new_work_dir(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entropy: float, max_repeats: float,
                 seed: int = 0) -> DataFrame:
     """``doc`` (a row of ``docs``), ``epoch`` and ``block``, its block's place in that epoch.
@@ -79,7 +72,7 @@ def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entro
     rows = docs.select(row.alias("doc"), F.coalesce("source", F.lit("")).alias("source"),
                        F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("hash")) \
         .withColumn("part", F.pmod("hash", F.lit(BLOCKS)))
-    parts = _stored(rows.groupBy("source", "part").agg(F.sum(count(F.col("doc.text"))).alias("tokens")), "block-sizes")
+    parts = stored(rows.groupBy("source", "part").agg(F.sum(count(F.col("doc.text"))).alias("tokens")), "block-sizes")
     sources = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     exponent = find_exponent(sources, target_entropy, max_repeats)
     largest = sources.agg(F.max("tokens")).first()[0] or 1
@@ -90,7 +83,7 @@ def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entro
     plan = sources.withColumnRenamed("tokens", "all").select(
         "source", whole.cast("int").alias("whole"), (F.greatest(epochs - whole, F.lit(0)) * F.col("all")).alias("rest"))
     order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "whole", "part"), "part")
-    plan = _stored(parts.join(plan, "source").withColumn(
+    plan = stored(parts.join(plan, "source").withColumn(
         "left", F.col("rest") - F.sum("tokens").over(order) + F.col("tokens"))
         .select("source", "part", "whole", "left", F.col("tokens").alias("size")), "block-plan")
 

@@ -3,20 +3,23 @@
 Lengths are whole numbers up to the sequence length, so a packing of all pieces is
 described by how often each *pattern* of lengths is used. The plan is made from the number
 of pieces of each length alone, a table that never outgrows the sequence length, and says
-which pieces of a length go where. Spark numbers the pieces of each length and joins them
-to the plan. The result is the packing of the whole table, however it is partitioned.
+which pieces of a length go where. Each task numbers the pieces of a length that it cuts, and
+Spark joins them to the plan by that number and the pieces of the tasks before. The result is
+the packing of the whole table, however it is partitioned.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookshelf.llm.stored import stored
 from bookshelf.llm.tokens import word_encoder
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, part int, number long"
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_bytes: int = 4) -> DataFrame:
@@ -25,7 +28,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, i
     A document's ids end with ``end_id``; a null text counts as empty. Only documents longer
     than ``capacity`` are cut, into pieces of that length after a first one with the rest.
     ``ids`` is binary: little-endian unsigned values of ``id_bytes`` bytes, 4 or 2; an id that
-    doesn't fit is an error. Repeated rows and null ids are kept as they come; other columns are
+    doesn't fit is an error. ``part`` is the task that cut the piece, and ``number`` counts its pieces
+    of that length from 0. Repeated rows and null ids are kept as they come; other columns are
     ignored.
     """
     end = np.array([end_id], "<u4").tobytes()
@@ -36,10 +40,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, i
             raise ValueError(f"token id {values.max()} needs more than {id_bytes} bytes")
         return values.astype(f"<u{id_bytes}").tobytes()
 
-    names = ["doc_id", "piece", "start", "length", "ids"]
+    names = ["doc_id", "piece", "start", "length", "ids", "part", "number"]
 
     def cut(batches):
-        encoder = word_encoder(tokenizer)
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
+        cut_so_far = [0] * (capacity + 1)
         for batch in batches:
             texts = (t.as_py() for t in batch.column(1))
             rows, held = [], 0
@@ -48,7 +53,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, i
                 n = len(ids) // id_bytes
                 starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                    rows.append((doc_id, piece, a, b - a, ids[a * id_bytes:b * id_bytes]))
+                    rows.append((doc_id, piece, a, b - a, ids[a * id_bytes:b * id_bytes], part, cut_so_far[b - a]))
+                    cut_so_far[b - a] += 1
                 held += n
                 if held >= 1_000_000:
                     yield _batch(rows)
@@ -57,7 +63,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, i
                 yield _batch(rows)
 
     def _batch(rows):
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
@@ -113,27 +119,17 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> tuple[list[tuple],
     return slots, sequence
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, packed into sequences of at most ``capacity``.
-
-    ``pieces`` is read several times, so it should be a stored table. It needs a column
-    ``length`` from 1 to ``capacity``; ``order`` names columns that tell its rows apart. Rows
-    equal in all of them may swap places, which changes nothing. An empty table stays empty.
-    """
+def _place(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """What ``pack_pieces`` gives, in two tables: pieces that share sequences, and those that fill one."""
     spark = pieces.sparkSession
-    full = pieces.where(F.col("length") == capacity)
-    # Numbers within a length are counted per bucket, so that no task holds a common length.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = pieces.where(F.col("length") < capacity).withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    counts = part.groupBy("length", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    full, short = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
+    counts = stored(short.groupBy("length", "part").agg(F.count(F.lit(1)).alias("_n")), "piece-counts")
     lengths = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     slots, sequences = plan_sequences(lengths, capacity)
 
-    before = counts.select("length", "_bucket", (
-        F.sum("_n").over(Window.partitionBy("length").orderBy("_bucket")) - F.col("_n")).alias("_before"))
-    numbered = part.repartition("_bucket") \
-        .withColumn("_no", F.row_number().over(Window.partitionBy("_bucket", "length").orderBy(*order)) - 1) \
-        .join(before, ["length", "_bucket"]).withColumn("_no", F.col("_no") + F.col("_before"))
+    before = stored(counts.select("length", "part", (
+        F.sum("_n").over(Window.partitionBy("length").orderBy("part")) - F.col("_n")).alias("_before")), "pieces-before")
+    numbered = short.join(before, ["length", "part"]).withColumn("_no", F.col("number") + F.col("_before"))
     plan = spark.createDataFrame(
         slots, "_length long, _from long, _to long, _sequence long, _each long, _offset long")
     own = F.col("_no") - F.col("_from")
@@ -144,28 +140,34 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame
         .withColumn("offset", F.col("_offset") + own % F.col("_each") * F.col("length"))
     alone = full.withColumn("sequence_id", F.monotonically_increasing_id() + sequences) \
         .withColumn("offset", F.lit(0).cast("long"))
-    columns = [*pieces.columns, "sequence_id", "offset"]
-    return placed.select(*columns).unionByName(alone.select(*columns))
+    columns = [*(c for c in pieces.columns if c not in ("part", "number")), "sequence_id", "offset"]
+    return placed.select(*columns), alone.select(*columns)
 
 
-def join_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ids end to end, its length, and the documents in it in order."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("_parts")).select(
-        "sequence_id", "length", F.col("_parts.doc_id").alias("doc_ids"),
-        F.aggregate("_parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, packed into sequences of at most ``capacity``.
+
+    ``pieces`` is read several times, so it must be a stored table. It needs a column ``length``
+    from 1 to ``capacity``, and ``part`` and ``number`` as ``cut_documents`` gives them, which are left
+    out of the result. An empty table stays empty.
+    """
+    placed, alone = _place(pieces, capacity)
+    return placed.unionByName(alone)
 
 
 def pack_documents(docs: DataFrame, path: str, tokenizer: str, end_id: int, capacity: int,
                    id_bytes: int = 4) -> DataFrame:
-    """Cut every whole text of ``docs`` and pack it; one row per sequence, as ``join_sequences`` gives.
+    """Cut every whole text of ``docs`` and pack it: sequence_id, length, doc_ids in order, and ids end to end.
 
     The pieces are stored in ``path``, a new shared folder. The packing is found from their lengths
-    alone, and their ids move only to be joined to it and put together. With ``id_bytes`` 2, for
-    vocabularies of up to 65,536 entries, half as much is moved and written.
+    alone, and ids move only to be put together, which a piece that fills a sequence needn't. With ``id_bytes`` 2, for vocabularies of up to
+    65,536 entries, half as much is moved and written.
     """
-    cut_documents(docs, tokenizer, end_id, capacity, id_bytes).withColumn("row", F.monotonically_increasing_id()) \
+    cut_documents(docs, tokenizer, end_id, capacity, id_bytes).drop("piece", "start") \
         .write.option("compression", "zstd").parquet(path)
-    pieces = docs.sparkSession.read.parquet(path)
-    places = pack_pieces(pieces.select("row", "length"), capacity, ["row"]).drop("length")
-    return join_sequences(pieces.select("row", "doc_id", "length", "ids").join(places, "row"))
+    placed, alone = _place(docs.sparkSession.read.parquet(path), capacity)
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("_parts")).select(
+        "sequence_id", "length", F.col("_parts.doc_id").alias("doc_ids"),
+        F.aggregate("_parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))
+    return joined.unionByName(alone.select("sequence_id", "length", F.array("doc_id").alias("doc_ids"), "ids"))

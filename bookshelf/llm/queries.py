@@ -33,8 +33,8 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens and list where each piece lies."""
     path = new_work_dir(spark, "pieces")
     packing.cut_documents(_table(spark, base, "documents"), tokenizer_file(), end_id=0, capacity=2048) \
-        .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(path)
-    return packing.pack_pieces(spark.read.parquet(path), 2048, ["doc_id", "piece", "ids_crc32"])
+        .withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(path)
+    return packing.pack_pieces(spark.read.parquet(path), 2048)
 
 
 def _fold(doc_id: Column, folds: int) -> Column:

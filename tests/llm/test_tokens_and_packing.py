@@ -42,7 +42,7 @@ def test_sequences_are_full_and_lose_nothing(spark, odd_docs, no_docs, tokenizer
     for name, docs in (("a", odd_docs), ("b", no_docs)):
         packing.cut_documents(docs, tokenizer, end_id=0, capacity=64).write.parquet(str(tmp_path / name))
         pieces = spark.read.parquet(str(tmp_path / name))
-        placed = packing.pack_pieces(pieces, 64, ["doc_id", "piece", "ids"]).collect()
+        placed = packing.pack_pieces(pieces, 64).collect()
         assert len(placed) == pieces.count()
         sequences = {}
         for row in placed:
