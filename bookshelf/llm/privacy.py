@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookshelf.llm.stored import stored
 from bookshelf.session import new_work_dir
 
 TERM = "term"
@@ -127,8 +128,8 @@ def revealing_terms(found: DataFrame, docs: DataFrame, max_bits: float = 1.0, mi
     # p(e | t): the share of the term's places that are near the identifier.
     left = -F.log2(F.least(F.col("together") / F.col("all"), F.lit(1.0)))
     revealing = joint.join(totals, "term").where(left <= max_bits).select("entity", "term")
-    return places.join(revealing, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(
-        F.struct("start", "end"))).alias("terms"))
+    return stored(places.join(revealing, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(
+        F.struct("start", "end"))).alias("terms")), "revealing-terms")
 
 
 def all_spans(found: DataFrame, terms: DataFrame) -> DataFrame:

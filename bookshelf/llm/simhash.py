@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookshelf.llm.stored import stored
 from bookshelf.operators.components import connected_components
 
 BITS = 64
@@ -181,8 +182,8 @@ def drop_near_duplicates(docs: DataFrame, path: str, shingle_words: int, max_bit
                 F.monotonically_increasing_id().alias("row"),
                 fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")) \
         .write.option("compression", "zstd").parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
-    grouped = duplicate_groups(stored.select("doc_id", "row", "fingerprint"), max_bits)
+    printed = docs.sparkSession.read.parquet(path)
+    grouped = duplicate_groups(printed.select("doc_id", "row", "fingerprint"), max_bits)
     kept = grouped.groupBy("group").agg(
         F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
-    return stored.join(kept.select("row"), "row", "left_semi").select("doc.*")
+    return printed.join(stored(kept.select("row"), "kept-rows"), "row", "left_semi").select("doc.*")
