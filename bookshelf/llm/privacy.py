@@ -4,7 +4,8 @@ Direct identifiers (mail and network addresses, card and phone numbers) are foun
 A word can reveal one without having that form, as a name does that stands beside the same
 mail address again and again. How much a term t tells of an identifier e is their pointwise
 mutual information, the information content of e less what is left of it once t is known:
-``-log2 p(e | t)``. A term that leaves at most ``max_bits`` is generalised like an identifier.
+``-log2 p(e | t)``. A term that leaves at most ``max_bits`` is generalised like an identifier,
+wherever it stands: a name left readable in another text would still lead to the address.
 The counts come from the whole corpus, and everything here is made of DataFrame functions.
 """
 
@@ -31,6 +32,7 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A word of a text: letters with white space or an opening bracket before them, and white space or
 # punctuation after them.
 _WORD = r"(?<=[\s(])\p{L}{3,}+(?=[,.;:!?)]*+\s)"
+_LETTER = r"[\p{L}\p{M}]"
 
 
 def _is_valid(kind: str, value: Column) -> Column:
@@ -44,7 +46,12 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str, offset: Column) -> Column:
+def _text_id(text: Column) -> Column:
+    """The same for all copies of a text, so that what is found in one holds for all."""
+    return F.md5(F.coalesce(text, F.lit(""))).alias("text_id")
+
+
+def _matches(text: Column, pattern: str | Column, offset: Column) -> Column:
     """Array of (start, end, value) for the matches of a pattern, in code points from ``offset``."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
@@ -80,7 +87,7 @@ def identifiers(text: Column) -> Column:
 
 
 def find_identifiers(docs: DataFrame, keep: Column, near: int = 40) -> DataFrame:
-    """(row, kept, spans) stored in the shared work folder: each row's identifiers with what is near.
+    """(row, text_id, kept, spans) stored in the shared work folder: each row's identifiers with what is near.
 
     ``keep`` is the part of each row that is stored with it. A span has its kind, start, end and
     value, and up to ``near`` characters before and after it. A null text counts as empty.
@@ -93,13 +100,13 @@ def find_identifiers(docs: DataFrame, keep: Column, near: int = 40) -> DataFrame
                     F.least(m["start"], F.lit(near))).alias("before"),
         F.substring(F.col("text"), m["end"] + 1, F.lit(near)).alias("after")))
     path = new_work_dir(docs.sparkSession, "identifiers")
-    found.select(F.monotonically_increasing_id().alias("row"), "kept", spans.alias("spans")) \
+    found.select(F.monotonically_increasing_id().alias("row"), _text_id(F.col("text")), "kept", spans.alias("spans")) \
         .write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame, max_bits: float = 1.0, min_contexts: int = 3) -> DataFrame:
-    """(row, terms): the places, in each row of ``found``, of terms that give an identifier away.
+    """(term), in lower case: the terms that give an identifier of ``found`` away.
 
     Terms are sought near identifiers that stand in at least ``min_contexts`` different
     surroundings, so that copies of one text prove nothing. A term counts if it is near that
@@ -118,7 +125,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame, max_bits: float = 1.0, mi
                  F.col("s.start") - F.length(before) - at_start.cast("int")),
         _matches(F.concat(F.lit(" "), after, F.lit(" ")), _WORD, F.col("s.end") - 1))
     places = near.join(repeated, "entity").select("row", "entity", "context", F.explode(words).alias("w")) \
-        .select("row", "entity", "context", F.lower("w.value").alias("term"), "w.start", "w.end")
+        .select("row", "entity", "context", F.lower("w.value").alias("term"))
     joint = places.groupBy("entity", "term", "context").count().groupBy("entity", "term") \
         .agg(F.sum("count").alias("together"), F.count(F.lit(1)).alias("contexts")) \
         .where(F.col("contexts") >= min_contexts)
@@ -127,18 +134,36 @@ def revealing_terms(found: DataFrame, docs: DataFrame, max_bits: float = 1.0, mi
         .groupBy(F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("all"))
     # p(e | t): the share of the term's places that are near the identifier.
     left = -F.log2(F.least(F.col("together") / F.col("all"), F.lit(1.0)))
-    revealing = joint.join(totals, "term").where(left <= max_bits).select("entity", "term")
-    return stored(places.join(revealing, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(
-        F.struct("start", "end"))).alias("terms")), "revealing-terms")
+    return stored(joint.join(totals, "term").where(left <= max_bits).select("term").distinct(), "revealing-terms")
+
+
+def term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(text_id, terms): every place of ``terms`` (term, in lower case) in the texts of ``docs`` that have any.
+
+    A place is a whole run of letters, whatever stands beside it. Texts are searched for the
+    spellings they have, and only those with a term are searched.
+    """
+    texts = docs.select(_text_id(F.col("text")), F.coalesce("text", F.lit("")).alias("text"))
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_LETTER + "++"), F.lit(0)))
+    used = stored(texts.select("text_id", F.explode(spellings).alias("word")).withColumn("term", F.lower("word"))
+                  .join(terms, "term").groupBy("text_id").agg(F.collect_set("word").alias("words")), "texts-with-terms")
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{_LETTER})"))
+    places = F.transform(_matches(F.col("text"), pattern, F.lit(0)), lambda m: F.struct(m["start"], m["end"]))
+    return stored(texts.join(used, "text_id").select("text_id", places.alias("terms")).dropDuplicates(["text_id"]),
+                  "term-places")
 
 
-def all_spans(found: DataFrame, terms: DataFrame) -> DataFrame:
-    """``found`` with ``all``: its identifiers and then its revealing terms, as (kind, start, end)."""
+def all_spans(found: DataFrame, places: DataFrame) -> DataFrame:
+    """``found`` with ``all``: its identifiers and then its revealing terms, as (kind, start, end).
+
+    ``places`` is a table from ``term_places``. Terms inside an identifier are part of it.
+    """
     base = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                    s["end"].alias("end")))
-    more = F.transform("terms", lambda t: F.struct(F.lit(TERM).alias("kind"), t["start"].alias("start"),
-                                                   t["end"].alias("end")))
-    return found.join(terms, "row", "left").withColumn("base", base).withColumn(
+    alone = F.filter("terms", lambda t: ~F.exists("base", lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"])))
+    more = F.transform(alone, lambda t: F.struct(F.lit(TERM).alias("kind"), t["start"].alias("start"),
+                                                 t["end"].alias("end")))
+    return found.join(places, "text_id", "left").withColumn("base", base).withColumn(
         "all", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", more)))
 
 
@@ -162,6 +187,6 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with identifiers and revealing terms generalised in ``text``; other columns stay."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     found = find_identifiers(docs, row)
-    spans = all_spans(found, revealing_terms(found, docs))
+    spans = all_spans(found, term_places(docs, revealing_terms(found, docs)))
     return spans.select("kept", generalise(F.col("kept.text"), F.col("all")).alias("new")) \
         .select(F.col("kept").withField("text", F.col("new")).alias("kept")).select("kept.*")

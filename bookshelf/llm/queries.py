@@ -131,7 +131,7 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Where personal data stands in all documents: by its form, and by terms that reveal it."""
     docs = _table(spark, base, "documents")
     found = privacy.find_identifiers(docs, F.col("doc_id"))
-    spans = privacy.all_spans(found, privacy.revealing_terms(found, docs))
+    spans = privacy.all_spans(found, privacy.term_places(docs, privacy.revealing_terms(found, docs)))
 
     def listed(column: str) -> Column:
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -111,3 +111,16 @@ def test_personal_data_and_the_names_beside_it_are_hidden(spark, odd_docs, no_do
     assert all(clean[i] == text for i, text in rows[6:])
     assert sorted(str(r) for r in privacy.sanitise(odd_docs).collect()) == sorted(str(r) for r in odd_docs.collect())
     assert privacy.sanitise(no_docs).count() == 0
+
+
+def test_a_revealing_name_is_hidden_wherever_it_stands(spark):
+    # Made-up people and addresses: the name also stands further down, and in a text without the address.
+    rows = [(i, f"{chr(97 + i) * 4} was sent by Wilhelmina, w.m@example.org for us. {'It was a long day for us. ' * 4}"
+                f"So said WILHELMINA's friend.") for i in range(6)]
+    rows += [(6, "\"Wilhelmina\" was here, not Wilhelminas")] + [
+        (i, f"{i} it was sent by a friend for us, a long day so said") for i in range(7, 40)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == rows[0][1].replace("Wilhelmina", "[TERM]").replace("WILHELMINA", "[TERM]") \
+        .replace("w.m@example.org", "[EMAIL]")
+    assert clean[6] == "\"[TERM]\" was here, not Wilhelminas"
+    assert all(clean[i] == text for i, text in rows[7:])
