@@ -1,8 +1,8 @@
 """Personal data in texts: direct identifiers, and terms that give them away.
 
 Direct identifiers (mail and network addresses, card and phone numbers) are found by their form.
-A word can reveal one without having that form, as a name does that stands beside the same
-mail address again and again. How much a term t tells of an identifier e is their pointwise
+A word can reveal one without having that form, as a name does that stands in the same texts as
+a mail address again and again. How much a term t tells of an identifier e is their pointwise
 mutual information, the information content of e less what is left of it once t is known:
 ``-log2 p(e | t)``. A term that leaves at most ``max_bits`` is generalised like an identifier,
 wherever it stands: a name left readable in another text would still lead to the address.
@@ -29,9 +29,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# A word of a text: letters with white space or an opening bracket before them, and white space or
-# punctuation after them.
-_WORD = r"(?<=[\s(])\p{L}{3,}+(?=[,.;:!?)]*+\s)"
 _LETTER = r"[\p{L}\p{M}]"
 
 
@@ -86,55 +83,50 @@ def identifiers(text: Column) -> Column:
     return F.concat(*[_identifiers_of(text, kind) for kind in PATTERNS])
 
 
-def find_identifiers(docs: DataFrame, keep: Column, near: int = 40) -> DataFrame:
-    """(row, text_id, kept, spans) stored in the shared work folder: each row's identifiers with what is near.
+def find_identifiers(docs: DataFrame, keep: Column) -> DataFrame:
+    """(text_id, kept, spans) stored in the shared work folder: the identifiers in each row's text.
 
     ``keep`` is the part of each row that is stored with it. A span has its kind, start, end and
-    value, and up to ``near`` characters before and after it. A null text counts as empty.
+    value. A null text counts as empty.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select(keep.alias("kept"), text.alias("text")).withColumn("found", identifiers(F.col("text")))
-    spans = F.transform("found", lambda m: F.struct(
-        m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
-        F.substring(F.col("text"), F.greatest(m["start"] - near, F.lit(0)) + 1,
-                    F.least(m["start"], F.lit(near))).alias("before"),
-        F.substring(F.col("text"), m["end"] + 1, F.lit(near)).alias("after")))
     path = new_work_dir(docs.sparkSession, "identifiers")
-    found.select(F.monotonically_increasing_id().alias("row"), _text_id(F.col("text")), "kept", spans.alias("spans")) \
+    docs.select(_text_id(F.col("text")), keep.alias("kept"), identifiers(F.coalesce("text", F.lit(""))).alias("spans")) \
         .write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame, max_bits: float = 1.0, min_contexts: int = 3) -> DataFrame:
+def _terms(docs: DataFrame) -> DataFrame:
+    """(text_id, term): the words of three letters or more in each text, in lower case, without those of addresses."""
+    text = F.coalesce("text", F.lit(""))
+    text = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], "@")).otherwise(text)
+    words = F.regexp_extract_all(F.lower(text), F.lit(_LETTER + "{3,}+"), F.lit(0))
+    return docs.select(_text_id(F.col("text")), F.explode(F.array_distinct(words)).alias("term"))
+
+
+def revealing_terms(found: DataFrame, docs: DataFrame, max_bits: float = 1.0, min_texts: int = 2) -> DataFrame:
     """(term), in lower case: the terms that give an identifier of ``found`` away.
 
-    Terms are sought near identifiers that stand in at least ``min_contexts`` different
-    surroundings, so that copies of one text prove nothing. A term counts if it is near that
-    identifier in as many surroundings and knowing it leaves at most ``max_bits`` of the
-    identifier's information. How often it occurs at all is counted over all texts of ``docs``.
+    A term counts if it stands in at least ``min_texts`` different texts with an identifier, at
+    any distance, and knowing it leaves at most ``max_bits`` of the identifier's information. Copies
+    of one text prove nothing, but all texts of ``docs`` count for how common a term is. If one text
+    were enough, every rare word in it would seem to reveal the identifier. Near copies are different
+    texts here, so that the rare words they share count too; drop near duplicates first to avoid it.
     """
-    near = found.select("row", F.explode("spans").alias("s")).select(
-        "row", F.xxhash64("s.kind", "s.value").alias("entity"), F.xxhash64("s.before", "s.after").alias("context"), "s")
-    repeated = near.select("entity", "context").distinct().groupBy("entity").count() \
-        .where(F.col("count") >= min_contexts).select("entity")
-    # A space stands in for the text's border; a word that the window cuts has no space beside it.
-    before, after = F.col("s.before"), F.col("s.after")
-    at_start = F.length(before) == F.col("s.start")
-    words = F.concat(
-        _matches(F.concat(F.when(at_start, F.lit(" ")).otherwise(F.lit("")), before, F.lit(" ")), _WORD,
-                 F.col("s.start") - F.length(before) - at_start.cast("int")),
-        _matches(F.concat(F.lit(" "), after, F.lit(" ")), _WORD, F.col("s.end") - 1))
-    places = near.join(repeated, "entity").select("row", "entity", "context", F.explode(words).alias("w")) \
-        .select("row", "entity", "context", F.lower("w.value").alias("term"))
-    joint = places.groupBy("entity", "term", "context").count().groupBy("entity", "term") \
-        .agg(F.sum("count").alias("together"), F.count(F.lit(1)).alias("contexts")) \
-        .where(F.col("contexts") >= min_contexts)
-    spaced = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
-    totals = docs.select(F.explode(F.regexp_extract_all(spaced, F.lit(_WORD), F.lit(0))).alias("term")) \
-        .groupBy(F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("all"))
-    # p(e | t): the share of the term's places that are near the identifier.
-    left = -F.log2(F.least(F.col("together") / F.col("all"), F.lit(1.0)))
-    return stored(joint.join(totals, "term").where(left <= max_bits).select("term").distinct(), "revealing-terms")
+    most = 2.0 ** max_bits
+    holders = found.select("text_id", F.explode(F.array_distinct(F.transform(
+        "spans", lambda s: F.xxhash64(s["kind"], s["value"])))).alias("entity")) \
+        .groupBy("text_id", "entity").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("rows")) \
+        .where(F.col("texts") >= min_texts).select("entity", "rows")
+    holders = stored(holders.join(repeated, "entity"), "repeated-identifiers")
+    totals = _terms(docs).groupBy("term").agg(F.count(F.lit(1)).alias("all"))
+    near = _terms(docs.withColumn("text_id", _text_id(F.col("text"))).join(holders, "text_id", "left_semi")).distinct()
+    # p(e | t) is the share of the term's texts that hold the identifier. Terms too common for any
+    # identifier of a text are left out before they are paired with it.
+    together = near.join(totals, "term").join(holders, "text_id").where(F.col("all") <= F.col("rows") * most) \
+        .groupBy("entity", "term", "all").agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts"))
+    return stored(together.where((F.col("texts") >= min_texts) & (F.col("all") <= F.col("together") * most))
+                  .select("term").distinct(), "revealing-terms")
 
 
 def term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:

@@ -124,3 +124,16 @@ def test_a_revealing_name_is_hidden_wherever_it_stands(spark):
         .replace("w.m@example.org", "[EMAIL]")
     assert clean[6] == "\"[TERM]\" was here, not Wilhelminas"
     assert all(clean[i] == text for i, text in rows[7:])
+
+
+def test_a_name_far_from_its_address_in_two_texts_is_hidden(spark):
+    # Made-up people and addresses; the address always has the same surroundings.
+    far = "It was a long day for us. " * 20
+    rows = [(i, f"Ottokar wrote {word}. {far}Mail to o.k@example.org for us.") for i, word in enumerate(["this", "that"])]
+    rows += [(i, f"{i} wrote this, that was a long day for us. Mail it to us") for i in range(2, 20)]
+    # Copies of one text are no evidence.
+    rows += [(i, "Kunigunde wrote this. Mail to k.g@example.org") for i in range(20, 24)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == f"[TERM] wrote this. {far}Mail to [EMAIL] for us."
+    assert clean[20] == "Kunigunde wrote this. Mail to [EMAIL]"
+    assert all(clean[i] == text for i, text in rows[2:20])
