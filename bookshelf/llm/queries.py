@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookshelf.llm import chunking, katz, mixing, nearest, packing, privacy, quality, simhash, token_files, urls
+from bookshelf.llm.blocked_terms import BLOCKED_TERMS
 from bookshelf.llm.neighbours import map_with_next
+from bookshelf.llm.stored import stored
 from bookshelf.llm.tokens import tokenizer_file
 from bookshelf.session import new_work_dir
 
@@ -97,9 +99,6 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return nearest.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
 
 
-# Hosts with one of these words are the examples from which the URL filter learns what to block.
-BLOCKED_TERMS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam"]
-
 URL_RULES = [
     urls.Rule("net", "/", urls.BLOCK), urls.Rule("example.net", "/en/", urls.ALLOW),
     urls.Rule("example.com", "/de/", urls.BLOCK), urls.Rule("org", "/fr/", urls.ALLOW),
@@ -117,7 +116,9 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
                             BLOCKED_TERMS)
     path = new_work_dir(spark, "host-words")
     hosts.write.parquet(path)
-    return urls.judge_urls(pages, spark.read.parquet(path), URL_RULES, BLOCKED_TERMS)
+    labelled = stored(pages.select("page_id", "url", urls.text_label(F.col("html"), BLOCKED_TERMS).alias("by_text")),
+                      "page-labels")
+    return urls.judge_urls(labelled, spark.read.parquet(path), URL_RULES, BLOCKED_TERMS, "by_text")
 
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """URL filter: explicit rules first, then naive Bayes over the words in a host and path.
 
 Host names run words together. A unigram model splits them: of all ways to cut a name, Viterbi's
-algorithm finds the one whose words are likeliest in the corpus. URLs carry no labels, so those
-whose host holds a listed term are the examples to block and all others the examples to allow.
-Multinomial naive Bayes then learns how strongly each word of a host or path speaks for either.
+algorithm finds the one whose words are likeliest in the corpus. URLs carry no labels. Examples to
+block are those with a listed term in the host or several in the page's text; examples to allow are
+those whose page has enough text and no such term. All others are unlabelled and teach nothing.
+Multinomial naive Bayes learns how strongly each word of a host or path speaks for either.
 """
 
 from __future__ import annotations
@@ -62,6 +63,19 @@ def page_words(html: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), F.lit(0))
 
 
+def text_label(html: Column, terms: list[str], least_terms: int = 3, least_words: int = 50) -> Column:
+    """What a page's text says of it: true to block, false to allow, null if that is open.
+
+    It takes ``least_terms`` different terms to block a page, and none of them in at least
+    ``least_words`` words to allow it: a report on a subject may name it, and a short text says little.
+    """
+    def judge(words: Column) -> Column:
+        found = F.size(F.array_intersect(words, F.array(*map(F.lit, terms))))
+        return F.when(found >= least_terms, True).when((found == 0) & (F.size(words) >= least_words), False)
+
+    return F.get(F.transform(F.array(page_words(html)), judge), F.lit(0))
+
+
 def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The likeliest words of a name; unknown ones get rarer by a factor of ten with each letter."""
     best = [(0.0, 0)]
@@ -142,18 +156,25 @@ def log_odds(tokens: Column, weights: np.ndarray, prior: float) -> Column:
     return add(features)
 
 
-def judge_urls(pages: DataFrame, words: DataFrame, rules: list[Rule], terms: list[str]) -> DataFrame:
+def judge_urls(pages: DataFrame, words: DataFrame, rules: list[Rule], terms: list[str],
+               by_text: str | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every page; ``words`` is a stored table from ``host_words``.
 
+    ``by_text`` names the column of ``pages`` with the result of ``text_label``, if there is one.
+    If no page is an example to allow, the unlabelled ones stand in for them.
     A rule's verdict stands; other URLs are blocked if that is likelier than not. A URL that is
     null or has no ``://`` has an empty host and path and is judged by the share of blocked URLs
     alone. Repeated pages are judged one by one.
     """
-    urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")) \
+    said = (F.col(by_text) if by_text else F.lit(None)).cast("boolean").alias("said")
+    listed = F.arrays_overlap("words", F.array(*map(F.lit, terms)))
+    urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), said) \
         .join(words, "host", "left").select("page_id", "host", "path", url_tokens(F.col("words"), F.col("path"))
-                                            .alias("tokens"), F.coalesce(F.arrays_overlap(
-                                                "words", F.array(*map(F.lit, terms))), F.lit(False)).alias("label"))
-    odds = log_odds(F.col("tokens"), *fit_naive_bayes(urls))
+                                            .alias("tokens"), F.when(listed, True).otherwise(F.col("said")).alias("label"))
+    examples = urls.where(F.col("label").isNotNull())
+    if examples.where(~F.col("label")).isEmpty():
+        examples = urls.withColumn("label", F.coalesce("label", F.lit(False)))
+    odds = log_odds(F.col("tokens"), *fit_naive_bayes(examples))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     return urls.select("page_id", "host", "path", rule.rule.alias("rule"), F.coalesce(
         rule.verdict, F.when(odds > 0, BLOCK).otherwise(ALLOW)).alias("verdict"))

@@ -40,3 +40,21 @@ def test_rules_come_first_and_words_decide_the_rest(spark):
     assert found[3].verdict == "allow" and (found[22].rule, found[22].verdict) == ("example.org/read/2", "block")
     assert (found[100].host, found[100].path, found[100].rule) == ("a.net", "/x", "net/")
     assert (found[101].host, found[101].path, found[103].rule) == ("", "", None) and found[102].host == ""
+
+
+def test_unlisted_bad_words_are_learned_from_page_texts(spark):
+    # Made-up pages: no host has a listed word, and "zocker" is bad only by what some of its pages say.
+    bad, good = "casino poker jackpot " + "play here " * 30, "flowers and trees grow here " * 20
+    rows = [(i, f"http://zocker{i}.test/page", bad if i < 10 else "") for i in range(40)]
+    rows += [(i, f"http://garden{i}.test/page", good if i < 90 else "") for i in range(40, 140)]
+    rows += [(200, "http://zocker.example/", ""), (201, "http://garden.example/", "one report on a casino")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    terms = ["casino", "jackpot", "poker"]
+    labelled = pages.withColumn("said", urls.text_label(F.col("html"), terms))
+    said = {r.page_id: r.said for r in labelled.collect()}
+    assert (said[0], said[40], said[20], said[201]) == (True, False, None, None)
+    words = spark.createDataFrame([("zocker", 50), ("garden", 50)], "word string, n long")
+    split = urls.host_words(pages.select(urls.host_of(F.col("url")).alias("host")), words, terms).cache()
+    found = {r.page_id: r.verdict for r in urls.judge_urls(labelled, split, [], terms, "said").collect()}
+    assert {found[i] for i in [*range(40), 200]} == {"block"}
+    assert {found[i] for i in [*range(40, 140), 201]} == {"allow"}
