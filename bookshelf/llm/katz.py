@@ -1,12 +1,13 @@
-"""Katz backoff language model: Good-Turing discounted counts of words and word pairs.
+"""Katz backoff language model: Good-Turing discounted counts of n-grams up to any order.
 
-The probability of a word after another one is its discounted count, if the pair was seen in
-training; if not, it is the word's own probability times the *backoff weight* of the word before
-it, which makes the probabilities after each word add up to exactly 1. A word's own probability is
-its discounted count, and what the discounts leave is the probability of a word never seen.
+The probability of a word after a context is its discounted count, if the n-gram of both was seen in
+training. If not, it is the word's probability after the context without its first word, found in
+the same way, times the *backoff weight* of the context, which makes the probabilities after each
+context add up to exactly 1. A word's own probability is its discounted count, and what the
+discounts leave is the probability of a word never seen.
 
 Texts are read once and stored in *blocks*: some thousand texts as numbers into a list of their
-distinct words. A block asks for the corpus count of each distinct word or pair once, however often
+distinct words. A block asks for the corpus count of each distinct n-gram once, however often
 it has it. Requests are dealt to buckets by hash, so a very common word is one line of each block's
 request. Answers are stored as tables, partitioned in the same way, and go back to the blocks.
 """
@@ -14,6 +15,7 @@ request. Answers are stored as tables, partitioned in the same way, and go back
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -79,31 +81,36 @@ def _blocks(docs: DataFrame, held_out: Column, block_chars: int) -> DataFrame:
         "text-blocks")
 
 
+def _mix(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = before * np.uint64(0x9E3779B97F4A7C15) ^ word
+    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 class _Block:
-    """The arrays of one stored block: each token with the word before it, and the distinct pairs."""
+    """The arrays of one stored block: its tokens by number and by hash, and the text of each."""
 
     def __init__(self, row: dict):
         self.ids, self.lengths = row["ids"], np.array(row["lengths"])
         self.held = np.array(row["held"], bool)
-        self.words = np.append(np.frombuffer(row["words"], "<u8"), np.uint64(START))
-        self.tokens = _unpack(row["tokens"], "<i4").astype(np.int64)
+        self.tokens = np.frombuffer(row["words"], "<u8")[_unpack(row["tokens"], "<i4")]
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.before = np.roll(self.tokens, 1)
-        self.before[np.cumsum(self.lengths) - self.lengths] = len(self.words) - 1
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.trained = (~self.held[self.doc]).astype(np.float64)
 
-    def word_counts(self) -> np.ndarray:
-        return np.bincount(self.tokens, self.trained, len(self.words))
+    def one_before(self, values: np.ndarray, at_start: object) -> np.ndarray:
+        """For each token, the value of the one before it in its text."""
+        out = np.roll(values, 1)
+        out[self.starts] = at_start
+        return out
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word before and the word of each distinct pair, and the pair of each token."""
-        codes, which = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
-        return codes // len(self.words), codes % len(self.words), which
-
-    def pair_keys(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        mixed = self.words[before] * np.uint64(0x9E3779B97F4A7C15) ^ self.words[word]
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return mixed ^ (mixed >> np.uint64(29))
+    def n_grams(self) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
+        """For n = 1, 2 and so on: the keys of each token's context and n-gram. Texts begin with start marks."""
+        context, keys, start = None, self.tokens, np.array([START], np.uint64)
+        while True:
+            yield context, keys
+            context = self.one_before(keys, start[0])
+            keys, start = _mix(context, self.tokens), _mix(start, np.array([START], np.uint64))
 
 
 REQUEST = "bucket long, block long, keys binary, values binary"
@@ -112,13 +119,13 @@ REQUEST = "bucket long, block long, keys binary, values binary"
 def _requests(block: int, keys: np.ndarray, values: np.ndarray, bucket_bits: int) -> Iterator[pa.RecordBatch]:
     """Requests for the sums of ``values`` (a row for each key) over all blocks, one for each bucket.
 
-    The first bits of a key are its bucket, and the next 48 are sent in ascending order.
+    The first bits of a key are its bucket, and the next 48 are sent in ascending order, as differences.
     """
     order = np.argsort(keys, kind="stable")
     buckets = (keys[order] >> np.uint64(64 - bucket_bits)).astype(np.int64)
     cuts = np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).tolist()
     short = (keys[order] << np.uint64(bucket_bits)) >> np.uint64(16)
-    rows = [(b, block, _pack(short[i:j]), _pack(values[order[i:j]].ravel()))
+    rows = [(b, block, _pack(np.diff(short[i:j], prepend=np.uint64(0))), _pack(values[order[i:j]].ravel()))
             for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -132,7 +139,7 @@ def _answers(requests: DataFrame, kind: str, columns: int, label: str) -> DataFr
     with each sum from 1 to ``GOOD_TURING`` + 1, of keys with any, and the total.
     """
     def add(group: pa.Table) -> pa.Table:
-        parts = [_unpack(k.as_py(), "<u8") for k in group.column("keys")]
+        parts = [np.cumsum(_unpack(k.as_py(), "<u8"), dtype=np.uint64) for k in group.column("keys")]
         sizes, keys = [len(p) for p in parts], np.concatenate(parts)
         values = np.concatenate([_unpack(v.as_py(), kind).reshape(-1, columns) for v in group.column("values")])
         _, at, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -164,13 +171,6 @@ def _read(answers: list[dict], kind: str, columns: int) -> tuple[np.ndarray, np.
             np.concatenate([_unpack(a["first"], "u1") for a in answers]).astype(bool))
 
 
-def _in_order_of(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """``values``, which stand in ascending order of ``keys``, in the order of ``keys`` itself."""
-    out = np.empty_like(values)
-    out[np.argsort(keys, kind="stable")] = values
-    return out
-
-
 def _counts_of_counts(answers: DataFrame) -> list[float]:
     row = answers.agg(*[F.sum(F.get("counts", F.lit(i))) for i in range(GOOD_TURING + 3)]).first()
     return [n or 0.0 for n in row]
@@ -196,104 +196,115 @@ def _discounted(count: np.ndarray, left: np.ndarray) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
-                bucket_tokens: int = 1_000_000) -> DataFrame:
+                bucket_tokens: int = 1_000_000, order: int = 2) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) with a model trained on those not held out.
 
-    Words are runs without ASCII white space, with A-Z in lower case; each text ends with one end
-    mark, which counts as a token. A null text counts as empty. Repeated rows are texts of their own.
+    ``order`` is the length of the longest n-grams. Words are runs without ASCII white space, with
+    A-Z in lower case; each text ends with one end mark, which counts as a token. A null text counts
+    as empty. Repeated rows are texts of their own.
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (words alone, with half a count added) and score, both log10 of the probability of
-    the text. Each word is taken as seen once more than it was, followed by something new, so that
+    the text. Each context is taken as seen once more than it was, followed by something new, so that
     an unseen continuation is never impossible. An empty table gives an empty result.
     """
     blocks = _blocks(docs, held_out, block_chars)
     total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     bucket_bits = max(1, (total // bucket_tokens).bit_length())
 
-    def ask_words(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = _Block(row)
-                yield from _requests(row["block"], block.words, block.word_counts().astype("<i8")[:, None], bucket_bits)
-
-    def ask_pairs(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = _Block(row)
-                before, word, which = block.pairs()
-                yield from _requests(row["block"], block.pair_keys(before, word),
-                                     np.bincount(which, block.trained).astype("<i4")[:, None], bucket_bits)
-
-    words = _answers(blocks.mapInArrow(ask_words, REQUEST), "<i8", 1, "word-counts")
-    pairs = _answers(blocks.mapInArrow(ask_pairs, REQUEST), "<i4", 1, "pair-counts")
-    *word_counts, distinct, trained = _counts_of_counts(words)
-    word_left, pair_left = discounts(word_counts), discounts(_counts_of_counts(pairs)[:-2])
+    def ask_counts(n: int):
+        def ask(batches):
+            for batch in batches:
+                for row in batch.to_pylist():
+                    block = _Block(row)
+                    _, keys = next(islice(block.n_grams(), n - 1, None))
+                    keys, which = np.unique(keys, return_inverse=True)
+                    yield from _requests(row["block"], keys, np.bincount(which, block.trained).astype("<i8")[:, None],
+                                         bucket_bits)
+        return ask
+
+    counted = [_answers(blocks.mapInArrow(ask_counts(n), REQUEST), "<i8", 1, f"{n}-gram-counts")
+               for n in range(1, order + 1)]
+    (*word_counts, distinct, trained), *longer = map(_counts_of_counts, counted)
+    left = [discounts(word_counts), *(discounts(c[:-2]) for c in longer)]
+    # The probability that the word discounts leave for a word never seen.
+    seen_mass = trained - sum(r * n * (1 - left[0][r]) for r, n in enumerate(word_counts, 1))
+    unseen_word = 1 - seen_mass / (trained + 1)
+    texts_trained = blocks.agg(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
 
     def look_up(group: pa.Table) -> pa.Table:
         """Sums for each text as far as this block knows them, and what each context still needs."""
         row = group.to_pylist()[0]
         block = _Block(row)
-        count = _in_order_of(block.words, _read(row["w"], "<i8", 1)[0][:, 0])
-        own = _discounted(count, word_left) / (trained + 1)
-        unseen = row["unseen"]
-        own = np.where(count > 0, own, unseen)
-        before, word, which = block.pairs()
-        sums, first = _read(row["p"], "<i4", 1)
-        keys = block.pair_keys(before, word)
-        sums, first = _in_order_of(keys, sums[:, 0]), _in_order_of(keys, first)
-        seen, kept = sums > 0, _discounted(sums, pair_left)
-        context = count.copy()
-        context[-1] = count[0]  # as many texts begin as end
-        with np.errstate(divide="ignore"):
-            direct = np.where(seen, np.log10(kept / (context[before] + 1)), np.log10(own[word]))
-        n = len(block.lengths)
-        base = np.log10((count + 0.5) / (trained + 0.5 * (distinct + 1)))
-        mine = (first & seen).astype(np.float64)
-        backed = np.flatnonzero(~seen[which])
-        wanted, asked = np.unique(block.before[backed], return_inverse=True)
-        needs = np.column_stack([np.bincount(before, mine * kept, len(count)),
-                                 np.bincount(before, mine * own[word], len(count)),
-                                 np.isin(np.arange(len(count)), wanted)])
-        place = _in_order_of(block.words, np.arange(len(count)))
+        size, n_texts = len(block.tokens), len(block.lengths)
+        context_count = np.full(size, trained)
+        # Contexts with the discounted count and the shorter n-gram's probability of each continuation.
+        known, kept, shorter = [np.array([START], np.uint64)], [np.zeros(1)], [np.zeros(1)]
+        backed: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for n, (context, keys) in enumerate(islice(block.n_grams(), order), 1):
+            _, at, which = np.unique(keys, return_index=True, return_inverse=True)
+            sums, first = _read(row[f"counts_{n}"], "<i8", 1)
+            count = sums[which, 0]
+            seen, discounted = count > 0, _discounted(count, left[n - 1])
+            direct = discounted / (context_count + 1)
+            if n == 1:
+                direct = np.where(seen, direct, unseen_word)
+                score, n_known = np.log10(direct), np.bincount(block.doc, seen, n_texts)
+                base = np.log10((count + 0.5) / (trained + 0.5 * (distinct + 1)))
+            else:
+                score[seen] = np.log10(direct[seen])
+                mine = at[first & (sums[:, 0] > 0)]
+                known.append(context[mine])
+                kept.append(discounted[mine])
+                shorter.append(probability[mine])
+                # A context never seen has a weight of 1. An n-gram that was seen needs no shorter one.
+                backed = [(c, m & ~seen, k) for c, m, k in backed] + [(context, ~seen & (context_count > 0), context_count)]
+            probability = direct
+            context_count = block.one_before(count, texts_trained)
+        wanted = np.concatenate([np.empty(0, np.uint64), *(c[m] for c, m, _ in backed)])
+        contexts, place = np.unique(np.concatenate([*known, wanted]), return_inverse=True)
+        own, asked = np.split(place, [len(place) - len(wanted)])
+        needs = np.column_stack([np.bincount(own, np.concatenate(kept), len(contexts)),
+                                 np.bincount(own, np.concatenate(shorter), len(contexts)),
+                                 np.bincount(asked, minlength=len(contexts)) > 0])
+        texts = np.concatenate([np.empty(0), *(block.doc[m] for _, m, _ in backed)])
+        times = np.concatenate([np.empty(0), *(k[m] for _, m, k in backed)])
         return pa.table({
             "block": [row["block"]], "ids": pa.array([block.ids], pa.list_(pa.int64())), "held": [block.held.tolist()],
-            "lengths": [block.lengths.tolist()], "known": [np.bincount(block.doc, count[block.tokens] > 0, n).tolist()],
-            "base": [np.bincount(block.doc, base[block.tokens], n).tolist()],
-            "score": [np.bincount(block.doc, direct[which], n).tolist()],
-            "texts": [_pack(block.doc[backed].astype("<i4"))], "asked": [_pack(asked.astype("<i4"))],
-            "places": [_pack(place[wanted])], "seen": [_pack(context[wanted])],
-            "words": [block.words.tobytes()], "needs": [_pack(needs.ravel())]})
-
-    # The probability that the word discounts leave for a word never seen.
-    seen_mass = trained - sum(r * n * (1 - word_left[r]) for r, n in enumerate(word_counts, 1))
-    unseen_word = 1 - seen_mass / (trained + 1)
-    looked_up = _store(
-        blocks.join(_by_block(words, "w"), "block").join(_by_block(pairs, "p"), "block")
-        .withColumn("unseen", F.lit(float(unseen_word))).groupBy("block").applyInArrow(
-            look_up, "block long, ids array<long>, held array<boolean>, lengths array<long>, known array<double>, "
-                     "base array<double>, score array<double>, texts binary, asked binary, places binary, "
-                     "seen binary, words binary, needs binary"), "looked-up")
+            "lengths": [block.lengths.tolist()], "known": [n_known.tolist()],
+            "base": [np.bincount(block.doc, base, n_texts).tolist()],
+            "score": [np.bincount(block.doc, score, n_texts).tolist()],
+            "texts": [_pack(texts.astype("<i4"))], "asked": [_pack(asked.astype("<i4"))],
+            "seen": [_pack(times.astype("<i8"))],
+            "contexts": [_pack(np.diff(contexts, prepend=np.uint64(0)))], "needs": [_pack(needs.ravel())]})
+
+    joined = blocks
+    for n, answers in enumerate(counted, 1):
+        joined = joined.join(_by_block(answers, f"counts_{n}"), "block")
+    looked_up = _store(joined.groupBy("block").applyInArrow(
+        look_up, "block long, ids array<long>, held array<boolean>, lengths array<long>, known array<double>, "
+                 "base array<double>, score array<double>, texts binary, asked binary, seen binary, "
+                 "contexts binary, needs binary"), "looked-up")
 
     def ask_contexts(batches):
         for batch in batches:
             for number, keys, needs in zip(*(c.to_pylist() for c in batch.columns)):
-                yield from _requests(number, np.frombuffer(keys, "<u8"), _unpack(needs, "<f8").reshape(-1, 3), bucket_bits)
+                yield from _requests(number, np.cumsum(_unpack(keys, "<u8"), dtype=np.uint64),
+                                     _unpack(needs, "<f8").reshape(-1, 3), bucket_bits)
 
-    contexts = _answers(looked_up.select("block", "words", "needs").mapInArrow(ask_contexts, REQUEST), "<f8", 3,
+    contexts = _answers(looked_up.select("block", "contexts", "needs").mapInArrow(ask_contexts, REQUEST), "<f8", 3,
                         "backoff-weights")
 
     def finish(group: pa.Table) -> pa.Table:
         row = group.to_pylist()[0]
-        sums = _read(row["c"], "<f8", 3)[0][_unpack(row["places"], "<i8")]
-        weight = np.log10((1 - sums[:, 0] / (_unpack(row["seen"], "<f8") + 1)) / (1 - sums[:, 1]))
-        texts, asked = _unpack(row["texts"], "<i4"), _unpack(row["asked"], "<i4")
+        sums = _read(row["c"], "<f8", 3)[0][_unpack(row["asked"], "<i4")]
+        weight = np.log10((1 - sums[:, 0] / (_unpack(row["seen"], "<i8") + 1)) / (1 - sums[:, 1]))
         n = len(row["ids"])
         return pa.table({
             "doc_id": pa.array(row["ids"], pa.int64()), "held_out": row["held"], "n_tokens": row["lengths"],
             "n_known": pa.array(np.array(row["known"]).astype(np.int64)),
             "train_tokens": pa.array(np.full(n, int(trained))), "base_score": row["base"],
-            "score": np.array(row["score"]) + np.bincount(texts, weight[asked], n)})
+            "score": np.array(row["score"]) + np.bincount(_unpack(row["texts"], "<i4"), weight, n)})
 
-    return looked_up.drop("words", "needs").join(_by_block(contexts, "c"), "block").groupBy("block").applyInArrow(
+    return looked_up.drop("contexts", "needs").join(_by_block(contexts, "c"), "block").groupBy("block").applyInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                 "score double")

@@ -145,5 +145,5 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Score all documents with a backoff model trained on four of five folds."""
-    return katz.score_texts(_table(spark, base, "documents"), _fold(F.col("doc_id"), 5) == 1)
+    """Score all documents with a backoff model of up to three words, trained on four of five folds."""
+    return katz.score_texts(_table(spark, base, "documents"), _fold(F.col("doc_id"), 5) == 1, order=3)
