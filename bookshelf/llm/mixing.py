@@ -1,8 +1,9 @@
 """Mix sources by temperature: flatten their token shares and repeat small sources.
 
 Each source's share of all tokens is raised to an exponent from 1 (the corpus as it is) down to
-0 (all sources alike). Bisection finds the smallest exponent that keeps the entropy of the mix
-and the repetition of the smallest source within their limits. Every source is then read in
+0 (all sources alike). No source is read more often than a limit, which leaves the others as they
+are. Bisection finds the smallest exponent that keeps the entropy of that mix within its limit.
+Every source is then read in
 *epochs*: each is a new permutation of the source's blocks, and the last one ends when the
 source's budget is used up.
 """
@@ -26,27 +27,26 @@ def count_words(text: Column) -> Column:
 
 
 def find_exponent(sources: DataFrame, target_entropy: float, max_repeats: float, passes: int = 5) -> float:
-    """The smallest exponent within both limits, for ``sources`` with a positive column ``tokens``.
+    """The smallest exponent within the target, for ``sources`` with a positive column ``tokens``.
 
-    ``target_entropy`` is a share, from 0 to 1, of the entropy of equal sources. Each pass over
+    ``target_entropy`` is a share, from 0 to 1, of the entropy of equal sources. The mix is that in
+    which no source is read more than ``max_repeats`` times as often as the largest. Each pass over
     the sources tries 15 exponents and cuts the interval in 16, so the table of sources stays
-    distributed. 1 if no smaller exponent keeps the limits.
+    distributed. 1 if no smaller exponent keeps the target.
     """
-    totals = sources.agg(F.sum("tokens").alias("all"), F.count(F.lit(1)).alias("n"), F.min("tokens").alias("low"),
-                         F.max("tokens").alias("high")).first()
+    totals = sources.agg(F.count(F.lit(1)).alias("n"), F.max("tokens").alias("high")).first()
     if not totals.n or totals.n == 1:
         return 1.0
-    share = F.log(F.col("tokens") / totals.all)
+    share = F.log(F.col("tokens") / totals.high)
     low, high = 0.0, 1.0
     for _ in range(passes):
         tried = [low + (high - low) * i / 16 for i in range(0 if low == 0 else 1, 16)]
-        sums = sources.agg(*[F.sum(F.exp(share * a)) for a in tried],
-                           *[F.sum(F.exp(share * a) * share) for a in tried]).first()
+        weights = [F.least(share * a, share + math.log(max_repeats)) for a in tried]
+        sums = sources.agg(*[F.sum(F.exp(w)) for w in weights], *[F.sum(F.exp(w) * w) for w in weights]).first()
         within = []
         for a, z, weighted in zip(tried, sums, sums[len(tried):]):
-            entropy = math.log(z) - a * weighted / z
-            repeats = (totals.high / totals.low) ** (1 - a)
-            if entropy <= target_entropy * math.log(totals.n) + 1e-12 and repeats <= max_repeats:
+            entropy = math.log(z) - weighted / z
+            if entropy <= target_entropy * math.log(totals.n) + 1e-12:
                 within.append(a)
         step = (high - low) / 16
         high = min(within, default=high)
@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entro
     largest = sources.agg(F.max("tokens")).first()[0] or 1
 
     # Weights are shares to the exponent, so a source is read this many times if the largest is read once.
-    epochs = F.pow(F.lit(largest) / F.col("all"), F.lit(1 - exponent))
+    epochs = F.least(F.pow(F.lit(largest) / F.col("all"), F.lit(1 - exponent)), F.lit(float(max_repeats)))
     whole = F.floor(epochs + 1e-9)
     plan = sources.withColumnRenamed("tokens", "all").select(
         "source", whole.cast("int").alias("whole"), (F.greatest(epochs - whole, F.lit(0)) * F.col("all")).alias("rest"))

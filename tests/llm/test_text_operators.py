@@ -137,3 +137,11 @@ def test_a_name_far_from_its_address_in_two_texts_is_hidden(spark):
     assert clean[0] == f"[TERM] wrote this. {far}Mail to [EMAIL] for us."
     assert clean[20] == "Kunigunde wrote this. Mail to [EMAIL]"
     assert all(clean[i] == text for i, text in rows[2:20])
+
+
+def test_a_tiny_source_does_not_hold_back_the_others(spark):
+    rows = [(i, "one two three", "large" if i < 10_000 else "middle" if i < 11_000 else "tiny") for i in range(11_001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, mixing.count_words, 1.0, 4.0)
+    assert {r.source: r["count"] for r in mixed.groupBy("doc.source").count().collect()} == \
+        {"large": 10_000, "middle": 4_000, "tiny": 4}
