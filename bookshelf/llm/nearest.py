@@ -24,15 +24,20 @@ def whole_vectors(vectors: DataFrame, vec_id: str, components: str, factor: int)
     """(vec_id, vector): each component times ``factor``, rounded down to a whole number.
 
     Vectors that are null, empty or hold a null or non-finite component are left out, as are rows
-    without an id and vectors with a result of 2**24 or more in size, whose sums could overflow.
+    without an id. A result of 2**24 or more in size is an error, as sums of products could overflow.
     Repeated rows count once; of different vectors with one id, the smallest in order counts.
     """
     x = F.col(components).cast("array<double>")
     # The comparison is false for infinities and, as NaN counts as largest, for NaN.
-    usable = F.forall(x, lambda c: F.coalesce(F.abs(c) < _LIMIT / factor, F.lit(False)))
+    usable = F.forall(x, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    too_large = F.raise_error(F.lit(f"a vector has a component of {_LIMIT / factor:g} or more in size; use a smaller factor"))
+
+    def whole(c: Column) -> Column:
+        return F.when(F.abs(c) < _LIMIT / factor, F.floor(c * factor).cast("int")).otherwise(too_large)
+
     return vectors.where(F.col(vec_id).isNotNull() & x.isNotNull() & usable & (F.size(x) > 0)) \
         .groupBy(F.col(vec_id).alias("vec_id")) \
-        .agg(F.min(F.transform(x, lambda c: F.floor(c * factor).cast("int"))).alias("vector"))
+        .agg(F.min(F.transform(x, whole)).alias("vector"))
 
 
 def _in_blocks(vectors: DataFrame, blocks: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bookshelf.llm import nearest, urls
@@ -58,3 +59,10 @@ def test_unlisted_bad_words_are_learned_from_page_texts(spark):
     found = {r.page_id: r.verdict for r in urls.judge_urls(labelled, split, [], terms, "said").collect()}
     assert {found[i] for i in [*range(40), 200]} == {"block"}
     assert {found[i] for i in [*range(40, 140), 201]} == {"allow"}
+
+
+def test_a_vector_too_large_to_score_is_an_error(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [70_000.0, 0.0])], "vec_id long, v array<double>")
+    assert nearest.whole_vectors(table, "vec_id", "v", 128).count() == 2
+    with pytest.raises(Exception, match="65536 or more in size"):
+        nearest.whole_vectors(table, "vec_id", "v", 256).collect()
