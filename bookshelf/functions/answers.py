@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bookshelf.functions.jsonbody import as_text, parse_standard, to_frame
+from bookshelf.functions.jsonbody import Number, as_text, parse_standard, to_frame
 
 # Literal answer when the encyclopedia has no page content for a name.
 SUMMARY_NOT_FOUND = "Summary not found."
@@ -30,12 +30,12 @@ def known_work_of(body):
     ok, top = parse_standard(body)
     if not ok:
         return None, BAD
-    if isinstance(top, list):
-        return None, OK
-    if not isinstance(top, dict):
+    if not isinstance(top, (dict, list, str)):
         return None, BAD
     if "docs" not in top:
         return None, OK
+    if not isinstance(top, dict):  # it names docs but can't hold them
+        return None, BAD
     docs = top["docs"]
     if not isinstance(docs, (list, dict, str)):
         return None, BAD
@@ -67,7 +67,7 @@ def summary_of(body):
         if "extract" not in page:
             return None, BAD
         return as_text(page["extract"]), OK
-    if not page:
+    if not page or (isinstance(page, Number) and float(page.text) == 0):
         return SUMMARY_NOT_FOUND, OK
     return None, BAD
 

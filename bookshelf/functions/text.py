@@ -58,5 +58,5 @@ def utc_hour(ts: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """Null, empty or only white space."""
-    return col.isNull() | ~col.rlike(r"(?U)\S")
+    """Null, empty or only white space, which includes the four separators U+001C to U+001F."""
+    return col.isNull() | ~col.rlike(r"(?U)[^\s\x1c-\x1f]")

@@ -22,6 +22,8 @@ from bookshelf.sources import Tables, archive_requests
 # Default instant for the "as of" reports: the start of 2025, UTC.
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 DEFAULT_BOOK_ID = 7
+# Stands for the author of the lowest-numbered book that has one; None is a name that no book has.
+FIRST_AUTHOR = object()
 
 # Listings and answers are published as JSON lines.
 LISTING = "book_id bigint, title string, author string, summary string, genre string, average_score double"
@@ -332,17 +334,17 @@ def genre_variants(spark, base) -> DataFrame:
     return quality.genre_variants(_t(spark, base)["books"])
 
 
-def books_by_author(spark, base, name: str | None = None) -> DataFrame:
-    """Books by ``name``; without a name, by the author of the lowest-numbered book that has one."""
+def books_by_author(spark, base, name: str | None = FIRST_AUTHOR) -> DataFrame:
+    """Books by ``name``, by default the author of the lowest-numbered book that has one."""
     t = _t(spark, base)
-    name = quality.first_author(t["books"]) if name is None else name
+    name = quality.first_author(t["books"]) if name is FIRST_AUTHOR else name
     return quality.books_by_author(t["books"], t["reviews"], name)
 
 
-def review_listing_by_author(spark, base, name: str | None = None) -> DataFrame:
-    """All reviews of the books by ``name``; without a name, as ``books_by_author`` chooses it."""
+def review_listing_by_author(spark, base, name: str | None = FIRST_AUTHOR) -> DataFrame:
+    """All reviews of the books by ``name``, by default the same author as in ``books_by_author``."""
     t = _t(spark, base)
-    name = quality.first_author(t["books"]) if name is None else name
+    name = quality.first_author(t["books"]) if name is FIRST_AUTHOR else name
     return quality.review_listing_by_author(t["reviews"], t["books"], name)
 
 

@@ -161,9 +161,11 @@ def replay(folder, until=None):
 
 def known_work(body):
     ok, top = parse(body)
-    if not ok or top is None or isinstance(top, (str, bool, int, Decimal)):
+    if not ok or top is None or isinstance(top, (bool, int, Decimal)):
         return None, "bad_response"
-    if isinstance(top, list) or "docs" not in top:
+    if isinstance(top, str) and "docs" in top or isinstance(top, list) and any(v == "docs" for v in top):
+        return None, "bad_response"
+    if not isinstance(top, dict) or "docs" not in top:
         return None, "ok"
     docs = top["docs"]
     if docs is None or isinstance(docs, (bool, int, Decimal)):

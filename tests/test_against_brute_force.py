@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from bookshelf.plans import queries
-from conftest import as_bag
+from bags import as_bag
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from bookshelf.functions.text import is_blank
 from bookshelf.plans import jobs, queries
 from bookshelf.schemas import REVIEWS
 
@@ -120,7 +121,15 @@ def test_reviews_are_listed_for_any_spelling(spark, base, books, reviews):
     assert Counter(map(tuple, queries.review_listing_by_author(spark, base).collect())) == expected
     other = unicodedata.normalize("NFD", f" {name.upper()}\t")
     assert Counter(map(tuple, queries.review_listing_by_author(spark, base, other).collect())) == expected
-    assert queries.review_listing_by_author(spark, base, " ").count() == 0
+    for nobody in (" ", None):
+        assert queries.review_listing_by_author(spark, base, nobody).isEmpty()
+        assert queries.books_by_author(spark, base, nobody).isEmpty()
+
+
+def test_separator_characters_are_white_space(spark):
+    texts = ["\x1c", " \x1f\n", "\x1ea", "", None, "a"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_blank(F.col("t"))).collect()
+    assert {t: blank for t, blank in rows} == {t: not _norm(t) for t in texts}
 
 
 def test_delivered_files_are_imported_once(spark, tmp_path):

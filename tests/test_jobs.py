@@ -13,7 +13,7 @@ import pytest
 from bookshelf.plans import jobs, queries
 from bookshelf.schemas import BOOKS
 from bookshelf.sources import write_table
-from conftest import as_bag
+from bags import as_bag
 
 
 def _snapshot(folder):

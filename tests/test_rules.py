@@ -170,6 +170,21 @@ WORK_BODIES = [
     ("i", '{"docs": [{"title": 1984}]}', "1984", "ok"),
     ("j", '{"docs": {"0": {"title": "x"}}}', None, "bad_response"),
     ("k", '{"docs": [{"title": "ok"}]', None, "bad_response"),
+    ("l", '{"docs": []} trailing', None, "bad_response"),
+    ("m", "12", None, "bad_response"),
+    ("n", "true", None, "bad_response"),
+    ("o", "null", None, "bad_response"),
+    ("p", '"abc"', None, "ok"),
+    ("q", '"see the docs"', None, "bad_response"),
+    ("r", '["docs"]', None, "bad_response"),
+    ("s", '[1, null, "a docs list", ["docs"]]', None, "ok"),
+    ("t", '{"docs": 0}', None, "bad_response"),
+    ("u", '{"docs": false}', None, "bad_response"),
+    ("v", '{"docs": "x"}', None, "bad_response"),
+    ("w", '{"docs": ""}', None, "ok"),
+    ("x", '{"docs": {}}', None, "ok"),
+    ("y", '{"docs": [["title"]]}', None, "bad_response"),
+    ("z", '[]', None, "ok"),
 ]
 
 SUMMARY_BODIES = [
@@ -183,6 +198,13 @@ SUMMARY_BODIES = [
     ("g", '{"query": {"pages": {"5": null}}}', "Summary not found.", "ok"),
     ("h", "", None, "bad_response"),
     ("i", '{"query": {"pages": {"5": {"extract": ""}}}}', "", "ok"),
+    *[(f"empty {page}", f'{{"query": {{"pages": {{"5": {page}, "6": {{"extract": "x"}}}}}}}}', "Summary not found.", "ok")
+      for page in ("[]", '""', "0", "0.0", "-0", "0e9", "false")],
+    *[(f"filled {page}", f'{{"query": {{"pages": {{"5": {page}}}}}}}', None, "bad_response")
+      for page in ("[0]", '" "', "1", "-0.5", "true", '{"extracts": ""}')],
+    ("j", '{"query": {"pages": []}}', None, "bad_response"),
+    ("k", '{"query": []}', None, "bad_response"),
+    ("l", '[{"query": {"pages": {}}}]', None, "bad_response"),
 ]
 
 

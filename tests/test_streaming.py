@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bookshelf import streaming
 from bookshelf.plans import queries
-from conftest import as_bag
+from bags import as_bag
 
 PARTS = 3
 
