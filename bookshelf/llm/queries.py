@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookshelf.llm import chunking, katz, mixing, nearest, packing, privacy, quality, simhash, token_files, urls
+from bookshelf.llm import chunking, katz, mixing, nearest, packing, privacy, quality, simhash, token_files, urls, whitening
 from bookshelf.llm.blocked_terms import BLOCKED_TERMS
 from bookshelf.llm.neighbours import map_with_next
 from bookshelf.llm.stored import stored
@@ -147,3 +147,13 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Score all documents with a backoff model of up to three words, trained on four of five folds."""
     return katz.score_texts(_table(spark, base, "documents"), _fold(F.col("doc_id"), 5) == 1, order=3)
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's values for the first 32 principal components, each of variance 1; a row for each."""
+    vectors = whitening.whole_vectors(_table(spark, base, "embeddings"), "vec_id", "embedding", 64, 1_000_000)
+    found, fits = whitening.whiten(vectors, 32)
+    return found.select("vec_id", "size", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened")) \
+        .join(F.broadcast(fits), "size").select(
+            "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", F.col("col").alias("whitened"),
+            F.get("explained", F.col("pos")).alias("explained"), "identity_error")
