@@ -132,9 +132,10 @@ def _requests(block: int, keys: np.ndarray, values: np.ndarray, bucket_bits: int
                                      names=["bucket", "block", "keys", "values"])
 
 
-def _answers(requests: DataFrame, kind: str, columns: int, label: str) -> DataFrame:
+def _answers(requests: DataFrame, kind: str, columns: int, label: str, only_wanted: bool = False) -> DataFrame:
     """Stored answers (block, bucket, sums, first, counts).
 
+    With ``only_wanted``, the last column of a request says whether its sums are wanted at all.
     ``first`` marks a key in one block only. ``counts`` has, once for each bucket, the number of keys
     with each sum from 1 to ``GOOD_TURING`` + 1, of keys with any, and the total.
     """
@@ -149,7 +150,7 @@ def _answers(requests: DataFrame, kind: str, columns: int, label: str) -> DataFr
         own = sums[:, 0]
         counts = [float((own == r).sum()) for r in range(1, GOOD_TURING + 2)] + [float((own > 0).sum()), own.sum()]
         cuts, back = np.cumsum(sizes)[:-1], sums.astype(kind)[which]
-        if columns > 1:  # the last column says whose answer is wanted
+        if only_wanted:
             back[values[:, -1] == 0] = 0
         return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
                          "sums": [_pack(s.ravel()) for s in np.split(back, cuts)],
@@ -218,11 +219,11 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
                     block = _Block(row)
                     _, keys = next(islice(block.n_grams(), n - 1, None))
                     keys, which = np.unique(keys, return_inverse=True)
-                    yield from _requests(row["block"], keys, np.bincount(which, block.trained).astype("<i8")[:, None],
-                                         bucket_bits)
+                    counts = [np.bincount(which, weights) for weights in (block.trained, 1 - block.trained)]
+                    yield from _requests(row["block"], keys, np.column_stack(counts).astype("<i8"), bucket_bits)
         return ask
 
-    counted = [_answers(blocks.mapInArrow(ask_counts(n), REQUEST), "<i8", 1, f"{n}-gram-counts")
+    counted = [_answers(blocks.mapInArrow(ask_counts(n), REQUEST), "<i8", 2, f"{n}-gram-counts")
                for n in range(1, order + 1)]
     (*word_counts, distinct, trained), *longer = map(_counts_of_counts, counted)
     left = [discounts(word_counts), *(discounts(c[:-2]) for c in longer)]
@@ -236,13 +237,13 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
         row = group.to_pylist()[0]
         block = _Block(row)
         size, n_texts = len(block.tokens), len(block.lengths)
-        context_count = np.full(size, trained)
+        context_count, context_asked = np.full(size, trained), np.ones(size, bool)
         # Contexts with the discounted count and the shorter n-gram's probability of each continuation.
         known, kept, shorter = [np.array([START], np.uint64)], [np.zeros(1)], [np.zeros(1)]
         backed: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for n, (context, keys) in enumerate(islice(block.n_grams(), order), 1):
             _, at, which = np.unique(keys, return_index=True, return_inverse=True)
-            sums, first = _read(row[f"counts_{n}"], "<i8", 1)
+            sums, first = _read(row[f"counts_{n}"], "<i8", 2)
             count = sums[which, 0]
             seen, discounted = count > 0, _discounted(count, left[n - 1])
             direct = discounted / (context_count + 1)
@@ -252,7 +253,9 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
                 base = np.log10((count + 0.5) / (trained + 0.5 * (distinct + 1)))
             else:
                 score[seen] = np.log10(direct[seen])
+                # Training texts hold no unseen n-gram, so only contexts that stand in held-out texts need a weight.
                 mine = at[first & (sums[:, 0] > 0)]
+                mine = mine[context_asked[mine]]
                 known.append(context[mine])
                 kept.append(discounted[mine])
                 shorter.append(probability[mine])
@@ -260,6 +263,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
                 backed = [(c, m & ~seen, k) for c, m, k in backed] + [(context, ~seen & (context_count > 0), context_count)]
             probability = direct
             context_count = block.one_before(count, texts_trained)
+            context_asked = block.one_before(sums[which, 1] > 0, True)
         wanted = np.concatenate([np.empty(0, np.uint64), *(c[m] for c, m, _ in backed)])
         contexts, place = np.unique(np.concatenate([*known, wanted]), return_inverse=True)
         own, asked = np.split(place, [len(place) - len(wanted)])
@@ -292,7 +296,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
                                      _unpack(needs, "<f8").reshape(-1, 3), bucket_bits)
 
     contexts = _answers(looked_up.select("block", "contexts", "needs").mapInArrow(ask_contexts, REQUEST), "<f8", 3,
-                        "backoff-weights")
+                        "backoff-weights", only_wanted=True)
 
     def finish(group: pa.Table) -> pa.Table:
         row = group.to_pylist()[0]
