@@ -8,8 +8,7 @@ discounts leave is the probability of a word never seen.
 
 Texts are read once and stored in *blocks*: some thousand texts as numbers into a list of their
 distinct words. A block asks for the corpus count of each distinct n-gram once, however often
-it has it. Requests are dealt to buckets by hash, so a very common word is one line of each block's
-request. Answers are stored as tables, partitioned in the same way, and go back to the blocks.
+it has it. Answers are stored as tables, partitioned by the n-grams' hashes, and go back to the blocks.
 """
 
 from __future__ import annotations
@@ -20,35 +19,18 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookshelf.session import new_work_dir
+from bookshelf.llm.exchange import REQUEST, by_block, mix, pack, requests, unpack
+from bookshelf.llm.stored import stored
 
 GOOD_TURING = 5  # higher counts are not discounted
 END, START = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"\n")  # no word holds white space
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """An array compressed by the place of its bytes; most numbers here are small."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
-
-
-def _store(df: DataFrame, label: str) -> DataFrame:
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _blocks(docs: DataFrame, held_out: Column, block_chars: int) -> DataFrame:
     """Stored blocks: ids, held-out marks and lengths of the texts, their tokens, and the words."""
     def block(number: int, rows: list, words: dict[bytes, int], tokens: list[np.ndarray]) -> pa.RecordBatch:
@@ -58,7 +40,7 @@ def _blocks(docs: DataFrame, held_out: Column, block_chars: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([
             pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([ids], pa.list_(pa.int64())),
             pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64())),
-            pa.array([_pack(np.concatenate(tokens).astype("<i4"))]), pa.array([hashes.astype("<u8").tobytes()])],
+            pa.array([pack(np.concatenate(tokens).astype("<i4"))]), pa.array([hashes.astype("<u8").tobytes()])],
             names=["block", "ids", "held", "lengths", "tokens", "words"])
 
     def read(batches):
@@ -76,24 +58,18 @@ def _blocks(docs: DataFrame, held_out: Column, block_chars: int) -> DataFrame:
         if rows:
             yield block(number, rows, words, tokens)
 
-    return _store(docs.select("doc_id", "text", held_out.alias("held")).mapInArrow(
+    return stored(docs.select("doc_id", "text", held_out.alias("held")).mapInArrow(
         read, "block long, ids array<long>, held array<boolean>, lengths array<long>, tokens binary, words binary"),
         "text-blocks")
 
 
-def _mix(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    mixed = before * np.uint64(0x9E3779B97F4A7C15) ^ word
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(29))
-
-
 class _Block:
     """The arrays of one stored block: its tokens by number and by hash, and the text of each."""
 
     def __init__(self, row: dict):
         self.ids, self.lengths = row["ids"], np.array(row["lengths"])
         self.held = np.array(row["held"], bool)
-        self.tokens = np.frombuffer(row["words"], "<u8")[_unpack(row["tokens"], "<i4")]
+        self.tokens = np.frombuffer(row["words"], "<u8")[unpack(row["tokens"], "<i4")]
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.trained = (~self.held[self.doc]).astype(np.float64)
@@ -110,29 +86,10 @@ class _Block:
         while True:
             yield context, keys
             context = self.one_before(keys, start[0])
-            keys, start = _mix(context, self.tokens), _mix(start, np.array([START], np.uint64))
-
-
-REQUEST = "bucket long, block long, keys binary, values binary"
-
+            keys, start = mix(context, self.tokens), mix(start, np.array([START], np.uint64))
 
-def _requests(block: int, keys: np.ndarray, values: np.ndarray, bucket_bits: int) -> Iterator[pa.RecordBatch]:
-    """Requests for the sums of ``values`` (a row for each key) over all blocks, one for each bucket.
 
-    The first bits of a key are its bucket, and the next 48 are sent in ascending order, as differences.
-    """
-    order = np.argsort(keys, kind="stable")
-    buckets = (keys[order] >> np.uint64(64 - bucket_bits)).astype(np.int64)
-    cuts = np.searchsorted(buckets, np.arange((1 << bucket_bits) + 1)).tolist()
-    short = (keys[order] << np.uint64(bucket_bits)) >> np.uint64(16)
-    rows = [(b, block, _pack(np.diff(short[i:j], prepend=np.uint64(0))), _pack(values[order[i:j]].ravel()))
-            for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                     names=["bucket", "block", "keys", "values"])
-
-
-def _answers(requests: DataFrame, kind: str, columns: int, label: str, only_wanted: bool = False) -> DataFrame:
+def _answers(asked: DataFrame, kind: str, columns: int, label: str, only_wanted: bool = False) -> DataFrame:
     """Stored answers (block, bucket, sums, first, counts).
 
     With ``only_wanted``, the last column of a request says whether its sums are wanted at all.
@@ -140,9 +97,9 @@ def _answers(requests: DataFrame, kind: str, columns: int, label: str, only_want
     with each sum from 1 to ``GOOD_TURING`` + 1, of keys with any, and the total.
     """
     def add(group: pa.Table) -> pa.Table:
-        parts = [np.cumsum(_unpack(k.as_py(), "<u8"), dtype=np.uint64) for k in group.column("keys")]
+        parts = [np.cumsum(unpack(k.as_py(), "<u8"), dtype=np.uint64) for k in group.column("keys")]
         sizes, keys = [len(p) for p in parts], np.concatenate(parts)
-        values = np.concatenate([_unpack(v.as_py(), kind).reshape(-1, columns) for v in group.column("values")])
+        values = np.concatenate([unpack(v.as_py(), kind).reshape(-1, columns) for v in group.column("values")])
         _, at, which = np.unique(keys, return_index=True, return_inverse=True)
         sums = np.column_stack([np.bincount(which, values[:, c]) for c in range(columns)])
         first = np.zeros(len(keys), np.uint8)
@@ -153,23 +110,18 @@ def _answers(requests: DataFrame, kind: str, columns: int, label: str, only_want
         if only_wanted:
             back[values[:, -1] == 0] = 0
         return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
-                         "sums": [_pack(s.ravel()) for s in np.split(back, cuts)],
-                         "first": [_pack(f) for f in np.split(first, cuts)],
+                         "sums": [pack(s.ravel()) for s in np.split(back, cuts)],
+                         "first": [pack(f) for f in np.split(first, cuts)],
                          "counts": pa.array([counts] + [None] * (len(sizes) - 1), pa.list_(pa.float64()))})
 
-    return _store(requests.groupBy("bucket").applyInArrow(
+    return stored(asked.groupBy("bucket").applyInArrow(
         add, "block long, bucket long, sums binary, first binary, counts array<double>"), label)
 
 
-def _by_block(answers: DataFrame, name: str) -> DataFrame:
-    """Each block's answers, in the order of its requests."""
-    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "sums", "first"))).alias(name))
-
-
 def _read(answers: list[dict], kind: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """The sums and first marks of a block's keys, in ascending order of the keys."""
-    return (np.concatenate([_unpack(a["sums"], kind) for a in answers]).reshape(-1, columns).astype(np.float64),
-            np.concatenate([_unpack(a["first"], "u1") for a in answers]).astype(bool))
+    return (np.concatenate([unpack(a["sums"], kind) for a in answers]).reshape(-1, columns).astype(np.float64),
+            np.concatenate([unpack(a["first"], "u1") for a in answers]).astype(bool))
 
 
 def _counts_of_counts(answers: DataFrame) -> list[float]:
@@ -220,7 +172,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
                     _, keys = next(islice(block.n_grams(), n - 1, None))
                     keys, which = np.unique(keys, return_inverse=True)
                     counts = [np.bincount(which, weights) for weights in (block.trained, 1 - block.trained)]
-                    yield from _requests(row["block"], keys, np.column_stack(counts).astype("<i8"), bucket_bits)
+                    yield from requests(row["block"], keys, np.column_stack(counts).astype("<i8"), bucket_bits)
         return ask
 
     counted = [_answers(blocks.mapInArrow(ask_counts(n), REQUEST), "<i8", 2, f"{n}-gram-counts")
@@ -277,14 +229,14 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
             "lengths": [block.lengths.tolist()], "known": [n_known.tolist()],
             "base": [np.bincount(block.doc, base, n_texts).tolist()],
             "score": [np.bincount(block.doc, score, n_texts).tolist()],
-            "texts": [_pack(texts.astype("<i4"))], "asked": [_pack(asked.astype("<i4"))],
-            "seen": [_pack(times.astype("<i8"))],
-            "contexts": [_pack(np.diff(contexts, prepend=np.uint64(0)))], "needs": [_pack(needs.ravel())]})
+            "texts": [pack(texts.astype("<i4"))], "asked": [pack(asked.astype("<i4"))],
+            "seen": [pack(times.astype("<i8"))],
+            "contexts": [pack(np.diff(contexts, prepend=np.uint64(0)))], "needs": [pack(needs.ravel())]})
 
     joined = blocks
     for n, answers in enumerate(counted, 1):
-        joined = joined.join(_by_block(answers, f"counts_{n}"), "block")
-    looked_up = _store(joined.groupBy("block").applyInArrow(
+        joined = joined.join(by_block(answers, f"counts_{n}", "sums", "first"), "block")
+    looked_up = stored(joined.groupBy("block").applyInArrow(
         look_up, "block long, ids array<long>, held array<boolean>, lengths array<long>, known array<double>, "
                  "base array<double>, score array<double>, texts binary, asked binary, seen binary, "
                  "contexts binary, needs binary"), "looked-up")
@@ -292,23 +244,23 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
     def ask_contexts(batches):
         for batch in batches:
             for number, keys, needs in zip(*(c.to_pylist() for c in batch.columns)):
-                yield from _requests(number, np.cumsum(_unpack(keys, "<u8"), dtype=np.uint64),
-                                     _unpack(needs, "<f8").reshape(-1, 3), bucket_bits)
+                yield from requests(number, np.cumsum(unpack(keys, "<u8"), dtype=np.uint64),
+                                     unpack(needs, "<f8").reshape(-1, 3), bucket_bits)
 
     contexts = _answers(looked_up.select("block", "contexts", "needs").mapInArrow(ask_contexts, REQUEST), "<f8", 3,
                         "backoff-weights", only_wanted=True)
 
     def finish(group: pa.Table) -> pa.Table:
         row = group.to_pylist()[0]
-        sums = _read(row["c"], "<f8", 3)[0][_unpack(row["asked"], "<i4")]
-        weight = np.log10((1 - sums[:, 0] / (_unpack(row["seen"], "<i8") + 1)) / (1 - sums[:, 1]))
+        sums = _read(row["c"], "<f8", 3)[0][unpack(row["asked"], "<i4")]
+        weight = np.log10((1 - sums[:, 0] / (unpack(row["seen"], "<i8") + 1)) / (1 - sums[:, 1]))
         n = len(row["ids"])
         return pa.table({
             "doc_id": pa.array(row["ids"], pa.int64()), "held_out": row["held"], "n_tokens": row["lengths"],
             "n_known": pa.array(np.array(row["known"]).astype(np.int64)),
             "train_tokens": pa.array(np.full(n, int(trained))), "base_score": row["base"],
-            "score": np.array(row["score"]) + np.bincount(_unpack(row["texts"], "<i4"), weight, n)})
+            "score": np.array(row["score"]) + np.bincount(unpack(row["texts"], "<i4"), weight, n)})
 
-    return looked_up.drop("contexts", "needs").join(_by_block(contexts, "c"), "block").groupBy("block").applyInArrow(
+    return looked_up.drop("contexts", "needs").join(by_block(contexts, "c", "sums", "first"), "block").groupBy("block").applyInArrow(
         finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                 "score double")

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookshelf.llm import chunking, katz, mixing, nearest, packing, privacy, quality, simhash, token_files, urls, whitening
+from bookshelf.llm import chunking, katz, mixing, nearest, packing, privacy, quality, repeats, simhash, token_files, urls, whitening
 from bookshelf.llm.blocked_terms import BLOCKED_TERMS
 from bookshelf.llm.neighbours import map_with_next
 from bookshelf.llm.stored import stored
@@ -157,3 +157,9 @@ def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
         .join(F.broadcast(fits), "size").select(
             "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", F.col("col").alias("whitened"),
             F.get("explained", F.col("pos")).alias("explained"), "identity_error")
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without the passages of 13 words or more that an earlier one has, as checksums."""
+    left = repeats.remove_repeats(read_table(spark, base, "documents"), window=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
