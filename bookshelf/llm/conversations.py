@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +145,7 @@ def _parts(ordered: DataFrame, chunk_bits: int) -> DataFrame:
         "code", F.col("is_first").isNull().alias("again"))
 
     def gather(group: pa.Table) -> pa.Table:
-        group = group.take(pa.compute.sort_indices(group, [("place", "ascending")]))
+        group = group.take(pc.sort_indices(group, [("place", "ascending")]))
         conv, code = group.column("conv_id").to_numpy(), group.column("code").to_numpy()
         again, turns = group.column("again").to_numpy(), group.column("turn").to_pylist()
         fault = np.select([code & MUST_GO > 0, again, code & IS_CUT_OFF > 0], [1, 2, 3])
@@ -213,7 +214,7 @@ def _entries(parts: DataFrame) -> DataFrame:
                          for c, a, last in zip(codes, after, is_last)], pa.list_(pa.int32()))
 
     def string_together(group: pa.Table) -> pa.Table:
-        group = group.take(pa.compute.sort_indices(group, [("chunk", "ascending")]))
+        group = group.take(pc.sort_indices(group, [("chunk", "ascending")]))
         state, found = 0, []
         for leads_to in group.column("exits").to_pylist():
             found.append(state)

@@ -33,30 +33,31 @@ _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 def _blocks(docs: DataFrame, held_out: Column, block_chars: int) -> DataFrame:
     """Stored blocks: ids, held-out marks and lengths of the texts, their tokens, and the words."""
-    def block(number: int, rows: list, words: dict[bytes, int], tokens: list[np.ndarray]) -> pa.RecordBatch:
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
-        hashes[0] = END
+    def block(number: int, rows: list, words: list[bytes]) -> pa.RecordBatch:
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
         ids, held, lengths = zip(*rows)
         return pa.RecordBatch.from_arrays([
             pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([ids], pa.list_(pa.int64())),
             pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64())),
-            pa.array([pack(np.concatenate(tokens).astype("<i4"))]), pa.array([hashes.astype("<u8").tobytes()])],
+            pa.array([pack(coded.indices.to_numpy().astype("<i4"))]), pa.array([hashes.astype("<u8").tobytes()])],
             names=["block", "ids", "held", "lengths", "tokens", "words"])
 
     def read(batches):
-        number, size, rows, words, tokens = 0, 0, [], {b" ": 0}, []
+        number, size, rows, words = 0, 0, [], []
         for batch in batches:
             for doc_id, text, held in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = (text.as_py() or "").encode().translate(_LOWER)
-                found = [words.setdefault(w, len(words)) for w in data.split()] + [0]
-                tokens.append(np.array(found, np.int32))
-                rows.append((doc_id, held, len(found)))
+                before = len(words)
+                words += data.split()
+                words.append(b" ")  # the end mark
+                rows.append((doc_id, held, len(words) - before))
                 size += len(data) + 1
                 if size >= block_chars:
-                    yield block(number, rows, words, tokens)
-                    number, size, rows, words, tokens = number + 1, 0, [], {b" ": 0}, []
+                    yield block(number, rows, words)
+                    number, size, rows, words = number + 1, 0, [], []
         if rows:
-            yield block(number, rows, words, tokens)
+            yield block(number, rows, words)
 
     return stored(docs.select("doc_id", "text", held_out.alias("held")).mapInArrow(
         read, "block long, ids array<long>, held array<boolean>, lengths array<long>, tokens binary, words binary"),

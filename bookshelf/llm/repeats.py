@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -88,34 +89,35 @@ class SuffixAutomaton:
 
 def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
     """Stored blocks: ids and lengths of some texts, their words as numbers, and the list of words."""
-    def block(number: int, ids: list, lengths: list, words: dict[bytes, int], tokens: list) -> pa.RecordBatch:
-        numbers = np.concatenate(tokens)
+    def block(number: int, ids: list, lengths: list, words: list[bytes]) -> pa.RecordBatch:
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        numbers = coded.indices.to_numpy()
         # Frequent words get low numbers, which take less space.
-        order = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
-        rank = np.empty(len(words), np.int32)
-        rank[order] = np.arange(len(words))
-        listed = list(words)
+        order = np.argsort(-np.bincount(numbers, minlength=len(coded.dictionary)), kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        listed = coded.dictionary.take(pa.array(order)).to_pylist()
         return pa.RecordBatch.from_arrays([
             pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([ids], pa.list_(pa.int64())),
             pa.array([lengths], pa.list_(pa.int64())), pa.array([pack(rank[numbers])]),
-            pa.array([zstandard.compress(b"\n".join(listed[i] for i in order), 3)])],
+            pa.array([zstandard.compress(b"\n".join(listed), 3)])],
             names=["block", "ids", "lengths", "tokens", "words"])
 
     def read(batches):
-        number, size, ids, lengths, words, tokens = 0, 0, [], [], {}, []
+        number, size, ids, lengths, words = 0, 0, [], [], []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = (text.as_py() or "").encode()
-                found = [words.setdefault(w, len(words)) for w in data.split()]
+                before = len(words)
+                words += data.split()
                 ids.append(doc_id)
-                lengths.append(len(found))
-                tokens.append(np.array(found, np.int32))
+                lengths.append(len(words) - before)
                 size += len(data) + 1
                 if size >= block_chars:
-                    yield block(number, ids, lengths, words, tokens)
-                    number, size, ids, lengths, words, tokens = number + 1, 0, [], [], {}, []
+                    yield block(number, ids, lengths, words)
+                    number, size, ids, lengths, words = number + 1, 0, [], [], []
         if ids:
-            yield block(number, ids, lengths, words, tokens)
+            yield block(number, ids, lengths, words)
 
     return stored(docs.select("doc_id", "text").mapInArrow(
         read, "block long, ids array<long>, lengths array<long>, tokens binary, words binary"), "word-blocks")
@@ -155,30 +157,34 @@ class _Block:
         first, last = whole[np.append(0, ends + 1)], whole[np.append(ends, len(whole) - 1)]
         return mix(lowest[first], np.zeros(1, np.uint64)), first, last
 
-    def open_segments(self, answers: list[dict]) -> tuple[dict[bytes, list], list[tuple[int, int, int]]]:
+    def open_segments(self, answers: list[dict]) -> tuple[dict[bytes, list], np.ndarray]:
         """Segments that other documents may have: the distinct ones, and the places of all.
 
-        A distinct one has its number, key and the lowest id of its documents here; a place has a
-        number and the starts of its first and last window. Segments of very common anchors are
-        taken window by window, each with a key of its own.
+        A distinct one has its number, key and the lowest id of its documents here; a place, a column of
+        the second result, has a number and the starts of its first and last window. Segments of very
+        common anchors are taken window by window, each with a key of its own.
         """
         keys, first, last = self.segments()
         known, which = np.unique(keys, return_inverse=True)
         verdict = np.concatenate([np.zeros(0, np.uint8), *(unpack(a["verdicts"], "u1") for a in answers)])[which]
-        data, distinct, places = self.tokens.tobytes(), {}, []
-        for i in np.flatnonzero(verdict).tolist():
-            a, b, doc_id = int(first[i]), int(last[i]), int(self.order[self.doc[first[i]]])
-            for start, end in [(a, b)] if verdict[i] == 1 else [(w, w) for w in range(a, b + 1)]:
-                content = data[4 * start:4 * (end + self.window)]
-                own = distinct.get(content)
-                if own is None:
-                    key = int(keys[i]) if verdict[i] == 1 else xxhash.xxh64_intdigest(
-                        self.hashes[self.tokens[start:end + self.window]].tobytes())
-                    own = distinct[content] = [len(distinct), key, doc_id]
-                elif doc_id < own[2]:
-                    own[2] = doc_id
-                places.append((own[0], start, end))
-        return distinct, places
+        times = np.where(verdict == 2, last - first + 1, verdict.astype(bool))
+        own = np.repeat(np.arange(len(keys)), times)
+        split = verdict[own] == 2
+        start = first[own] + np.where(split, np.arange(len(own)) - np.repeat(np.cumsum(times) - times, times), 0)
+        end = np.where(split, start, last[own])
+        data, distinct, numbers = self.tokens.tobytes(), {}, []
+        for a, b, key, doc_id, alone in zip(start.tolist(), (end + self.window).tolist(), keys[own].tolist(),
+                                            self.order[self.doc[start]].tolist(), split.tolist()):
+            content = data[4 * a:4 * b]
+            entry = distinct.get(content)
+            if entry is None:
+                if alone:
+                    key = xxhash.xxh64_intdigest(self.hashes[self.tokens[a:b]].tobytes())
+                entry = distinct[content] = [len(distinct), key, doc_id]
+            elif doc_id < entry[2]:
+                entry[2] = doc_id
+            numbers.append(entry[0])
+        return distinct, np.array([numbers, start, end], np.int64)
 
 
 def _anchor_verdicts(blocks: DataFrame, window: int, bucket_bits: int, common: int) -> DataFrame:
@@ -208,21 +214,35 @@ def _anchor_verdicts(blocks: DataFrame, window: int, bucket_bits: int, common: i
                   .applyInArrow(judge, "block long, bucket long, verdicts binary"), "anchor-verdicts")
 
 
-SEGMENTS = "bucket long, block long, ids binary, sizes binary, tokens binary, words binary"
+SEGMENTS = "bucket long, block long, keys binary, ids binary, sizes binary, tokens binary, words binary"
 
 
-def _pass_shard(segments: list[tuple[int, list]], window: int) -> list[int]:
-    """For each (id, words), a bit for each window that stands in a segment with a smaller id."""
+def _pass_shard(segments: list[tuple[int, int, list]], window: int) -> list[int]:
+    """For each (id, key, words), a bit for each window that stands in a segment with a smaller id.
+
+    Only segments with the same key can share windows. Where all of them are equal, as among whole
+    copies of a document, the smallest id says it all, and only the others need the automaton.
+    """
+    lowest: dict[int, int] = {}
+    example: dict[int, list] = {}
+    mixed = set()
+    for doc_id, key, words in segments:
+        if example.setdefault(key, words) != words:
+            mixed.add(key)
+        lowest[key] = min(doc_id, lowest.get(key, doc_id))
     automaton, found, held, current = SuffixAutomaton(), [0] * len(segments), [], None
     for i in sorted(range(len(segments)), key=lambda i: segments[i][0]):
-        doc_id, words = segments[i]
+        doc_id, key, words = segments[i]
+        every = (1 << len(words) - window + 1) - 1
+        if key not in mixed:
+            found[i] = every if doc_id > lowest[key] else 0
+            continue
         if doc_id != current:
             for new in held:
                 automaton.add(new)
             held, current = [], doc_id
-        lengths = automaton.matches(words)[window - 1:]
-        found[i] = sum(1 << n for n, length in enumerate(lengths) if length >= window)
-        if found[i] + 1 != 1 << len(lengths):
+        found[i] = sum(1 << n for n, length in enumerate(automaton.matches(words)[window - 1:]) if length >= window)
+        if found[i] != every:
             held.append(words)
     return found
 
@@ -255,20 +275,21 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_chars: int = 8_000_0
                     if i < j:
                         own = [contents[k] for k in order[i:j]]
                         words, tokens = np.unique(np.frombuffer(b"".join(own), "<i4"), return_inverse=True)
-                        rows.append((bucket, row["block"], pack(ids[order[i:j]]),
+                        rows.append((bucket, row["block"], keys[order[i:j]].tobytes(), pack(ids[order[i:j]]),
                                      pack(np.array([len(c) // 4 for c in own], "<i4")), pack(tokens.astype("<i4")),
                                      block.hashes[words].tobytes()))
                 if rows:
-                    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+                    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                     names=["bucket", "block", "ids", "sizes", "tokens", "words"])
+                                                     names=["bucket", "block", "keys", "ids", "sizes", "tokens", "words"])
 
     def search(group: pa.Table) -> pa.Table:
         segments, counts = [], []
         for row in group.to_pylist():
             words = np.frombuffer(row["words"], "<u8")[unpack(row["tokens"], "<i4")].tolist()
             ends = np.cumsum(unpack(row["sizes"], "<i4")).tolist()
-            segments += [(doc_id, words[a:b]) for doc_id, a, b in zip(unpack(row["ids"], "<i8").tolist(), [0, *ends], ends)]
+            segments += [(doc_id, key, words[a:b]) for doc_id, key, a, b in zip(
+                unpack(row["ids"], "<i8").tolist(), np.frombuffer(row["keys"], "<u8").tolist(), [0, *ends], ends)]
             counts.append(len(ends))
         found = np.array(_pass_shard(segments, window), "<u4")
         return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
@@ -289,23 +310,20 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_chars: int = 8_000_0
                 order = np.argsort(np.array([key for _, key, _ in distinct.values()], np.uint64), kind="stable")
                 if len(order):
                     bits[order] = np.concatenate([unpack(f["found"], "<u4") for f in row["found"]])
+                number, start, end = places
+                copied = block.order[block.doc[start]] > lows[number]  # all of it stands in an earlier document here
                 edges = np.zeros(len(block.tokens) + 1, np.int64)
-                for number, start, end in places:
-                    if block.order[block.doc[start]] > lows[number]:  # all of it stands in an earlier document here
-                        edges[start] += 1
-                        edges[end + window] -= 1
-                        continue
-                    for at in range(start, end + 1):
-                        if bits[number] >> (at - start) & 1:
-                            edges[at] += 1
-                            edges[at + window] -= 1
-                keep, out = np.cumsum(edges)[:-1] == 0, []
-                for doc_id, n, stop in zip(block.ids, block.lengths.tolist(), np.cumsum(block.lengths).tolist()):
-                    left = block.tokens[stop - n:stop][keep[stop - n:stop]].tolist()
-                    out.append((doc_id, n, n - len(left), b" ".join(map(block.words.__getitem__, left)).decode()))
+                for at in range(window - min(ANCHOR_WORDS, window) + 1):
+                    gone = start[(start + at <= end) & (copied | (bits[number] >> at & 1 > 0))] + at
+                    edges += np.bincount(gone, minlength=len(edges)) - np.bincount(gone + window, minlength=len(edges))
+                keep = np.cumsum(edges)[:-1] == 0
+                left = np.bincount(block.doc, keep, len(block.lengths)).astype(np.int64)
+                words = pa.array(block.words, pa.large_binary()).take(pa.array(block.tokens[keep]))
+                texts = pc.binary_join(pa.LargeListArray.from_arrays(np.append(0, np.cumsum(left)), words),
+                                               pa.scalar(b" ", pa.large_binary()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*out), [pa.int64(), pa.int64(), pa.int64(), pa.large_string()])],
-                    names=["doc_id", "n_words", "n_removed", "text"])
+                    [pa.array(block.ids, pa.int64()), pa.array(block.lengths), pa.array(block.lengths - left),
+                     texts.cast(pa.large_string())], names=["doc_id", "n_words", "n_removed", "text"])
 
     return known.join(by_block(found, "found", "found"), "block", "left") \
         .mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
