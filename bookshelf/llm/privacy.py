@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookshelf.llm.stored import stored
+from bookshelf.llm.stored import rows_with_keys, stored
 from bookshelf.session import new_work_dir
 
 TERM = "term"
-_PARTS = 1 << 20  # of texts by hash; a list of them is small enough for every executor
 
 # Each pattern may start where the last match ended, or where no character stands before that could
 # be part of the match: a longer match would have begun there. The possessive groups end where the
@@ -135,16 +134,15 @@ def term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     A place is a whole run of letters, whatever stands beside it. Texts are searched for the
     spellings they have, and only those with a term are searched. Most others are left out before
-    texts are moved: they are in a part that has no text with a term.
+    texts are moved.
     """
-    part = F.pmod(F.xxhash64("text_id"), F.lit(_PARTS)).alias("part")
     texts = docs.select(_text_id(F.col("text")), F.coalesce("text", F.lit("")).alias("text"))
     spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_LETTER + "++"), F.lit(0)))
     used = stored(texts.select("text_id", F.explode(spellings).alias("word")).withColumn("term", F.lower("word"))
                   .join(terms, "term").groupBy("text_id").agg(F.collect_set("word").alias("words")), "texts-with-terms")
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{_LETTER})"))
     places = F.transform(_matches(F.col("text"), pattern, F.lit(0)), lambda m: F.struct(m["start"], m["end"]))
-    some = texts.withColumn("part", part).join(F.broadcast(used.select(part).distinct()), "part", "left_semi")
+    some, _ = rows_with_keys(texts, used, "text_id")
     return stored(some.select("text_id", "text").dropDuplicates(["text_id"]).join(used, "text_id")
                   .select("text_id", places.alias("terms")), "term-places")
 
@@ -159,7 +157,9 @@ def all_spans(found: DataFrame, places: DataFrame) -> DataFrame:
     alone = F.filter("terms", lambda t: ~F.exists("base", lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"])))
     more = F.transform(alone, lambda t: F.struct(F.lit(TERM).alias("kind"), t["start"].alias("start"),
                                                  t["end"].alias("end")))
-    return found.join(places, "text_id", "left").withColumn("base", base).withColumn(
+    some, others = rows_with_keys(found, places, "text_id")
+    joined = some.join(places, "text_id", "left").unionByName(others, allowMissingColumns=True)
+    return joined.withColumn("base", base).withColumn(
         "all", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", more)))
 
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookshelf.llm.stored import stored
+from bookshelf.llm.stored import rows_with_keys, stored
 from bookshelf.operators.components import connected_components
 
 BITS = 64
@@ -186,4 +186,7 @@ def drop_near_duplicates(docs: DataFrame, path: str, shingle_words: int, max_bit
     grouped = duplicate_groups(printed.select("doc_id", "row", "fingerprint"), max_bits)
     kept = grouped.groupBy("group").agg(
         F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
-    return printed.join(stored(kept.select("row"), "kept-rows"), "row", "left_semi").select("doc.*")
+    dropped = stored(grouped.select("row").join(kept.select("row"), "row", "left_anti"), "dropped-rows")
+    # Most documents stay, and stay where they are.
+    some, others = rows_with_keys(printed, dropped, "row")
+    return others.unionByName(some.join(dropped, "row", "left_anti")).select("doc.*")

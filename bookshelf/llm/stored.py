@@ -1,8 +1,9 @@
-"""Intermediate tables that are written once, so that Spark knows their size."""
+"""Intermediate tables that are written once, and joins that leave most of a large table in place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bookshelf.session import new_work_dir
 
@@ -16,3 +17,19 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+PARTS = 1 << 20  # a list of them is small enough for every executor
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` whose ``key`` may be in ``keys``, and those whose key certainly isn't.
+
+    Keys are told apart by hash, in so many parts that a few keys leave most of them empty. So rows
+    are sorted out where they are, and only the first result need be moved to meet ``keys``.
+    Rows with a null key are in the second.
+    """
+    part = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(PARTS))).alias("_part")
+    used = F.broadcast(keys.select(part).distinct())
+    marked = table.withColumn("_part", part)
+    return marked.join(used, "_part", "left_semi").drop("_part"), marked.join(used, "_part", "left_anti").drop("_part")
