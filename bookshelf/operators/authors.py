@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bookshelf.functions.answers import author_summary, known_work
 from bookshelf.functions.text import normal_form, utc_day
+from bookshelf.operators.as_of import latest_before
 from bookshelf.operators.listing import review_scores
 from bookshelf.operators.ordering import top_k
 from bookshelf.operators.requests import distinct_requests
@@ -105,6 +106,26 @@ def author_info(author_lookups: DataFrame, work_responses: DataFrame, summary_re
     return answered.select("name", "known_work", "summary", "status")
 
 
+def author_answers_at_lookup(author_lookups: DataFrame, work_responses: DataFrame,
+                             summary_responses: DataFrame) -> DataFrame:
+    """Every distinct lookup with what the captures at its time had to say; later ones never count."""
+    found = distinct_requests(author_lookups).select("seq", "received_at", "name")
+    for responses, extract, service, value in ((work_responses, known_work, "work", "known_work"),
+                                               (summary_responses, author_summary, "summary", "summary")):
+        time = f"{service}_fetched_at"
+        answer = extract(F.col("body"))
+        answers = responses.dropDuplicates(["name", "fetched_at"]).select(
+            "name", F.col("fetched_at").alias(time), answer["value"].alias(value), answer["status"].alias(f"_{service}_status"))
+        found = latest_before(found, answers.select("name", time), "name", "received_at", time) \
+            .join(answers, ["name", time], "left")
+    statuses = F.col("_work_status"), F.col("_summary_status")
+    status = F.when(F.col("name").isNull(), MISSING_NAME).when(statuses[0].isNull() | statuses[1].isNull(), NO_RESPONSE) \
+        .when((statuses[0] != OK) | (statuses[1] != OK), BAD_RESPONSE).otherwise(OK)
+    return found.withColumn("status", status).select(
+        "seq", "received_at", "name", "work_fetched_at", "summary_fetched_at",
+        *[F.when(F.col("status") == OK, F.col(c)).alias(c) for c in ("known_work", "summary")], "status")
+
+
 def authors_to_fetch(author_lookups: DataFrame, books: DataFrame, work_responses: DataFrame,
                      summary_responses: DataFrame) -> DataFrame:
     """Names from lookups and the catalogue that lack a capture from one or both services."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookshelf import schemas
-from bookshelf.operators import authors, changes, listing, quality, replay, requests, search
+from bookshelf.operators import authors, changes, completion, listing, quality, replay, requests, search, similar
 from bookshelf.session import output_folder, path_exists
 from bookshelf.sources import Tables, archive_requests, read_payloads, read_request_lines
 
@@ -243,6 +243,21 @@ def index_catalogue(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     return run.outputs
 
 
+def suggest_similar_books(spark: SparkSession, base: str, out: str, k: int = 5) -> dict[str, str]:
+    """Write the weighted words of all summaries, and the k most similar books for each one."""
+    run = Run(spark, base, out)
+    run.step("words", lambda: similar.summary_words(run.tables["books"]))
+    run.step("suggestions", lambda: similar.similar_books(run.read("words", similar.SUMMARY_WORDS), k))
+    return run.outputs
+
+
+def index_titles(spark: SparkSession, base: str, out: str, k: int = 5) -> dict[str, str]:
+    """Write the completion table of the whole catalogue, from which any typed title is completed."""
+    run = Run(spark, base, out)
+    run.step("completions", lambda: completion.title_completions(run.tables["books"], run.tables["reviews"], k))
+    return run.outputs
+
+
 def publish_author_pages(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Write one page per catalogue author as JSON lines that keep null fields."""
     run = Run(spark, base, out)

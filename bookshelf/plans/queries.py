@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookshelf import schemas, streaming
-from bookshelf.operators import authors, changes, estimates, listing, models, quality, replay, requests, search
+from bookshelf.operators import authors, changes, completion, estimates, listing, models, quality, replay, requests, \
+    reviews, search
 from bookshelf.plans import jobs
 from bookshelf.session import new_work_dir
 from bookshelf.sources import Tables, archive_requests
@@ -365,6 +366,39 @@ def author_pages(spark, base) -> DataFrame:
     return _written(spark, base, jobs.publish_author_pages, "pages", AUTHOR_PAGES)
 
 
+SUGGESTIONS = "book_id bigint, rank int, similar_book_id bigint, similarity double"
+
+
+def similar_books(spark, base, k: int = 5) -> DataFrame:
+    """Compare the summaries of all books and return the k most similar ones for each."""
+    return _written(spark, base, jobs.suggest_similar_books, "suggestions", SUGGESTIONS, k=k)
+
+
+def title_completion(spark, base, k: int = 5) -> DataFrame:
+    """Write the completion table of all titles and return it."""
+    return _written(spark, base, jobs.index_titles, "completions", completion.COMPLETIONS, k=k)
+
+
+def author_answers_at_lookup(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return authors.author_answers_at_lookup(t["author_lookups"], t["work_responses"], t["summary_responses"])
+
+
+# Reviews by the time they came in.
+
+def _dated_reviews(t: Tables) -> DataFrame:
+    return reviews.dated_reviews(t["review_receipts"], t["review_requests"])
+
+
+def score_report(spark, base) -> DataFrame:
+    t = _t(spark, base)
+    return reviews.score_report(t["books"], _dated_reviews(t))
+
+
+def review_bursts(spark, base, gap_seconds: int = 3_600, n: int = 5) -> DataFrame:
+    return reviews.review_bursts(_dated_reviews(_t(spark, base)), gap_seconds, n)
+
+
 # Estimates, samples and models.
 
 def approx_distinct_authors(spark, base) -> DataFrame:

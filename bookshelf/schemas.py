@@ -18,6 +18,13 @@ REVIEWS = StructType([
     StructField("review_score", DoubleType()),
 ])
 
+REVIEW_RECEIPTS = StructType([
+    StructField("receipt_id", LongType(), False),
+    StructField("received_at", TimestampType(), False),
+    StructField("book_id", LongType()),
+    StructField("review_score", DoubleType()),
+])
+
 BOOK_REQUESTS = StructType([
     StructField("seq", LongType(), False),
     StructField("received_at", TimestampType(), False),
@@ -54,6 +61,7 @@ RESPONSES = StructType([
 TABLES = {
     "books": BOOKS,
     "reviews": REVIEWS,
+    "review_receipts": REVIEW_RECEIPTS,
     "book_requests": BOOK_REQUESTS,
     "review_requests": REVIEW_REQUESTS,
     "patch_requests": PATCH_REQUESTS,
