@@ -19,49 +19,14 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookshelf.llm.exchange import REQUEST, by_block, mix, pack, requests, unpack
-from bookshelf.llm.stored import stored
+from bookshelf.llm.exchange import REQUEST, block_words, by_block, mix, pack, requests, unpack, word_blocks
+from bookshelf.llm.stored import free_shuffles, stored
 
 GOOD_TURING = 5  # higher counts are not discounted
-END, START = xxhash.xxh64_intdigest(b" "), xxhash.xxh64_intdigest(b"\n")  # no word holds white space
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-
-
-def _blocks(docs: DataFrame, held_out: Column, block_chars: int) -> DataFrame:
-    """Stored blocks: ids, held-out marks and lengths of the texts, their tokens, and the words."""
-    def block(number: int, rows: list, words: list[bytes]) -> pa.RecordBatch:
-        coded = pa.array(words, pa.binary()).dictionary_encode()
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        ids, held, lengths = zip(*rows)
-        return pa.RecordBatch.from_arrays([
-            pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([ids], pa.list_(pa.int64())),
-            pa.array([held], pa.list_(pa.bool_())), pa.array([lengths], pa.list_(pa.int64())),
-            pa.array([pack(coded.indices.to_numpy().astype("<i4"))]), pa.array([hashes.astype("<u8").tobytes()])],
-            names=["block", "ids", "held", "lengths", "tokens", "words"])
-
-    def read(batches):
-        number, size, rows, words = 0, 0, [], []
-        for batch in batches:
-            for doc_id, text, held in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                data = (text.as_py() or "").encode().translate(_LOWER)
-                before = len(words)
-                words += data.split()
-                words.append(b" ")  # the end mark
-                rows.append((doc_id, held, len(words) - before))
-                size += len(data) + 1
-                if size >= block_chars:
-                    yield block(number, rows, words)
-                    number, size, rows, words = number + 1, 0, [], []
-        if rows:
-            yield block(number, rows, words)
-
-    return stored(docs.select("doc_id", "text", held_out.alias("held")).mapInArrow(
-        read, "block long, ids array<long>, held array<boolean>, lengths array<long>, tokens binary, words binary"),
-        "text-blocks")
+START = xxhash.xxh64_intdigest(b"\n")  # no word is a line break
 
 
 class _Block:
@@ -69,8 +34,8 @@ class _Block:
 
     def __init__(self, row: dict):
         self.ids, self.lengths = row["ids"], np.array(row["lengths"])
-        self.held = np.array(row["held"], bool)
-        self.tokens = np.frombuffer(row["words"], "<u8")[unpack(row["tokens"], "<i4")]
+        self.held = np.array(row["marks"], bool)
+        self.tokens = block_words(row)[1][unpack(row["tokens"], "<i4")]
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.trained = (~self.held[self.doc]).astype(np.float64)
@@ -115,8 +80,8 @@ def _answers(asked: DataFrame, kind: str, columns: int, label: str, only_wanted:
                          "first": [pack(f) for f in np.split(first, cuts)],
                          "counts": pa.array([counts] + [None] * (len(sizes) - 1), pa.list_(pa.float64()))})
 
-    return stored(asked.groupBy("bucket").applyInArrow(
-        add, "block long, bucket long, sums binary, first binary, counts array<double>"), label)
+    return free_shuffles(stored(asked.groupBy("bucket").applyInArrow(
+        add, "block long, bucket long, sums binary, first binary, counts array<double>"), label))
 
 
 def _read(answers: list[dict], kind: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +126,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
     the text. Each context is taken as seen once more than it was, followed by something new, so that
     an unseen continuation is never impossible. An empty table gives an empty result.
     """
-    blocks = _blocks(docs, held_out, block_chars)
+    blocks = word_blocks(docs.select("doc_id", "text", held_out), block_chars, lower=True, end_mark=True)
     total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     bucket_bits = max(1, (total // bucket_tokens).bit_length())
 
@@ -183,7 +148,7 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
     # The probability that the word discounts leave for a word never seen.
     seen_mass = trained - sum(r * n * (1 - left[0][r]) for r, n in enumerate(word_counts, 1))
     unseen_word = 1 - seen_mass / (trained + 1)
-    texts_trained = blocks.agg(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
+    texts_trained = blocks.agg(F.sum(F.size(F.filter("marks", lambda h: ~h)))).first()[0] or 0
 
     def look_up(group: pa.Table) -> pa.Table:
         """Sums for each text as far as this block knows them, and what each context still needs."""
@@ -237,10 +202,10 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
     joined = blocks
     for n, answers in enumerate(counted, 1):
         joined = joined.join(by_block(answers, f"counts_{n}", "sums", "first"), "block")
-    looked_up = stored(joined.groupBy("block").applyInArrow(
+    looked_up = free_shuffles(stored(joined.groupBy("block").applyInArrow(
         look_up, "block long, ids array<long>, held array<boolean>, lengths array<long>, known array<double>, "
                  "base array<double>, score array<double>, texts binary, asked binary, seen binary, "
-                 "contexts binary, needs binary"), "looked-up")
+                 "contexts binary, needs binary"), "looked-up"))
 
     def ask_contexts(batches):
         for batch in batches:

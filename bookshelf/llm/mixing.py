@@ -5,7 +5,8 @@ Each source's share of all tokens is raised to an exponent from 1 (the corpus as
 are. Bisection finds the smallest exponent that keeps the entropy of that mix within its limit.
 Every source is then read in
 *epochs*: each is a new permutation of the source's blocks, and the last one ends when the
-source's budget is used up.
+source's budget is used up. All sources are read side by side, each spread evenly over the whole
+order, so that every part of it has the target weights.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def find_exponent(sources: DataFrame, target_entropy: float, max_repeats: float,
 
 def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entropy: float, max_repeats: float,
                 seed: int = 0) -> DataFrame:
-    """``doc`` (a row of ``docs``), ``epoch`` and ``block``, its block's place in that epoch.
+    """``doc`` (a row of ``docs``), ``epoch``, and ``place``, from 0 to 1, at which it is read.
 
     The budget is the smallest that reads every document at least once, so no source loses any,
     and a source's tokens relative to others follow its weight. Documents without a source, or
@@ -81,11 +82,17 @@ def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entro
     epochs = F.least(F.pow(F.lit(largest) / F.col("all"), F.lit(1 - exponent)), F.lit(float(max_repeats)))
     whole = F.floor(epochs + 1e-9)
     plan = sources.withColumnRenamed("tokens", "all").select(
-        "source", whole.cast("int").alias("whole"), (F.greatest(epochs - whole, F.lit(0)) * F.col("all")).alias("rest"))
+        "source", "all", epochs.alias("epochs"), whole.cast("int").alias("whole"), (F.greatest(epochs - whole, F.lit(0)) * F.col("all")).alias("rest"))
     order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "whole", "part"), "part")
-    plan = stored(parts.join(plan, "source").withColumn(
-        "left", F.col("rest") - F.sum("tokens").over(order) + F.col("tokens"))
-        .select("source", "part", "whole", "left", F.col("tokens").alias("size")), "block-plan")
+    plan = parts.join(plan, "source").withColumn("left", F.col("rest") - F.sum("tokens").over(order) + F.col("tokens"))
+    # Each epoch reads the blocks in an order of its own; a block's place is what its source has read before it.
+    turn = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "part"), "part")
+    read = F.col("epoch") + (F.sum("tokens").over(turn) - F.col("tokens")) / F.col("all")
+    places = plan.withColumn("epoch", F.explode(F.sequence(F.lit(0), "whole"))) \
+        .select("source", "part", F.struct("epoch", (read / F.col("epochs")).alias("place")).alias("reading")) \
+        .groupBy("source", "part").agg(F.sort_array(F.collect_list("reading")).alias("readings"))
+    plan = stored(plan.join(places, ["source", "part"])
+                  .select("source", "part", "whole", "left", F.col("tokens").alias("size"), "readings"), "block-plan")
 
     dealt = rows.join(plan, ["source", "part"])
     # Only the block in which the budget ends is read document by document.
@@ -95,6 +102,5 @@ def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entro
         .withColumn("more", F.sum("tokens").over(inside) <= F.col("left")).drop("tokens")
     others = dealt.where(~ends_here).withColumn("more", F.col("left") > 0)
     times = F.col("whole") + F.col("more").cast("int")
-    return others.unionByName(last).select("doc", "source", "part", F.explode(
-        F.sequence(F.lit(0), times - 1)).alias("epoch")) \
-        .select("doc", "epoch", F.xxhash64(F.lit(seed), "epoch", "part").alias("block"))
+    return others.unionByName(last).select("doc", F.explode(F.slice("readings", F.lit(1), times)).alias("reading")) \
+        .select("doc", "reading.epoch", "reading.place")

@@ -125,7 +125,7 @@ def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """The order in which a flatter mix of sources reads all documents, small sources more than once."""
     docs = read_table(spark, base, "documents")
     mixed = mixing.mix_sources(docs, mixing.count_words, target_entropy=0.95, max_repeats=4.0)
-    return mixed.select("doc.doc_id", "doc.source", "epoch", "block")
+    return mixed.select("doc.doc_id", "doc.source", "epoch", "place")
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:

@@ -18,12 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookshelf.llm.exchange import REQUEST, bucket_cuts, by_block, mix, pack, requests, unpack
+from bookshelf.llm.exchange import REQUEST, block_words, bucket_cuts, by_block, mix, pack, requests, unpack, word_blocks
 from bookshelf.llm.stored import stored
 
 ANCHOR_WORDS = 6
@@ -87,50 +85,13 @@ class SuffixAutomaton:
         return found
 
 
-def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
-    """Stored blocks: ids and lengths of some texts, their words as numbers, and the list of words."""
-    def block(number: int, ids: list, lengths: list, words: list[bytes]) -> pa.RecordBatch:
-        coded = pa.array(words, pa.binary()).dictionary_encode()
-        numbers = coded.indices.to_numpy()
-        # Frequent words get low numbers, which take less space.
-        order = np.argsort(-np.bincount(numbers, minlength=len(coded.dictionary)), kind="stable")
-        rank = np.empty(len(order), np.int32)
-        rank[order] = np.arange(len(order))
-        listed = coded.dictionary.take(pa.array(order)).to_pylist()
-        return pa.RecordBatch.from_arrays([
-            pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([ids], pa.list_(pa.int64())),
-            pa.array([lengths], pa.list_(pa.int64())), pa.array([pack(rank[numbers])]),
-            pa.array([zstandard.compress(b"\n".join(listed), 3)])],
-            names=["block", "ids", "lengths", "tokens", "words"])
-
-    def read(batches):
-        number, size, ids, lengths, words = 0, 0, [], [], []
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = (text.as_py() or "").encode()
-                before = len(words)
-                words += data.split()
-                ids.append(doc_id)
-                lengths.append(len(words) - before)
-                size += len(data) + 1
-                if size >= block_chars:
-                    yield block(number, ids, lengths, words)
-                    number, size, ids, lengths, words = number + 1, 0, [], [], []
-        if ids:
-            yield block(number, ids, lengths, words)
-
-    return stored(docs.select("doc_id", "text").mapInArrow(
-        read, "block long, ids array<long>, lengths array<long>, tokens binary, words binary"), "word-blocks")
-
-
 class _Block:
     """One stored block: its tokens, the text and id of each, and its segments."""
 
     def __init__(self, row: dict, window: int):
         self.ids, self.lengths, self.window = row["ids"], np.array(row["lengths"], np.int64), window
-        self.words = zstandard.decompress(row["words"]).split(b"\n")
+        self.words, self.hashes = block_words(row)
         self.tokens = unpack(row["tokens"], "<i4")
-        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.order = np.array([NO_ID if i is None else i for i in self.ids], np.int64)
 
@@ -257,7 +218,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_chars: int = 8_000_0
     between them. A null text counts as empty. Repeated rows stay, other columns are ignored, and an
     empty table gives an empty result. Anchors of more than ``common`` documents are split up.
     """
-    blocks = _blocks(docs, block_chars)
+    blocks = word_blocks(docs.select("doc_id", "text"), block_chars)
     total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     bucket_bits = max(1, (total // shard_words).bit_length())
     known = blocks.join(by_block(_anchor_verdicts(blocks, window, bucket_bits, common), "anchors", "verdicts"), "block", "left")

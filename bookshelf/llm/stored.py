@@ -19,6 +19,16 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def free_shuffles(table: DataFrame) -> DataFrame:
+    """``table``, after asking Spark to delete the shuffle files that no table in use needs.
+
+    Spark deletes them once the driver's memory has been collected, which it may not do by itself for
+    half an hour. Jobs of many large steps call this between them, after storing what they go on with.
+    """
+    table.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 PARTS = 1 << 20  # a list of them is small enough for every executor
 
 

@@ -145,3 +145,16 @@ def test_a_tiny_source_does_not_hold_back_the_others(spark):
     mixed = mixing.mix_sources(docs, mixing.count_words, 1.0, 4.0)
     assert {r.source: r["count"] for r in mixed.groupBy("doc.source").count().collect()} == \
         {"large": 10_000, "middle": 4_000, "tiny": 4}
+
+
+def test_every_part_of_the_order_has_the_same_mix(spark):
+    sizes = {"large": 9_000, "middle": 3_000, "small": 700}
+    rows = [(i, f"text {source} {i}", source) for source, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r.doc.source for r in mixing.mix_sources(docs, mixing.count_words, 0.9, 4.0).orderBy("place").collect()]
+    assert order.count("small") > 1.5 * sizes["small"]
+    tenth = len(order) / 10
+    for i in range(10):
+        part = order[round(i * tenth):round((i + 1) * tenth)]
+        for source in sizes:
+            assert abs(part.count(source) / len(part) - order.count(source) / len(order)) < 0.04
