@@ -32,7 +32,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 def balance_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Read small sources up to twice, for a flatter mix, and store all in mixed order; every document stays."""
     return mixing.mix_sources(docs, mixing.count_words, target_entropy=0.95, max_repeats=2.0) \
-        .repartitionByRange("epoch", "block").sortWithinPartitions("epoch", "block").select("doc.*")
+        .repartitionByRange("place").sortWithinPartitions("place").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
