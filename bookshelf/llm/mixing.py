@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bookshelf.llm.stored import stored
 
 BLOCKS = 1_024  # of each source
+STEPS = 4_096  # in which the place of a block within an epoch is told
 
 
 def count_words(text: Column) -> Column:
@@ -87,20 +88,23 @@ def mix_sources(docs: DataFrame, count: Callable[[Column], Column], target_entro
     plan = parts.join(plan, "source").withColumn("left", F.col("rest") - F.sum("tokens").over(order) + F.col("tokens"))
     # Each epoch reads the blocks in an order of its own; a block's place is what its source has read before it.
     turn = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "part"), "part")
-    read = F.col("epoch") + (F.sum("tokens").over(turn) - F.col("tokens")) / F.col("all")
+    read = (F.sum("tokens").over(turn) - F.col("tokens")) / F.col("all") * STEPS
     places = plan.withColumn("epoch", F.explode(F.sequence(F.lit(0), "whole"))) \
-        .select("source", "part", F.struct("epoch", (read / F.col("epochs")).alias("place")).alias("reading")) \
-        .groupBy("source", "part").agg(F.sort_array(F.collect_list("reading")).alias("readings"))
-    plan = stored(plan.join(places, ["source", "part"])
-                  .select("source", "part", "whole", "left", F.col("tokens").alias("size"), "readings"), "block-plan")
+        .select("source", "part", F.struct("epoch", read.cast("int").alias("step")).alias("reading")) \
+        .groupBy("source", "part").agg(F.sort_array(F.collect_list("reading"))["step"].alias("steps"))
+    # Small numbers and few different ones keep this table small, so that Spark can send it to the documents.
+    extra = F.when(F.col("left") >= F.col("tokens"), 1).when(F.col("left") <= 0, 0)
+    plan = stored(plan.join(places, ["source", "part"]).select(
+        "source", "part", "epochs", "whole", extra.alias("extra"), F.when(extra.isNull(), F.col("left")).alias("left"), "steps"),
+        "block-plan")
 
     dealt = rows.join(plan, ["source", "part"])
     # Only the block in which the budget ends is read document by document.
-    ends_here = (F.col("left") > 0) & (F.col("left") < F.col("size"))
+    ends_here = F.col("extra").isNull()
     inside = Window.partitionBy("source", "part").orderBy("hash", "tokens").rowsBetween(Window.unboundedPreceding, 0)
     last = dealt.where(ends_here).withColumn("tokens", count(F.col("doc.text"))) \
-        .withColumn("more", F.sum("tokens").over(inside) <= F.col("left")).drop("tokens")
-    others = dealt.where(~ends_here).withColumn("more", F.col("left") > 0)
-    times = F.col("whole") + F.col("more").cast("int")
-    return others.unionByName(last).select("doc", F.explode(F.slice("readings", F.lit(1), times)).alias("reading")) \
-        .select("doc", "reading.epoch", "reading.place")
+        .withColumn("extra", (F.sum("tokens").over(inside) <= F.col("left")).cast("int")).drop("tokens")
+    times = F.col("whole") + F.col("extra")
+    return dealt.where(~ends_here).unionByName(last) \
+        .select("doc", "epochs", F.posexplode(F.slice("steps", F.lit(1), times)).alias("epoch", "step")) \
+        .select("doc", "epoch", ((F.col("epoch") + F.col("step") / STEPS) / F.col("epochs")).alias("place"))
