@@ -11,7 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from bookshelf.functions.jsonbody import Number, as_text, parse_standard, to_frame
 
@@ -25,30 +25,43 @@ OK, BAD = "ok", "bad_response"
 ANSWER = StructType([StructField("value", StringType()), StructField("status", StringType())])
 
 
-def known_work_of(body):
-    """(known_work, status) from one captured book-search answer."""
+def search_hits(body):
+    """The hits of one captured book-search answer, the first an object; None for a bad response."""
     ok, top = parse_standard(body)
     if not ok:
-        return None, BAD
+        return None
     if not isinstance(top, (dict, list, str)):
-        return None, BAD
+        return None
     if "docs" not in top:
-        return None, OK
+        return []
     if not isinstance(top, dict):  # it names docs but can't hold them
-        return None, BAD
+        return None
     docs = top["docs"]
     if not isinstance(docs, (list, dict, str)):
-        return None, BAD
+        return None
     if len(docs) == 0:
-        return None, OK
-    if not isinstance(docs, list):
-        return None, BAD
-    first = docs[0]
-    if not isinstance(first, dict):
+        return []
+    if not isinstance(docs, list) or not isinstance(docs[0], dict):
+        return None
+    return docs
+
+
+def known_work_of(body):
+    """(known_work, status) from one captured book-search answer."""
+    hits = search_hits(body)
+    if hits is None:
         return None, BAD
-    if "title" not in first:
+    if not hits:
+        return None, OK
+    if "title" not in hits[0]:
         return UNKNOWN_WORK, OK
-    return as_text(first["title"]), OK
+    return as_text(hits[0]["title"]), OK
+
+
+def work_titles_of(body):
+    """The titles of all hits that have one, from one captured book-search answer."""
+    return [as_text(hit["title"]) for hit in search_hits(body) or []
+            if isinstance(hit, dict) and isinstance(hit.get("title"), str)]
 
 
 def summary_of(body):
@@ -88,11 +101,21 @@ _known_work = _answer_udf(known_work_of)
 _summary = _answer_udf(summary_of)
 
 
+@pandas_udf(ArrayType(StringType()))
+def _work_titles(bodies: pd.Series) -> pd.Series:
+    return pd.Series([work_titles_of(body) for body in bodies], dtype="object")
+
+
 def known_work(body: Column) -> Column:
     """Struct ``(value, status)``: the best-known work from a book-search answer."""
     return _known_work(body)
 
 
+def work_titles(body: Column) -> Column:
+    """The titles of all works that a book-search answer lists; none for a bad response."""
+    return _work_titles(body)
+
+
 def author_summary(body: Column) -> Column:
     """Struct ``(value, status)``: the author summary from an encyclopedia answer."""
     return _summary(body)

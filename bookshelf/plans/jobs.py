@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookshelf import schemas
-from bookshelf.operators import authors, changes, completion, listing, quality, replay, requests, search, similar
+from bookshelf.operators import authors, changes, completion, gaps, listing, quality, replay, requests, search, \
+    similar, topics
 from bookshelf.session import output_folder, path_exists
 from bookshelf.sources import Tables, archive_requests, read_payloads, read_request_lines
 
@@ -251,6 +252,28 @@ def suggest_similar_books(spark: SparkSession, base: str, out: str, k: int = 5)
     return run.outputs
 
 
+def shelve_by_topic(spark: SparkSession, base: str, out: str, k: int = 14, seed: int = 17) -> dict[str, str]:
+    """Write k topics learned from all summaries, each book's topic and the ten most typical words of each."""
+    run = Run(spark, base, out)
+    books = run.tables["books"]
+    run.step("vocabulary", lambda: topics.summary_vocabulary(books))
+    vocabulary = run.read("vocabulary", topics.VOCABULARY)
+    run.step("terms", lambda: topics.summary_terms(books, vocabulary))
+    summaries = run.read("terms", topics.SUMMARY_TERMS)
+    run.step("model", lambda: topics.learn_topics(summaries, vocabulary, k, seed))
+    model = run.read("model", topics.TOPIC_MODEL)
+    run.step("topics", lambda: topics.assign_topics(summaries, model, k))
+    run.step("typical_words", lambda: topics.typical_words(model))
+    return run.outputs
+
+
+def fill_catalogue_gaps(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+    """Write the catalogue with the works of its authors that captured search answers list and it lacks."""
+    run = Run(spark, base, out)
+    run.step("books", lambda: gaps.fill_catalogue_gaps(run.tables["books"], run.tables["work_responses"]))
+    return run.outputs
+
+
 def index_titles(spark: SparkSession, base: str, out: str, k: int = 5) -> dict[str, str]:
     """Write the completion table of the whole catalogue, from which any typed title is completed."""
     run = Run(spark, base, out)

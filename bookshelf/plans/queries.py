@@ -399,6 +399,11 @@ def review_bursts(spark, base, gap_seconds: int = 3_600, n: int = 5) -> DataFram
     return reviews.review_bursts(_dated_reviews(_t(spark, base)), gap_seconds, n)
 
 
+def catalogue_gap_fill_job(spark, base) -> DataFrame:
+    """Write the catalogue extended by its authors' missing works and return it."""
+    return _written(spark, base, jobs.fill_catalogue_gaps, "books", schemas.BOOKS)
+
+
 # Estimates, samples and models.
 
 def approx_distinct_authors(spark, base) -> DataFrame:
@@ -430,6 +435,11 @@ def genre_classifier(spark, base) -> DataFrame:
     return models.genre_classifier(_t(spark, base)["books"])
 
 
+def summary_topics(spark, base, k: int = 14, seed: int = 17) -> DataFrame:
+    """Write topics with their typical words, and return the topic of every book with a summary."""
+    return _written(spark, base, jobs.shelve_by_topic, "topics", "book_id bigint, topic int", k=k, seed=seed)
+
+
 # Streaming jobs, run over everything present and then stopped. Each call works in
 # a new folder under the session's checkpoint folder.
 
@@ -465,6 +475,10 @@ def catalogue_log_stream(spark, base) -> DataFrame:
     return streaming.catalogue_log(_stream_run(spark, base, "catalogue-log"))
 
 
+def score_shift_alerts(spark, base, n: int = 20, shift: float = 1.0) -> DataFrame:
+    return streaming.score_shift_alerts(_stream_run(spark, base, "score-shifts"), n, shift)
+
+
 def monthly_genre_activity(spark, base) -> DataFrame:
     t = _t(spark, base)
     return requests.monthly_genre_activity(t["review_requests"], t["books"])

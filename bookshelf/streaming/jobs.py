@@ -33,7 +33,8 @@ from bookshelf.operators.replay import ChangeLog
 from bookshelf.operators.requests import (
     OK, accepted_reviews, decoded_review_requests, request_statuses, validated_patches,
 )
-from bookshelf.session import output_folder, path_exists
+from bookshelf.operators.shifts import SCORES, SHIFTS, score_shifts
+from bookshelf.session import is_complete, output_folder, path_exists
 from bookshelf.sources import Tables
 from bookshelf.streaming.sources import (
     BATCH_COLUMN, UpsertLog, append_batch, read_batches, stream_request_table,
@@ -154,6 +155,44 @@ def live_scores(run: StreamRun) -> DataFrame:
         F.try_divide(F.sum("score_sum"), F.sum("scored_count")).alias("average_score"))
 
 
+def score_shift_alerts(run: StreamRun, n: int = 20, shift: float = 1.0) -> DataFrame:
+    """Books whose scores changed lastingly, over receipts of stored reviews and streamed accepted requests.
+
+    Each batch searches the books that it has reviews of, and no others, from their first score on, since a
+    review logged late may change earlier alerts. Their new alerts stand in place of all the old ones; a row
+    with alert 0 says that a batch searched the book. See ``score_shifts`` for what makes an alert.
+    """
+    def scores(reviews: DataFrame, key: str, requested: bool) -> DataFrame:
+        return reviews.where(F.col("book_id").isNotNull() & F.col("review_score").between(1, 5)).select(
+            "book_id", "received_at", F.lit(requested).alias("requested"), F.col(key).alias("id"), "review_score")
+
+    stored_path, done = output_folder(run.spark, run.path("stored_scores"))
+    if not done:
+        receipts = run.table("review_receipts").dropDuplicates(["receipt_id"])
+        scores(receipts, "receipt_id", False).write.mode("errorifexists").parquet(stored_path)
+    stored = run.spark.read.schema(SCORES).parquet(stored_path)
+    added_path, log = run.path("scores_added"), UpsertLog(run.path("alerts"), ["book_id", "alert"])
+    if not is_complete(run.spark, f"{log.path}/{BATCH_COLUMN}=-1"):
+        log.write_batch(score_shifts(stored, n, shift), -1)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, added_path, batch_id)
+        added = read_batches(run.spark, added_path, SCORES, ["id"])
+        newest = run.spark.read.schema(SCORES).parquet(f"{added_path}/{BATCH_COLUMN}={batch_id}")
+        books = newest.select("book_id").distinct()
+        found = score_shifts(stored.unionByName(added).join(books, "book_id", "left_semi"), n, shift)
+        log.write_batch(found.unionByName(books.withColumn("alert", F.lit(0)), allowMissingColumns=True), batch_id)
+
+    streamed = scores(accepted_reviews(run.stream("review_requests")), "seq", True)
+    run.start(streamed.writeStream.foreachBatch(each_batch), "score_shifts")
+    run.finish()
+    rows = log.read_all(run.spark, SHIFTS)
+    searched = rows.where(F.col("alert") == 0).groupBy("book_id").agg(F.max(BATCH_COLUMN).alias("_last"))
+    return rows.join(searched, "book_id", "left") \
+        .where((F.col("alert") > 0) & (F.col(BATCH_COLUMN) == F.coalesce("_last", F.lit(-1)))) \
+        .select(*SHIFTS.fieldNames()).dropDuplicates(["book_id", "alert"])
+
+
 def patch_upsert(run: StreamRun) -> DataFrame:
     """The stored catalogue with streamed accepted patches merged column by column."""
     books = run.table("books")
