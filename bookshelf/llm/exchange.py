@@ -101,11 +101,12 @@ def requests(block: int, keys: np.ndarray, values: np.ndarray, bucket_bits: int)
     """Requests for the sums of ``values`` (a row for each key) over all blocks, one for each bucket.
 
     The first bits of a key are its bucket, and the next 48 are sent in ascending order, as differences.
+    The columns of ``values`` are sent one after the other.
     """
     order = np.argsort(keys, kind="stable")
     cuts = bucket_cuts(keys[order], bucket_bits)
     short = (keys[order] << np.uint64(bucket_bits)) >> np.uint64(16)
-    rows = [(b, block, pack(np.diff(short[i:j], prepend=np.uint64(0))), pack(values[order[i:j]].ravel()))
+    rows = [(b, block, pack(np.diff(short[i:j], prepend=np.uint64(0))), pack(values[order[i:j]].ravel("F")))
             for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
     yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],

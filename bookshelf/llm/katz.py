@@ -26,6 +26,7 @@ from bookshelf.llm.exchange import REQUEST, block_words, by_block, mix, pack, re
 from bookshelf.llm.stored import free_shuffles, stored
 
 GOOD_TURING = 5  # higher counts are not discounted
+UNITS = 1_024  # of a count; discounted counts are whole numbers of them, so their sums are exact and small to store
 START = xxhash.xxh64_intdigest(b"\n")  # no word is a line break
 
 
@@ -65,7 +66,7 @@ def _answers(asked: DataFrame, kind: str, columns: int, label: str, only_wanted:
     def add(group: pa.Table) -> pa.Table:
         parts = [np.cumsum(unpack(k.as_py(), "<u8"), dtype=np.uint64) for k in group.column("keys")]
         sizes, keys = [len(p) for p in parts], np.concatenate(parts)
-        values = np.concatenate([unpack(v.as_py(), kind).reshape(-1, columns) for v in group.column("values")])
+        values = np.concatenate([unpack(v.as_py(), kind).reshape(columns, -1).T for v in group.column("values")])
         _, at, which = np.unique(keys, return_index=True, return_inverse=True)
         sums = np.column_stack([np.bincount(which, values[:, c]) for c in range(columns)])
         first = np.zeros(len(keys), np.uint8)
@@ -76,7 +77,7 @@ def _answers(asked: DataFrame, kind: str, columns: int, label: str, only_wanted:
         if only_wanted:
             back[values[:, -1] == 0] = 0
         return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
-                         "sums": [pack(s.ravel()) for s in np.split(back, cuts)],
+                         "sums": [pack(s.ravel("F")) for s in np.split(back, cuts)],
                          "first": [pack(f) for f in np.split(first, cuts)],
                          "counts": pa.array([counts] + [None] * (len(sizes) - 1), pa.list_(pa.float64()))})
 
@@ -86,7 +87,7 @@ def _answers(asked: DataFrame, kind: str, columns: int, label: str, only_wanted:
 
 def _read(answers: list[dict], kind: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """The sums and first marks of a block's keys, in ascending order of the keys."""
-    return (np.concatenate([unpack(a["sums"], kind) for a in answers]).reshape(-1, columns).astype(np.float64),
+    return (np.concatenate([unpack(a["sums"], kind).reshape(columns, -1).T for a in answers]).astype(np.float64),
             np.concatenate([unpack(a["first"], "u1") for a in answers]).astype(bool))
 
 
@@ -106,12 +107,13 @@ def discounts(counts: list[float]) -> np.ndarray:
     tail = (k + 1) * n[k + 1] / n[1] if n[1] else 1.0
     for r in range(1, k + 1):
         found = ((r + 1) * n[r + 1] / n[r] / r - tail) / (1 - tail) if n[r] and tail < 1 else 0.0
-        left[r] = found if 0 < found < 1 else (r - 0.5) / r
+        left[r] = max(1, round((found if 0 < found < 1 else (r - 0.5) / r) * r * UNITS)) / UNITS / r
     return left
 
 
 def _discounted(count: np.ndarray, left: np.ndarray) -> np.ndarray:
-    return count * left[np.minimum(count, len(left) - 1).astype(np.int64)]
+    """What is left of each count, in ``UNITS``."""
+    return np.rint(count * left[np.minimum(count, len(left) - 1).astype(np.int64)] * UNITS)
 
 
 def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
@@ -156,15 +158,15 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
         block = _Block(row)
         size, n_texts = len(block.tokens), len(block.lengths)
         context_count, context_asked = np.full(size, trained), np.ones(size, bool)
-        # Contexts with the discounted count and the shorter n-gram's probability of each continuation.
+        # Contexts with the discounted counts of each continuation's n-gram and of the shorter one.
         known, kept, shorter = [np.array([START], np.uint64)], [np.zeros(1)], [np.zeros(1)]
-        backed: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        backed: list[tuple[np.ndarray, ...]] = []
         for n, (context, keys) in enumerate(islice(block.n_grams(), order), 1):
             _, at, which = np.unique(keys, return_index=True, return_inverse=True)
             sums, first = _read(row[f"counts_{n}"], "<i8", 2)
             count = sums[which, 0]
             seen, discounted = count > 0, _discounted(count, left[n - 1])
-            direct = discounted / (context_count + 1)
+            direct = discounted / UNITS / (context_count + 1)
             if n == 1:
                 direct = np.where(seen, direct, unseen_word)
                 score, n_known = np.log10(direct), np.bincount(block.doc, seen, n_texts)
@@ -176,28 +178,29 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
                 mine = mine[context_asked[mine]]
                 known.append(context[mine])
                 kept.append(discounted[mine])
-                shorter.append(probability[mine])
+                shorter.append(shorter_discounted[mine])
                 # A context never seen has a weight of 1. An n-gram that was seen needs no shorter one.
-                backed = [(c, m & ~seen, k) for c, m, k in backed] + [(context, ~seen & (context_count > 0), context_count)]
-            probability = direct
+                backed = [(c, m & ~seen, *k) for c, m, *k in backed] \
+                    + [(context, ~seen & (context_count > 0), context_count, shorter_count)]
+            shorter_discounted, shorter_count = discounted, context_count
             context_count = block.one_before(count, texts_trained)
             context_asked = block.one_before(sums[which, 1] > 0, True)
-        wanted = np.concatenate([np.empty(0, np.uint64), *(c[m] for c, m, _ in backed)])
+        wanted = np.concatenate([np.empty(0, np.uint64), *(c[m] for c, m, *_ in backed)])
         contexts, place = np.unique(np.concatenate([*known, wanted]), return_inverse=True)
         own, asked = np.split(place, [len(place) - len(wanted)])
         needs = np.column_stack([np.bincount(own, np.concatenate(kept), len(contexts)),
                                  np.bincount(own, np.concatenate(shorter), len(contexts)),
-                                 np.bincount(asked, minlength=len(contexts)) > 0])
-        texts = np.concatenate([np.empty(0), *(block.doc[m] for _, m, _ in backed)])
-        times = np.concatenate([np.empty(0), *(k[m] for _, m, k in backed)])
+                                 np.bincount(asked, minlength=len(contexts)) > 0]).astype("<i8")
+        texts = np.concatenate([np.empty(0), *(block.doc[m] for _, m, *_ in backed)])
+        times, shorter_times = (np.concatenate([np.empty(0), *(b[i][b[1]] for b in backed)]) for i in (2, 3))
         return pa.table({
             "block": [row["block"]], "ids": pa.array([block.ids], pa.list_(pa.int64())), "held": [block.held.tolist()],
             "lengths": [block.lengths.tolist()], "known": [n_known.tolist()],
             "base": [np.bincount(block.doc, base, n_texts).tolist()],
             "score": [np.bincount(block.doc, score, n_texts).tolist()],
             "texts": [pack(texts.astype("<i4"))], "asked": [pack(asked.astype("<i4"))],
-            "seen": [pack(times.astype("<i8"))],
-            "contexts": [pack(np.diff(contexts, prepend=np.uint64(0)))], "needs": [pack(needs.ravel())]})
+            "seen": [pack(times.astype("<i8"))], "shorter_seen": [pack(shorter_times.astype("<i8"))],
+            "contexts": [pack(np.diff(contexts, prepend=np.uint64(0)))], "needs": [pack(needs.ravel("F"))]})
 
     joined = blocks
     for n, answers in enumerate(counted, 1):
@@ -205,21 +208,23 @@ def score_texts(docs: DataFrame, held_out: Column, block_chars: int = 8_000_000,
     looked_up = free_shuffles(stored(joined.groupBy("block").applyInArrow(
         look_up, "block long, ids array<long>, held array<boolean>, lengths array<long>, known array<double>, "
                  "base array<double>, score array<double>, texts binary, asked binary, seen binary, "
-                 "contexts binary, needs binary"), "looked-up"))
+                 "shorter_seen binary, contexts binary, needs binary"), "looked-up"))
 
     def ask_contexts(batches):
         for batch in batches:
             for number, keys, needs in zip(*(c.to_pylist() for c in batch.columns)):
                 yield from requests(number, np.cumsum(unpack(keys, "<u8"), dtype=np.uint64),
-                                     unpack(needs, "<f8").reshape(-1, 3), bucket_bits)
+                                     unpack(needs, "<i8").reshape(3, -1).T, bucket_bits)
 
-    contexts = _answers(looked_up.select("block", "contexts", "needs").mapInArrow(ask_contexts, REQUEST), "<f8", 3,
+    contexts = _answers(looked_up.select("block", "contexts", "needs").mapInArrow(ask_contexts, REQUEST), "<i8", 3,
                         "backoff-weights", only_wanted=True)
 
     def finish(group: pa.Table) -> pa.Table:
         row = group.to_pylist()[0]
-        sums = _read(row["c"], "<f8", 3)[0][unpack(row["asked"], "<i4")]
-        weight = np.log10((1 - sums[:, 0] / (unpack(row["seen"], "<i8") + 1)) / (1 - sums[:, 1]))
+        sums = _read(row["c"], "<i8", 3)[0][unpack(row["asked"], "<i4")] / UNITS
+        # The shorter n-grams of all continuations have the same context, so their counts are divided once.
+        left_over, shorter_left = (1 - sums[:, i] / (unpack(row[c], "<i8") + 1) for i, c in enumerate(("seen", "shorter_seen")))
+        weight = np.log10(left_over / shorter_left)
         n = len(row["ids"])
         return pa.table({
             "doc_id": pa.array(row["ids"], pa.int64()), "held_out": row["held"], "n_tokens": row["lengths"],
