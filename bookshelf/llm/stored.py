@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +24,9 @@ def free_shuffles(table: DataFrame) -> DataFrame:
 
     Spark deletes them once the driver's memory has been collected, which it may not do by itself for
     half an hour. Jobs of many large steps call this between them, after storing what they go on with.
-    Python's memory is collected first, as its unused tables still hold their plans in Spark.
+    A small query comes first, as Spark holds on to the plan of the last one, with its shuffles.
     """
-    gc.collect()
+    table.isEmpty()
     table.sparkSession.sparkContext._jvm.System.gc()
     return table
 
