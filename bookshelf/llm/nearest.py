@@ -101,7 +101,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, block_rows: int = 8_192)
         .select("size", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),
                 F.col("values").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     # One row for each pair of blocks; grouping by the pair hands them to Python one at a time.
-    pairs = asked.join(_in_blocks(vectors, blocks), ["size", "block"])
+    # Queries are copied for every block, which Spark's estimate of their size leaves out. The hint keeps
+    # it from collecting all copies in order to broadcast them.
+    pairs = asked.join(_in_blocks(vectors, blocks).hint("merge"), ["size", "block"])
 
     def search(pair: pa.Table) -> pa.Table:
         size = pair.column("size")[0].as_py()

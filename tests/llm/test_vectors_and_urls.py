@@ -26,6 +26,15 @@ def test_search_equals_sorting_all_scores(spark):
     assert nearest.top_k(nearest.whole_vectors(table.limit(0), "vec_id", "v", 4), F.lit(True), 5).count() == 0
 
 
+def test_copies_of_queries_are_not_broadcast(spark, capsys):
+    table = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 7, F.col("id") % 5).alias("v"))
+    found = nearest.top_k(nearest.whole_vectors(table, "vec_id", "v", 1), F.col("vec_id") % 2 == 0, 3, block_rows=20)
+    assert len(found.collect()) == 300
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rules_come_first_and_words_decide_the_rest(spark):
     hosts = ["freecasino.example.com", "casinogames.example.com", "greengarden.example.org", "gardennews.example.org"]
     rows = [(i, f"http://{hosts[i % 4]}/{'win' if i % 4 < 2 else 'read'}/{i}?q#f") for i in range(80)]
