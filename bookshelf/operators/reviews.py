@@ -5,7 +5,7 @@ Both count once per receipt or request, at the time they came in. Requests count
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookshelf.functions.text import genre_key, normal_form, utc_day
@@ -44,31 +44,42 @@ def score_report(books: DataFrame, reviews: DataFrame) -> DataFrame:
                 "reviews", "books", "average_score")
 
 
+def _starts(time: str | Column, before: str | Column, gap_seconds: int) -> Column:
+    """1 if a review at ``time`` starts a run, when the one before it came at ``before`` (null: none), else 0."""
+    return F.coalesce(F.unix_micros(time) - F.unix_micros(before) > gap_seconds * 1_000_000, F.lit(True)).cast("int")
+
+
+def run_parts(reviews: DataFrame, gap_seconds: int) -> DataFrame:
+    """The runs of each book's reviews, cut at full hours, with their first and last time, numbers and sum of scores.
+
+    The reviews of a very popular book are spread over many tasks by the hour, and what is left of
+    them has some rows for an hour at most, however many reviews came in.
+    """
+    hour = Window.partitionBy("book_id", "_hour").orderBy("received_at")
+    return reviews.withColumn("_hour", F.floor(F.unix_micros("received_at") / 3_600_000_000)) \
+        .withColumn("_starts", _starts("received_at", F.lag("received_at").over(hour), gap_seconds)) \
+        .withColumn("_part", F.sum("_starts").over(hour.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy("book_id", "_hour", "_part").agg(
+            F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count(F.lit(1)).alias("reviews"),
+            F.sum("review_score").alias("sum"), F.count("review_score").alias("scored")).drop("_hour", "_part")
+
+
 def review_bursts(reviews: DataFrame, gap_seconds: int = 3_600, n: int = 5) -> DataFrame:
     """Runs of at least n reviews of one book, each at most ``gap_seconds`` after the one before it.
 
     ``reviews`` comes from ``dated_reviews``. ``average_before`` is the mean of all the book's scores from
-    before the run. It is made from sums per day and the reviews of the run's first day, so no task reads
-    a book's whole history for each run.
+    before the run. Runs are put together from their parts, which also give the sums before each run.
     """
-    # Sessions that touch are one, so a review exactly that long after another joins its run.
-    session = F.session_window("received_at", f"{gap_seconds} seconds")
-    runs = reviews.groupBy("book_id", session).agg(
-        F.min("received_at").alias("started_at"), F.max("received_at").alias("ended_at"),
-        F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("average_score")) \
-        .where(F.col("reviews") >= n).drop("session_window").withColumn("_day", utc_day(F.col("started_at")))
-
-    scores = reviews.select("book_id", utc_day(F.col("received_at")).alias("_day"), "received_at", "review_score")
-    earlier = Window.partitionBy("book_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = scores.groupBy("book_id", "_day").agg(F.sum("review_score").alias("_sum"), F.count("review_score").alias("_n")) \
-        .select("book_id", "_day", F.sum("_sum").over(earlier).alias("_sum"), F.sum("_n").over(earlier).alias("_n"))
-    that_day = runs.select("book_id", "_day", "started_at").join(scores, ["book_id", "_day"]) \
-        .where(F.col("received_at") < F.col("started_at")).groupBy("book_id", "started_at") \
-        .agg(F.sum("review_score").alias("_more"), F.count("review_score").alias("_m"))
-
-    def known(column: str):
-        return F.coalesce(column, F.lit(0))
-
-    return runs.join(days, ["book_id", "_day"]).join(that_day, ["book_id", "started_at"], "left").select(
-        "book_id", "started_at", "ended_at", "reviews", "average_score",
-        F.try_divide(known("_sum") + known("_more"), known("_n") + known("_m")).alias("average_before"))
+    book = Window.partitionBy("book_id").orderBy("first")
+    earlier, so_far = book.rowsBetween(Window.unboundedPreceding, -1), book.rowsBetween(Window.unboundedPreceding, 0)
+    # Most parts are a single review with no other near it. They count for the sums and are then left out.
+    alone = (F.col("_starts") == 1) & (_starts(F.lead("first").over(book), "last", gap_seconds) == 1)
+    return run_parts(reviews, gap_seconds) \
+        .withColumn("_starts", _starts("first", F.lag("last").over(book), gap_seconds)).withColumn("_alone", alone) \
+        .withColumn("_before", F.try_divide(F.sum("sum").over(earlier), F.sum("scored").over(earlier))) \
+        .withColumn("_run", F.sum("_starts").over(so_far)).where(~F.col("_alone") | (F.col("reviews") >= n)) \
+        .groupBy("book_id", "_run").agg(
+            F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("reviews").alias("reviews"),
+            F.try_divide(F.sum("sum"), F.sum("scored")).alias("average_score"),
+            F.min_by("_before", "first").alias("average_before")) \
+        .where((F.col("reviews") >= n) & F.col("started_at").isNotNull()).drop("_run")

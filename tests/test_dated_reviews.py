@@ -78,3 +78,11 @@ def test_a_gap_counts_to_the_microsecond(spark):
     dated = reviews.dated_reviews(receipts, spark.createDataFrame([], REVIEW_REQUESTS))
     assert sorted(map(tuple, reviews.review_bursts(dated, n=2).collect())) == [
         (1, at[0], at[1], 2, 0.0, None), (1, at[2], at[3], 2, 2.5, 0.0)]
+
+
+def test_a_popular_book_is_put_together_from_few_rows(spark):
+    start = datetime(2024, 5, 1, 10)
+    rows = [(1, start - timedelta(days=1), 1.0)] + [(1, start + timedelta(seconds=4 * i), float(i % 5)) for i in range(2_700)]
+    dated = spark.createDataFrame(rows, "book_id long, received_at timestamp, review_score double")
+    assert reviews.run_parts(dated, 3_600).count() == 4  # a review the day before, and three hours
+    assert list(map(tuple, reviews.review_bursts(dated).collect())) == [(1, start, rows[-1][1], 2_700, 2.0, 1.0)]
