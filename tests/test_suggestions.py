@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import brute
-from bookshelf.operators import completion, spelling
+from bookshelf.operators import completion, similar, spelling
 from bookshelf.plans import queries
 
 
@@ -60,6 +60,16 @@ def test_similar_books_reach_nearly_all_of_the_best_similarity(spark, base, book
         assert [f[1:] for f in found] == sorted(f[1:] for f in found) and len({f[2] for f in found}) == len(found)
 
 
+def test_few_pairs_are_passed_on_and_long_summaries_find_books(spark):
+    # Made-up summaries: 150 words that weigh little each, all shared with one other book, and one word shared by half.
+    rows = [(i, f"title {i}", "someone", " ".join([f"w{i // 2}x{n}" for n in range(150)] + ["half"] * (i % 4 < 2)))
+            for i in range(120)]
+    words = similar.summary_words(spark.createDataFrame(rows, "book_id long, title string, author string, summary string")).cache()
+    assert similar.look_up_books(words, 2).count() <= 120 * similar.LOOKUPS * 2
+    best = {r.book_id: r.similar_book_id for r in similar.similar_books(words, 2).where("rank = 1").collect()}
+    assert best == {i: i ^ 1 for i in range(120)}
+
+
 def test_titles_are_completed_from_the_stored_table(spark, base, books):
     scores = {r.book_id: r.average_score for r in queries.books_with_scores(spark, base).collect()}
     starts = defaultdict(list)
