@@ -28,46 +28,53 @@ PACKINGS = ((1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7)
             (20, 3), (30, 2), (60, 1))
 ESCAPE = 14
 _COUNTS = np.array([n for n, _ in PACKINGS] + [1, 0])
+_BITS = np.array([bits for _, bits in PACKINGS])
 _DATA = np.uint64((1 << 60) - 1)
+_LIMITS = np.array([1 << bits for _, bits in PACKINGS[:0:-1]], np.uint64)
+# The last selector for a word with so many ids left in its document.
+_LAST_SELECTOR = np.searchsorted(_COUNTS[:len(PACKINGS)], np.arange(_COUNTS.max() + 1), side="right").astype(np.int8) - 1
 
 BLOCK_SCHEMA = ("part int, first_id_no long, doc_ids array<long>, n_ids array<long>, word_starts array<long>, "
                 "words binary, escapes binary")
 
 
-def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pack ids (any unsigned 64-bit values) into words; returns the words and the escaped ids."""
+def encode_ids(ids: np.ndarray, lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pack ids (any unsigned 64-bit values) into words; returns the words and the escaped ids.
+
+    ``lengths`` are those of the documents that the ids belong to, by default one. No word holds ids of two.
+    """
+    if not len(ids):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     ids = ids.astype(np.uint64)
     wide = ids > _DATA
-    escapes = ids[wide]
-    plain = np.where(wide, _DATA, ids)
-    # The widest count that fits at each position. Whatever fits a selector fits the one
-    # before it, so only the positions left are looked at again.
+    lengths = np.array([len(ids)]) if lengths is None else lengths
+    # The last selector whose width holds each id, then the last one that fits all ids of a word that starts
+    # there. Whatever fits a selector fits the one before it, so each window grows from the last one.
+    least = np.full(len(ids) + _COUNTS.max(), len(PACKINGS), np.int8)
+    least[:len(ids)] = len(_LIMITS) - np.searchsorted(_LIMITS, ids, side="right")
     best = np.zeros(len(ids), np.int8)
-    fits = np.flatnonzero(~wide)
-    for selector, (count, bits) in enumerate(PACKINGS[1:], 1):
-        fits = fits[fits <= len(ids) - count]
-        limit = np.uint64(1 << bits)
-        for k in range(count):
-            fits = fits[plain[fits + k] < limit]
-        if not len(fits):
+    for selector in range(1, len(PACKINGS)):
+        further = PACKINGS[selector][0] - PACKINGS[selector - 1][0]
+        least = np.minimum(least[:-further], least[further:])
+        fits = least[:len(ids)] >= selector
+        if not fits.any():
             break
-        best[fits] = selector
+        best += fits
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ids))
+    best = np.minimum(best, _LAST_SELECTOR[np.minimum(left, len(_LAST_SELECTOR) - 1)])
     # Walk from word to word.
     steps, starts, at = _COUNTS[best].tolist(), [], 0
     while at < len(steps):
         starts.append(at)
         at += steps[at]
     starts = np.array(starts, np.int64)
-    selectors = best[starts] if len(starts) else best[:0]
-    words = selectors.astype(np.uint64) << np.uint64(60)
-    for selector in np.unique(selectors).tolist():
-        count, bits = PACKINGS[selector]
-        here = selectors == selector
-        for k in range(count):
-            words[here] |= plain[starts[here] + k] << np.uint64(k * bits)
+    selectors = best[starts]
+    counts = _COUNTS[selectors]
+    shifts = (np.arange(len(ids)) - np.repeat(starts, counts)) * np.repeat(_BITS[selectors], counts)
+    words = np.bitwise_or.reduceat(ids << shifts.astype(np.uint64), starts) | selectors.astype(np.uint64) << np.uint64(60)
+    escapes = ids[wide]
     if len(escapes):
-        words[np.isin(starts, np.flatnonzero(wide))] = (np.uint64(ESCAPE) << np.uint64(60)) + np.arange(
-            len(escapes), dtype=np.uint64)
+        words[wide[starts]] = (np.uint64(ESCAPE) << np.uint64(60)) + np.arange(len(escapes), dtype=np.uint64)
     return words, escapes
 
 
@@ -94,18 +101,12 @@ def _blocks(documents: Iterable[tuple[int | None, np.ndarray]], ids_per_block: i
     done, doc_ids, arrays, size = 0, [], [], 0
 
     def block() -> dict:
-        packed = [encode_ids(a) for a in arrays]
-        # Escape words count from the start of the block's own list.
-        before = 0
-        for words, escapes in packed:
-            if len(escapes):
-                words[words >> np.uint64(60) == ESCAPE] += np.uint64(before)
-                before += len(escapes)
-        lengths = np.array([len(w) for w, _ in packed])
-        return {"first_id_no": done, "doc_ids": doc_ids, "n_ids": [len(a) for a in arrays],
-                "word_starts": (np.cumsum(lengths) - lengths).tolist(),
-                "words": np.concatenate([w for w, _ in packed]).astype("<u8").tobytes(),
-                "escapes": np.concatenate([e for _, e in packed]).astype("<u8").tobytes()}
+        lengths = np.array([len(a) for a in arrays])
+        words, escapes = encode_ids(np.concatenate(arrays), lengths)
+        counts = _COUNTS[(words >> np.uint64(60)).astype(np.int64)]
+        return {"first_id_no": done, "doc_ids": doc_ids, "n_ids": lengths.tolist(),
+                "word_starts": np.searchsorted(np.cumsum(counts) - counts, np.cumsum(lengths) - lengths).tolist(),
+                "words": words.astype("<u8").tobytes(), "escapes": escapes.astype("<u8").tobytes()}
 
     for doc_id, ids in documents:
         doc_ids.append(doc_id)

@@ -25,6 +25,17 @@ def test_any_ids_survive_packing_into_words(ids):
     assert (token_files.decode_ids(*token_files.encode_ids(ids)) == ids).all()
 
 
+@given(st.lists(st.lists(st.integers(0, 63).flatmap(lambda b: st.integers(0, 2 ** (b + 1) - 1)), max_size=80), max_size=6))
+def test_documents_packed_together_start_at_new_words(documents):
+    arrays = [np.array(d, np.uint64) for d in documents]
+    words, escapes = token_files.encode_ids(np.concatenate([*arrays, np.empty(0, np.uint64)]), np.array([len(a) for a in arrays], int))
+    alone = [token_files.encode_ids(a)[0] for a in arrays]
+    ends = np.cumsum([0, *map(len, alone)])
+    assert ends[-1] == len(words)
+    for ids, start, end in zip(arrays, ends, ends[1:]):
+        assert (token_files.decode_ids(words[start:end], escapes) == ids).all()
+
+
 def test_token_files_hold_every_document_in_order(spark, odd_docs, no_docs, tokenizer, tmp_path):
     token_files.write_token_files(odd_docs, str(tmp_path / "a"), tokenizer, end_id=2, ids_per_block=50)
     rows = token_files.read_token_files(spark, str(tmp_path / "a")).orderBy("start").collect()
